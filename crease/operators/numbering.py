@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.sources.sinks import storage_root
 from crease.sources.tables import bounded_broadcast
 
 _TASK_SHIFT = 33  # monotonically_increasing_id keeps the task index above bit 33
@@ -43,6 +44,7 @@ def number_within(
     num_slices: int | None = None,
 ) -> DataFrame:
     """Add ``output_col`` = 1..n within each ``partition_cols`` group in ``order_cols`` order."""
+    storage_root(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in partition_cols] + [_sort_key(c) for c in order_cols]
     ranged = df.repartitionByRange(num_slices, *keys) if num_slices else df.repartitionByRange(*keys)
     tagged = (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from crease.operators.match_reports import decided
+from crease.sources.sinks import storage_root
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -61,6 +62,7 @@ def _replay_slice(state: tuple[dict, dict], start: float, k: float, rows):
 
 def team_elo_ratings(final_matches: DataFrame, start: float = START_RATING, k: float = K_FACTOR) -> DataFrame:
     spark = final_matches.sparkSession
+    storage_root(spark)
     keys = [F.col(c).asc_nulls_last() for c in REPLAY_ORDER]
     ordered = (
         decided_games(final_matches)

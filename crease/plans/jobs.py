@@ -294,3 +294,41 @@ def approx_distinct_batters(spark, folder):
 
 def approx_innings_quantiles(spark, folder):
     return estimates.approx_innings_quantiles(_silver(spark, folder))
+
+
+# -- continuous ingestion -----------------------------------------------------
+# The archive folder doubles as the landing folder: its landed-files table is
+# streamed in as it stands.  Each call keeps its progress in a fresh folder.
+LANDED_GLOB = "match_files*.parquet"
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return sinks.new_table_folder(spark, name)
+
+
+def ingest_matches_stream(spark, folder):
+    from crease.streaming import landing
+
+    return landing.ingest_matches_stream(spark, folder, _stream_root(spark, "ingest_matches_stream"), LANDED_GLOB)
+
+
+def ingest_deliveries_stream(spark, folder):
+    from crease.streaming import landing
+
+    return landing.ingest_deliveries_stream(spark, folder, _stream_root(spark, "ingest_deliveries_stream"), LANDED_GLOB)
+
+
+def season_points_stream(spark, folder):
+    from crease.streaming import landing
+
+    return landing.season_points_stream(
+        spark, folder, _stream_root(spark, "season_points_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+    )
+
+
+def innings_totals_stream(spark, folder):
+    from crease.streaming import landing
+
+    return landing.innings_totals_stream(
+        spark, folder, _stream_root(spark, "innings_totals_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+    )

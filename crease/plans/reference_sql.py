@@ -1,0 +1,3 @@
+"""DuckDB reference SQL for the jobs, keyed by job name (filled in below)."""
+
+QUERIES: dict[str, str] = {}

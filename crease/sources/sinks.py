@@ -19,21 +19,23 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Stored intermediate tables go below it so that every executor can read
-    them.  The folder is taken from the session and never invented here.
+    them.  When the session names no checkpoint folder, one is set below the
+    session's SQL warehouse folder, which a cluster keeps on shared storage.
     """
-    folder = None
+    folder = _checkpoint_dir(spark)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        folder = _checkpoint_dir(spark)
+    return folder.rstrip("/")
+
+
+def _checkpoint_dir(spark: SparkSession) -> str | None:
     try:
         folder = spark.sparkContext.getCheckpointDir()
     except Exception:
         folder = None
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "No checkpoint folder: start the session with spark.checkpoint.dir "
-            "or call sparkContext.setCheckpointDir() with a shared folder"
-        )
-    return folder.rstrip("/")
+    return folder or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def new_table_folder(spark: SparkSession, name: str) -> str:
