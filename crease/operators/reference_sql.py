@@ -442,3 +442,306 @@ QUERIES: dict[str, str] = {
            WHERE rank <= 20""",
     ),
 }
+
+_KINDS = "('caught', 'bowled', 'lbw', 'stumped', 'caught and bowled', 'hit wicket')"
+
+QUERIES.update({
+    "abandoned_rows": _with(
+        SILVER_MATCHES,
+        """SELECT source_file, season, match, revision, city, venue, team_1, team_2, toss_winner, toss_decision,
+                  umpire_1, umpire_2, umpire_3, reserve_umpire, match_referee, winner, loser, tie,
+                  CAST(outcome_by_runs AS INTEGER) AS outcome_by_runs,
+                  CAST(outcome_by_wickets AS INTEGER) AS outcome_by_wickets, player_of_match, date
+           FROM abandoned""",
+    ),
+    "validate_documents": """
+        WITH latest AS (
+            SELECT file_name, modified, content FROM (
+                SELECT *, row_number() OVER (PARTITION BY file_name
+                                             ORDER BY modified DESC NULLS LAST, content DESC NULLS LAST) AS rn
+                FROM match_files) WHERE rn = 1
+        ),
+        checked AS (
+            SELECT file_name, modified,
+                   ends_with(file_name, '.json') AS json_name,
+                   coalesce(json_type(TRY_CAST(content AS JSON)) = 'OBJECT', false) AS parsed,
+                   TRY_CAST(content AS JSON) AS j
+            FROM latest
+        ),
+        reasons AS (
+            SELECT file_name, 'not_json_name' AS reason, modified FROM checked WHERE NOT json_name
+            UNION ALL SELECT file_name, 'unparseable', modified FROM checked WHERE json_name AND NOT parsed
+            UNION ALL SELECT file_name, 'no_season', modified FROM checked
+                WHERE json_name AND parsed AND coalesce(TRY_CAST(substr(json_extract_string(j, '$.info.dates[0]'), 1, 4)
+                                                                 AS INTEGER) BETWEEN 2008 AND 2022, false) = false
+            UNION ALL SELECT file_name, 'team_count', modified FROM checked
+                WHERE json_name AND parsed AND coalesce(json_array_length(json_extract(j, '$.info.teams')), -1) <> 2
+            UNION ALL SELECT file_name, 'no_match_number', modified FROM checked
+                WHERE json_name AND parsed
+                  AND TRY_CAST(json_extract_string(j, '$.info.event.match_number') AS INTEGER) IS NULL
+        )
+        SELECT file_name AS source_file, reason, modified FROM reasons""",
+    "duplicate_documents": _with(
+        BRONZE_MATCHES,
+        """SELECT * FROM (
+              SELECT date AS match_date, least(team_1, team_2) AS team_a, greatest(team_1, team_2) AS team_b, venue,
+                     count(DISTINCT source_file) AS n_files,
+                     list_sort(list(DISTINCT source_file)) AS files
+              FROM bronze_matches
+              WHERE date IS NOT NULL AND venue IS NOT NULL AND team_1 IS NOT NULL AND team_2 IS NOT NULL
+              GROUP BY 1, 2, 3, 4)
+           WHERE n_files >= 2""",
+    ),
+    "team_win_loss": _with(
+        FINAL_MATCHES,
+        f"""SELECT w.team, w.matches_won, l.matches_lost
+            FROM (SELECT winning_team AS team, count(*) AS matches_won FROM final_matches
+                  WHERE {_DECIDED.format(c='winning_team')} GROUP BY 1) w
+            JOIN (SELECT losing_team AS team, count(*) AS matches_lost FROM final_matches
+                  WHERE {_DECIDED.format(c='losing_team')} GROUP BY 1) l ON l.team = w.team""",
+    ),
+    "player_awards_by_season": _with(
+        FINAL_MATCHES,
+        f"""SELECT season, player_of_match, count(*) AS number_of_times FROM final_matches
+            WHERE {_DECIDED.format(c='player_of_match')} GROUP BY season, player_of_match""",
+    ),
+    "toss_match_outcome": _with(
+        FINAL_MATCHES,
+        f"""SELECT season, count(*) AS matches, count(*) FILTER (WHERE toss_winner = winning_team) AS toss_winner_won,
+                   count(*) FILTER (WHERE toss_winner = winning_team) / count(*) AS share
+            FROM final_matches WHERE {_DECIDED.format(c='winning_team')} AND toss_winner IS NOT NULL
+            GROUP BY season""",
+    ),
+    "venue_toss_split": _with(
+        FINAL_MATCHES,
+        """SELECT venue, bat + field + ab AS total_matches, bat + field AS toss_times, bat AS toss_win_bat,
+                  field AS toss_win_field, ab AS match_abandoned
+           FROM (SELECT venue, count(*) FILTER (WHERE toss_decision = 'bat') AS bat,
+                        count(*) FILTER (WHERE toss_decision = 'field') AS field,
+                        count(*) FILTER (WHERE toss_decision = 'match_abandoned') AS ab
+                 FROM final_matches GROUP BY venue)""",
+    ),
+    "venue_stats": _with(
+        FINAL_MATCHES,
+        """SELECT v.city, v.venue, v.total_matches_played, t.ab AS matches_abandoned, t.bat + t.field AS toss_times,
+                  t.bat AS batting_happened_first, t.field AS fielding_happened_first
+           FROM (SELECT city, venue, count(venue) AS total_matches_played FROM final_matches
+                 WHERE venue IS NOT NULL GROUP BY city, venue) v
+           JOIN (SELECT venue, count(*) FILTER (WHERE toss_decision = 'bat') AS bat,
+                        count(*) FILTER (WHERE toss_decision = 'field') AS field,
+                        count(*) FILTER (WHERE toss_decision = 'match_abandoned') AS ab
+                 FROM final_matches WHERE venue IS NOT NULL GROUP BY venue) t ON t.venue = v.venue""",
+    ),
+    "wide_adjusted_balls": _with(
+        SILVER_DELIVERIES,
+        """SELECT season, match_no, team_batting AS team, over, ball, source_file,
+                  CAST(CASE WHEN lag(extras_wide) OVER w >= 1 THEN ball - 1 ELSE ball END AS INTEGER) AS adjusted_ball
+           FROM silver_deliveries WHERE match_no IS NOT NULL
+           WINDOW w AS (PARTITION BY season, match_no, team_batting ORDER BY over, ball, source_file)""",
+    ),
+    "innings_last_ball": _with(
+        SILVER_DELIVERIES,
+        """SELECT season, match_no, team, ball FROM (
+              SELECT season, match_no, team_batting AS team,
+                     CAST(CASE WHEN lag(extras_wide) OVER w >= 1 THEN ball - 1 ELSE ball END AS INTEGER) AS ball,
+                     row_number() OVER (PARTITION BY season, match_no, team_batting
+                                        ORDER BY over DESC, ball DESC, source_file DESC) AS from_end
+              FROM silver_deliveries WHERE match_no IS NOT NULL
+              WINDOW w AS (PARTITION BY season, match_no, team_batting ORDER BY over, ball, source_file))
+           WHERE from_end = 1""",
+    ),
+    "boundary_counts": _with(
+        SILVER_DELIVERIES,
+        """SELECT season, match_no, batter_on_strike AS batter,
+                  count(*) FILTER (WHERE batter_on_strike_runs = 4) AS fours,
+                  count(*) FILTER (WHERE batter_on_strike_runs = 6) AS sixes
+           FROM silver_deliveries WHERE match_no IS NOT NULL GROUP BY season, match_no, batter_on_strike""",
+    ),
+    "dismissals": _with(
+        SILVER_DELIVERIES,
+        """SELECT season, match_no, team_batting AS team, over, ball, source_file, player_out AS batsmen,
+                  CASE WHEN kind = 'run out' THEN 'run out (' || fielder_involved_primary || '/'
+                                                  || fielder_involved_secondary || ')'
+                       WHEN kind = 'bowled' THEN 'b ' || bowler
+                       WHEN kind = 'caught' THEN 'c ' || fielder_involved_primary || ' b ' || bowler END AS dismissal
+           FROM silver_deliveries WHERE match_no IS NOT NULL AND player_out <> 'N/A'""",
+    ),
+    "extras_by_innings": _with(
+        SILVER_DELIVERIES,
+        """SELECT source_file, team_batting AS team, any_value(season) AS season, any_value(match_no) AS match_no,
+                  CAST(sum(extras_wide) AS BIGINT) AS wides, CAST(sum(extras_noball) AS BIGINT) AS noballs,
+                  CAST(sum(extras_bye) AS BIGINT) AS byes, CAST(sum(extras_legbye) AS BIGINT) AS legbyes,
+                  CAST(sum(extras_penalty) AS BIGINT) AS penalty,
+                  CAST(sum(extras_wide + extras_noball + extras_bye + extras_legbye + extras_penalty) AS BIGINT) AS extras
+           FROM silver_deliveries GROUP BY source_file, team_batting""",
+    ),
+    "over_progression": _with(
+        SILVER_DELIVERIES,
+        """SELECT source_file, team, over, runs, wickets,
+                  CAST(sum(runs) OVER w AS BIGINT) AS cumulative_runs, CAST(sum(wickets) OVER w AS BIGINT) AS cumulative_wickets
+           FROM (SELECT source_file, team_batting AS team, over, CAST(sum(team_runs) AS BIGINT) AS runs,
+                        count(*) FILTER (WHERE player_out <> 'N/A') AS wickets
+                 FROM silver_deliveries GROUP BY 1, 2, 3)
+           WINDOW w AS (PARTITION BY source_file, team ORDER BY over ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+    ),
+    "partnerships": _with(
+        SILVER_DELIVERIES,
+        """SELECT source_file, team, CAST(partnership_no AS INTEGER) AS partnership_no, batter_a, batter_b,
+                  CAST(sum(team_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE extras_wide = 0) AS balls
+           FROM (SELECT *, sum(CASE WHEN prev_a IS NOT DISTINCT FROM batter_a AND prev_b IS NOT DISTINCT FROM batter_b
+                                     AND rn > 1 THEN 0 ELSE 1 END) OVER (PARTITION BY source_file, team
+                                     ORDER BY over, ball ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS partnership_no
+                 FROM (SELECT source_file, team_batting AS team, over, ball, team_runs, extras_wide,
+                              least(batter_on_strike, batter_non_strike) AS batter_a,
+                              greatest(batter_on_strike, batter_non_strike) AS batter_b,
+                              lag(least(batter_on_strike, batter_non_strike)) OVER p AS prev_a,
+                              lag(greatest(batter_on_strike, batter_non_strike)) OVER p AS prev_b,
+                              row_number() OVER p AS rn
+                       FROM silver_deliveries
+                       WINDOW p AS (PARTITION BY source_file, team_batting ORDER BY over, ball)))
+           GROUP BY source_file, team, partnership_no, batter_a, batter_b""",
+    ),
+    "batting_career": _with(
+        SILVER_DELIVERIES,
+        """SELECT b.batter, b.innings, b.runs, b.balls, b.fours, b.sixes, coalesce(o.outs, 0) AS outs,
+                  CASE WHEN b.balls = 0 THEN NULL ELSE CAST(b.runs AS DOUBLE) * 100 / b.balls END AS strike_rate
+           FROM (SELECT batter_on_strike AS batter, count(DISTINCT (source_file, team_batting)) AS innings,
+                        CAST(coalesce(sum(batter_on_strike_runs) FILTER (WHERE extras_wide = 0), 0) AS BIGINT) AS runs,
+                        count(*) FILTER (WHERE extras_wide = 0) AS balls,
+                        count(*) FILTER (WHERE batter_on_strike_runs = 4) AS fours,
+                        count(*) FILTER (WHERE batter_on_strike_runs = 6) AS sixes
+                 FROM silver_deliveries GROUP BY batter_on_strike) b
+           LEFT JOIN (SELECT player_out, count(*) AS outs FROM silver_deliveries GROUP BY player_out) o
+             ON o.player_out = b.batter""",
+    ),
+    "bowling_career": _with(
+        SILVER_DELIVERIES,
+        f"""SELECT bowler, count(DISTINCT source_file) AS matches,
+                   count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0) AS balls,
+                   CAST(sum(batter_on_strike_runs + extras_wide + extras_noball) AS BIGINT) AS runs_conceded,
+                   count(*) FILTER (WHERE kind IN {_KINDS}) AS wickets,
+                   CAST(sum(batter_on_strike_runs + extras_wide + extras_noball) AS DOUBLE) * 6
+                     / nullif(count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0), 0) AS economy
+            FROM silver_deliveries GROUP BY bowler""",
+    ),
+    "fielding_summary": _with(
+        SILVER_DELIVERIES,
+        """SELECT fielder,
+                  count(*) FILTER (WHERE kind = 'caught' AND fielder_involved_primary = fielder) AS catches,
+                  count(*) FILTER (WHERE kind = 'run out') AS run_outs,
+                  count(*) FILTER (WHERE kind = 'stumped' AND fielder_involved_primary = fielder) AS stumpings,
+                  count(*) FILTER (WHERE (fielder_involved_primary = fielder AND was_substitute_primary)
+                                      OR (fielder_involved_secondary = fielder AND was_substitute_secondary)
+                                      OR (fielder_involved_tertiary = fielder AND was_substitute_tertiary)) AS as_substitute
+           FROM (SELECT DISTINCT ON (row_id, fielder) * FROM (
+                   SELECT *, unnest([fielder_involved_primary, fielder_involved_secondary, fielder_involved_tertiary])
+                             AS fielder
+                   FROM (SELECT *, row_number() OVER () AS row_id FROM silver_deliveries WHERE player_out <> 'N/A'))
+                 WHERE fielder IS NOT NULL AND fielder <> 'N/A')
+           GROUP BY fielder""",
+    ),
+    "batter_vs_bowler": _with(
+        SILVER_DELIVERIES,
+        f"""SELECT batter_on_strike AS batter, bowler, count(*) FILTER (WHERE extras_wide = 0) AS balls,
+                   CAST(coalesce(sum(batter_on_strike_runs) FILTER (WHERE extras_wide = 0), 0) AS BIGINT) AS runs,
+                   count(*) FILTER (WHERE player_out = batter_on_strike AND kind IN {_KINDS}) AS dismissals
+            FROM silver_deliveries GROUP BY batter_on_strike, bowler""",
+    ),
+    "top_scorers_by_season": _with(
+        SILVER_DELIVERIES,
+        """SELECT * FROM (
+              SELECT season, batter, runs, CAST(rank() OVER (PARTITION BY season ORDER BY runs DESC) AS INTEGER) AS rank
+              FROM (SELECT season, batter_on_strike AS batter, CAST(sum(batter_on_strike_runs) AS BIGINT) AS runs
+                    FROM silver_deliveries WHERE extras_wide = 0 GROUP BY 1, 2))
+           WHERE rank <= 10""",
+    ),
+    "highest_individual_scores": _with(
+        SILVER_DELIVERIES,
+        """SELECT * FROM (
+              SELECT source_file, season, match_no, team, batter, runs, balls,
+                     CAST(rank() OVER (ORDER BY runs DESC) AS INTEGER) AS rank
+              FROM (SELECT source_file, any_value(season) AS season, any_value(match_no) AS match_no,
+                           team_batting AS team, batter_on_strike AS batter,
+                           CAST(sum(batter_on_strike_runs) AS BIGINT) AS runs, count(*) AS balls
+                    FROM silver_deliveries WHERE extras_wide = 0 GROUP BY source_file, team_batting, batter_on_strike))
+           WHERE rank <= 20""",
+    ),
+    "player_index": _with(
+        SILVER_DELIVERIES,
+        """SELECT player, CAST(min(season) AS INTEGER) AS first_season, CAST(max(season) AS INTEGER) AS last_season,
+                  count(DISTINCT source_file) AS matches,
+                  coalesce(list_sort(list(DISTINCT team_batting) FILTER (WHERE batting AND team_batting IS NOT NULL)),
+                           []) AS batting_teams
+           FROM (SELECT batter_on_strike AS player, true AS batting, season, source_file, team_batting FROM silver_deliveries
+                 UNION ALL SELECT batter_non_strike, true, season, source_file, team_batting FROM silver_deliveries
+                 UNION ALL SELECT bowler, false, season, source_file, team_batting FROM silver_deliveries)
+           WHERE player IS NOT NULL AND player <> 'N/A'
+           GROUP BY player""",
+    ),
+    "venue_scoring": _with(
+        SILVER_DELIVERIES + "," + FINAL_MATCHES[len(DOCUMENTS) + 1:],
+        """SELECT f.venue, count(*) AS innings, avg(i.runs) AS avg_runs, max(i.runs) AS max_runs
+           FROM (SELECT source_file, team_batting, CAST(sum(team_runs) AS BIGINT) AS runs
+                 FROM silver_deliveries GROUP BY 1, 2) i
+           JOIN final_matches f ON f.source_file = i.source_file
+           WHERE f.venue IS NOT NULL
+           GROUP BY f.venue""",
+    ),
+})
+
+_TOTALS = """SELECT season, match_no, team_batting AS team, CAST(sum(team_runs) AS BIGINT) AS runs_scored,
+                    count(DISTINCT player_out) - 1 AS wicket, max(over) AS over
+             FROM silver_deliveries WHERE match_no IS NOT NULL GROUP BY season, match_no, team_batting"""
+
+_LAST_BALL = """SELECT season, match_no, team, ball FROM (
+                  SELECT season, match_no, team_batting AS team,
+                         CASE WHEN lag(extras_wide) OVER w >= 1 THEN ball - 1 ELSE ball END AS ball,
+                         row_number() OVER (PARTITION BY season, match_no, team_batting
+                                            ORDER BY over DESC, ball DESC, source_file DESC) AS from_end
+                  FROM silver_deliveries WHERE match_no IS NOT NULL
+                  WINDOW w AS (PARTITION BY season, match_no, team_batting ORDER BY over, ball, source_file))
+                WHERE from_end = 1"""
+
+QUERIES.update({
+    "innings_summary": _with(
+        SILVER_DELIVERIES,
+        f"""SELECT t.season, t.match_no, t.team, t.runs_scored, t.wicket, t.over,
+                   CAST(CASE WHEN b.ball >= 6 THEN 6 ELSE b.ball END AS INTEGER) AS ball,
+                   format('{{:,.2f}}', round(CAST(t.runs_scored AS DOUBLE) / nullif(
+                       CASE WHEN b.ball >= 6 THEN t.over + 1
+                            ELSE TRY_CAST(CAST(t.over AS VARCHAR) || '.' || CAST(b.ball AS VARCHAR) AS DOUBLE) END, 0),
+                       1)) AS run_rate
+            FROM ({_TOTALS}) t LEFT JOIN ({_LAST_BALL}) b
+              ON b.season = t.season AND b.match_no = t.match_no AND b.team IS NOT DISTINCT FROM t.team""",
+    ),
+    "batting_scorecard": _with(
+        SILVER_DELIVERIES,
+        """SELECT t.season, t.match_no, t.team, t.batter AS batsmen, coalesce(o.dismissal, 'not out') AS dismissal,
+                  t.runs AS runs_scored, t.balls AS balls_faced,
+                  format('{:,.2f}', CAST(t.runs AS DOUBLE) / t.balls * 100) AS strike_rate, b.fours, b.sixes
+           FROM (SELECT season, match_no, team_batting AS team, batter_on_strike AS batter,
+                        CAST(sum(batter_on_strike_runs) AS BIGINT) AS runs, count(*) AS balls
+                 FROM silver_deliveries WHERE match_no IS NOT NULL AND extras_wide = 0
+                 GROUP BY 1, 2, 3, 4) t
+           LEFT JOIN (SELECT season, match_no, player_out AS batter,
+                             CASE WHEN kind = 'run out' THEN 'run out (' || fielder_involved_primary || '/'
+                                                             || fielder_involved_secondary || ')'
+                                  WHEN kind = 'bowled' THEN 'b ' || bowler
+                                  WHEN kind = 'caught' THEN 'c ' || fielder_involved_primary || ' b ' || bowler
+                             END AS dismissal
+                      FROM silver_deliveries WHERE match_no IS NOT NULL AND player_out <> 'N/A') o
+             ON o.season = t.season AND o.match_no = t.match_no AND o.batter = t.batter
+           LEFT JOIN (SELECT season, match_no, batter_on_strike AS batter,
+                             count(*) FILTER (WHERE batter_on_strike_runs = 4) AS fours,
+                             count(*) FILTER (WHERE batter_on_strike_runs = 6) AS sixes
+                      FROM silver_deliveries WHERE match_no IS NOT NULL GROUP BY 1, 2, 3) b
+             ON b.season = t.season AND b.match_no = t.match_no AND b.batter = t.batter""",
+    ),
+    "ball_by_ball": _with(SILVER_DELIVERIES, "SELECT * FROM silver_deliveries WHERE season = 1 AND match_no = 1"),
+    "bowler_deliveries": _with(
+        SILVER_DELIVERIES,
+        """SELECT * FROM silver_deliveries
+           WHERE season = 1 AND match_no = 1 AND extras_wide = 0
+             AND bowler = (SELECT min(bowler) FROM silver_deliveries WHERE season = 1 AND match_no = 1)""",
+    ),
+})
