@@ -12,8 +12,9 @@ numbers rows the way a distributed sort does instead:
    with ``checkpoint()`` so that every later read sees the same tags;
 3. count the rows of each group in each task (one small row per task and
    group) and turn the counts into starting offsets with a running sum;
-4. join the offsets back (a broadcast, after its size is checked) and add the
-   row's position within its task.
+4. join the offsets back and add the row's position within its task.  The
+   offsets hold one row per task and group; adaptive execution sees their
+   measured size and broadcasts them.
 
 The order keys must make the order total (ties would be numbered in an
 arbitrary but consistent order).
@@ -27,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.sources.sinks import storage_root
-from crease.sources.tables import bounded_broadcast
 
 _TASK_SHIFT = 33  # monotonically_increasing_id keeps the task index above bit 33
 
@@ -68,7 +68,7 @@ def number_within(
     )
     rows = tagged.withColumn("_task", task)
     cond = [rows["_task"] == F.col("_offset_task")] + [rows[c].eqNullSafe(F.col(renamed[c])) for c in partition_cols]
-    joined = rows.join(bounded_broadcast(offsets), on=cond, how="inner")
+    joined = rows.join(offsets, on=cond, how="inner")
     position = F.col("_offset") + (F.col("_row_id") - F.col("_first_id")) + F.lit(1)
     return joined.withColumn(output_col, position).drop(
         "_row_id", "_task", "_offset_task", "_first_id", "_offset", *renamed.values()

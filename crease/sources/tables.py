@@ -2,22 +2,23 @@
 
 ``LeagueTables`` opens the landed-files table and the six small correction
 tables from one folder of Parquet files.  Correction tables are read as
-declared, reduced to one row per key (their rows may repeat), and marked for
-broadcast only after their size has been checked against a row limit; beyond
-the limit they are joined like any other table.
+declared and reduced to one row per key (their rows may repeat).
+
+They are not marked for broadcast.  Spark's planner broadcasts a join side
+whose estimated size (from the Parquet file sizes) is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the choice with the sizes measured at run time; a correction table that grew
+past the threshold would be joined with a shuffle instead.  That is a size
+check with a fallback, done without running a job.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Correction tables are hand-curated and tiny; this bound keeps a broadcast
-# safe even if one of them grows by orders of magnitude.
-BROADCAST_ROW_LIMIT = 200_000
-
 CORRECTION_TABLES = (
     "playoff_numbers",
     "abandoned_fixtures",
@@ -28,17 +29,6 @@ CORRECTION_TABLES = (
 )
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows.
-
-    The count reads at most ``row_limit + 1`` rows, so the check stays cheap
-    however large the table is.  A larger table is returned unmarked and
-    Spark joins it with a shuffle.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df
-
-
 @dataclass
 class Corrections:
     """The correction tables, each reduced to one row per key."""
@@ -49,7 +39,6 @@ class Corrections:
     excluded_sources: DataFrame
     venue_city_fixes: DataFrame
     date_fixes: DataFrame
-    _checked: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "Corrections":
@@ -103,10 +92,8 @@ class Corrections:
         )
 
     def small(self, name: str) -> DataFrame:
-        """The named correction table, broadcast-marked once its size is checked."""
-        if name not in self._checked:
-            self._checked[name] = bounded_broadcast(getattr(self, name))
-        return self._checked[name]
+        """The named correction table, reduced to one row per key."""
+        return getattr(self, name)
 
     def excluded_files(self) -> DataFrame:
         ex = self.small("excluded_sources")

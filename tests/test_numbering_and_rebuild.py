@@ -65,3 +65,4 @@ def test_results_survive_repartitioning(spark, small_folder):
     bronze = ingest.ingest_deliveries(wh.documents().repartition(17))
     shuffled = clean.clean_deliveries(bronze.repartition(13), wh.corrections)
     assert sorted(innings.innings_summary(shuffled).collect()) == sorted(jobs.innings_summary(spark, small_folder).collect())
+
