@@ -60,18 +60,36 @@ class Warehouse:
     def corrections(self) -> Corrections:
         return self.tables.corrections()
 
-    def _store(self, name: str, build, partitioned: bool, columns: tuple[str, ...] | None = None) -> DataFrame:
+    def _store(
+        self,
+        name: str,
+        build,
+        partitioned: bool,
+        columns: tuple[str, ...] | None = None,
+        by_source_file: bool = False,
+    ) -> DataFrame:
+        """Build a layer once, store it and return a DataFrame reading the stored table.
+
+        ``by_source_file`` stores the layer bucketed by source file, so that
+        the per-file work downstream (ball numbering, per-innings reports)
+        runs without a shuffle.
+        """
         with _LOCK:
             if name in self._stored:
                 return self._stored[name]
             df = build()
             path = sinks.new_table_folder(self.spark, name)
-            if partitioned:
+            columns = columns or tuple(df.columns)
+            if by_source_file:
+                table = "crease_" + path.rsplit("/", 1)[-1].replace("-", "_")
+                sinks.write_bucketed(df, path, table, sinks.bucket_count(self.spark), by_season=partitioned)
+                stored = sinks.read_registered(self.spark, table, columns)
+            elif partitioned:
                 sinks.write_bronze(df, path)
-                stored = sinks.read_partitioned(self.spark, path, columns or tuple(df.columns))
+                stored = sinks.read_partitioned(self.spark, path, columns)
             else:
                 sinks.write_table(df, path)
-                stored = sinks.read_table(self.spark, path, columns or tuple(df.columns))
+                stored = sinks.read_table(self.spark, path, columns)
             self._stored[name] = stored
             return stored
 
@@ -81,7 +99,9 @@ class Warehouse:
 
     def documents(self) -> DataFrame:
         """Parsed current ``.json`` documents, stored with their nested layout."""
-        return self._store("documents", lambda: current_documents(self.match_files()), partitioned=False)
+        return self._store(
+            "documents", lambda: current_documents(self.match_files()), partitioned=False, by_source_file=True
+        )
 
     def latest_files(self) -> DataFrame:
         """Current version of every landed file, whatever its name (not stored)."""
@@ -101,6 +121,7 @@ class Warehouse:
             lambda: ingest.ingest_deliveries(self.documents()),
             partitioned=True,
             columns=ingest.BRONZE_DELIVERY_COLUMNS,
+            by_source_file=True,
         )
 
     def silver_matches(self) -> DataFrame:
@@ -117,6 +138,7 @@ class Warehouse:
             lambda: clean.clean_deliveries(self.bronze_deliveries(), self.corrections),
             partitioned=True,
             columns=clean.SILVER_DELIVERY_COLUMNS,
+            by_source_file=True,
         )
 
     def final_matches(self) -> DataFrame:

@@ -84,3 +84,28 @@ def read_season(spark: SparkSession, path: str, season: int, columns: tuple[str,
 
 def read_table(spark: SparkSession, path: str, columns: tuple[str, ...], fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path).select(*columns)
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets for tables clustered by source file: the session's shuffle width."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def write_bucketed(df: DataFrame, path: str, table: str, buckets: int, by_season: bool, fmt: str = "parquet") -> None:
+    """Replace a table stored at ``path``, hashed into ``buckets`` by ``source_file``.
+
+    The table is registered under ``table`` so that readers learn its
+    bucketing: a later grouping, window or join keyed by the source file then
+    needs no shuffle.  Rows arriving hash-partitioned by source file (as the
+    version choice leaves them) fill each bucket from one task.
+    """
+    writer = df.write.mode("overwrite").format(fmt).bucketBy(buckets, "source_file").option("path", path)
+    if by_season:
+        writer = writer.partitionBy("season")
+    writer.saveAsTable(table)
+
+
+def read_registered(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """A registered table with its columns in their declared order."""
+    df = spark.table(table)
+    return df.select(*[F.col(c).cast("int").alias(c) if c == "season" else F.col(c) for c in columns])
