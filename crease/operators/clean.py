@@ -260,3 +260,13 @@ def clean_deliveries(bronze_deliveries: DataFrame, corrections: Corrections) ->
         F.coalesce(F.col("was_substitute_3"), F.lit(False)).alias("was_substitute_tertiary"),
         "source_file",
     )
+
+
+def consolidate_seasons(*tables: DataFrame) -> DataFrame:
+    """Stack per-season or per-batch tables of one layout into one, keeping duplicates."""
+    if not tables:
+        raise ValueError("no tables to stack")
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out

@@ -745,3 +745,39 @@ QUERIES.update({
              AND bowler = (SELECT min(bowler) FROM silver_deliveries WHERE season = 1 AND match_no = 1)""",
     ),
 })
+
+# The Elo replay as a recursive CTE: one step per decided match in replay
+# order, carrying every team's rating and match count in two maps.
+QUERIES.update({
+    "rebuild_season": _with(SILVER_MATCHES, "SELECT * FROM silver_matches WHERE season = 1"),
+    "team_elo_ratings": "WITH RECURSIVE " + FINAL_MATCHES.strip() + """,
+        games AS MATERIALIZED (
+            SELECT CAST(row_number() OVER (ORDER BY match_date NULLS LAST, season NULLS LAST, match_no NULLS LAST)
+                        AS INTEGER) AS step,
+                   winning_team AS w, losing_team AS l
+            FROM final_matches
+            WHERE winning_team IS NOT NULL AND losing_team IS NOT NULL AND winning_team <> losing_team
+              AND winning_team NOT IN ('match_abandoned', 'no_result')
+              AND losing_team NOT IN ('match_abandoned', 'no_result')
+        ),
+        replay(step, ratings, counts) AS (
+            SELECT 0, CAST(MAP {} AS MAP(VARCHAR, DOUBLE)), CAST(MAP {} AS MAP(VARCHAR, BIGINT))
+            UNION ALL
+            SELECT g.step,
+                   map_concat(r.ratings, MAP {
+                       g.w: coalesce(map_extract_value(r.ratings, g.w), 1500.0)
+                            + 20 * (1 - 1 / (1 + pow(10, (coalesce(map_extract_value(r.ratings, g.l), 1500.0)
+                                                       - coalesce(map_extract_value(r.ratings, g.w), 1500.0)) / 400))),
+                       g.l: coalesce(map_extract_value(r.ratings, g.l), 1500.0)
+                            - 20 * (1 - 1 / (1 + pow(10, (coalesce(map_extract_value(r.ratings, g.l), 1500.0)
+                                                       - coalesce(map_extract_value(r.ratings, g.w), 1500.0)) / 400)))}),
+                   map_concat(r.counts, MAP {
+                       g.w: coalesce(map_extract_value(r.counts, g.w), 0) + 1,
+                       g.l: coalesce(map_extract_value(r.counts, g.l), 0) + 1})
+            FROM replay r JOIN games g ON g.step = r.step + 1
+        ),
+        last_state AS (SELECT * FROM replay WHERE step = (SELECT max(step) FROM replay))
+        SELECT unnest(map_keys(ratings)) AS team, unnest(map_values(ratings)) AS rating,
+               unnest(list_transform(map_keys(ratings), lambda k: map_extract_value(counts, k))) AS matches
+        FROM last_state""",
+})
