@@ -781,3 +781,11 @@ QUERIES.update({
                unnest(list_transform(map_keys(ratings), lambda k: map_extract_value(counts, k))) AS matches
         FROM last_state""",
 })
+
+# Once every landed row has arrived, each stream's table equals its batch job.
+QUERIES.update({
+    "ingest_matches_stream": QUERIES["ingest_matches"],
+    "ingest_deliveries_stream": QUERIES["ingest_deliveries"],
+    "season_points_stream": QUERIES["season_points"],
+    "innings_totals_stream": QUERIES["innings_totals"],
+})

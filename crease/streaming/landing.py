@@ -1,41 +1,59 @@
 """Continuous ingestion of landed match files with Structured Streaming.
 
-Landed-file rows (``file_name, modified, content``) are read as a file stream
-and appended, micro-batch by micro-batch, to a landing log: one Parquet
-partition per batch id.  The stream's checkpoint records which source files
-each batch took, and a replayed batch overwrites its own partition, so a stop
-and restart neither loses nor repeats rows.
-
-The derived tables are merge-on-read: a file's current version is chosen
-from the whole log by the archive's rule (latest ``modified``, then greatest
-content), so a re-landed file replaces its earlier version and an older row
-arriving late changes nothing, whatever the arrival order.  After every
-micro-batch the chosen result tables are rebuilt from the log and replaced,
-so they are current as soon as a batch commits.
+Landed-file rows (``file_name, modified, content``) are read as a file stream.
+Every file name is hashed into one of ``buckets`` buckets, and every stored
+table here is partitioned by that bucket:
+
+* the landing log holds each micro-batch's rows under (bucket, batch id);
+* bronze tables, the quarantine listing and per-bucket partial aggregates
+  hold the current state of the files in each bucket.
+
+A micro-batch appends its rows to the log and then rebuilds only the buckets
+it touched: the current version of each file in those buckets is chosen from
+the log by the archive's rule (latest ``modified``, then greatest content),
+parsed, and written over those buckets' partitions.  A re-landed file thus
+replaces its earlier rows, an older row arriving late changes nothing, and
+the work per batch is proportional to the buckets it touches, not to the
+whole archive.  Result tables that sum over all files (season points,
+innings totals) are re-added from the small per-bucket partials.
+
+Restarts: the stream's checkpoint records which source files each batch
+took; a replayed batch overwrites its own log partitions and rebuilds the
+same buckets from the log, so a stop at any point neither loses nor repeats
+rows.  Every touched bucket is rewritten even when nothing remains in it:
+each write carries one placeholder row per touched bucket, which readers skip.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import clean, ingest, innings, match_reports
-from crease.sources import sinks
+from crease.operators import clean, ingest
+from crease.operators.match_reports import decided
 from crease.sources.landed import current_documents, latest_versions
 from crease.sources.schema import LANDED_FILE
 from crease.sources.tables import Corrections
 
 BATCH_COLUMN = "landing_batch"
+BUCKET_COLUMN = "file_bucket"
+PLACEHOLDER_COLUMN = "bucket_placeholder"
+DEFAULT_BUCKETS = 64
+
+
+def file_bucket(name: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
 
 
 class LandingLog:
-    """An append-only, restartable log of landed-file rows below ``root``."""
+    """A restartable landing log and the bucket-partitioned tables kept from it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.log_path = f"{self.root}/landed"
         self.progress_path = f"{self.root}/_progress"
 
@@ -45,28 +63,31 @@ class LandingLog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{landing_path.rstrip('/')}/{glob}")
 
-    def landed(self) -> DataFrame:
-        """Every logged row, in the landed-files shape."""
-        return self.spark.read.schema(LANDED_FILE).parquet(self.log_path).select("file_name", "modified", "content")
-
-    def run(
-        self,
-        stream: DataFrame,
-        refresh: Callable[["LandingLog"], None] | None = None,
-    ) -> None:
-        """Log every row available now, refreshing the results after each batch."""
+    def run(self, stream: DataFrame, refresh: Callable[["LandingLog", list[int]], None]) -> None:
+        """Log every row available now; after each batch refresh the buckets it touched."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            (
-                batch.select("file_name", "modified", "content")
-                .withColumn(BATCH_COLUMN, F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
-                .parquet(self.log_path)
-            )
-            if refresh is not None:
-                refresh(self)
+            rows = batch.select(
+                "file_name",
+                "modified",
+                "content",
+                file_bucket(F.col("file_name"), self.buckets).alias(BUCKET_COLUMN),
+                F.lit(batch_id).alias(BATCH_COLUMN),
+            ).persist()
+            try:
+                # at most `buckets` small values
+                touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
+                if touched:
+                    (
+                        rows.write.mode("overwrite")
+                        .option("partitionOverwriteMode", "dynamic")
+                        .partitionBy(BUCKET_COLUMN, BATCH_COLUMN)
+                        .parquet(self.log_path)
+                    )
+            finally:
+                rows.unpersist()
+            if touched:
+                refresh(self, touched)
 
         query = (
             stream.writeStream.foreachBatch(write_batch)
@@ -76,75 +97,162 @@ class LandingLog:
         )
         query.awaitTermination()
 
-    # -- derived tables -------------------------------------------------
-    def documents(self) -> DataFrame:
-        return current_documents(self.landed())
+    # -- stored state ---------------------------------------------------
+    def landed(self, touched: list[int]) -> DataFrame:
+        """Logged rows of the touched buckets (the bucket filter prunes the rest)."""
+        return (
+            self.spark.read.parquet(self.log_path)
+            .where(F.col(BUCKET_COLUMN).isin(touched))
+            .select("file_name", "modified", "content")
+        )
 
-    def result_path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, df: DataFrame, partitioned: bool = False) -> None:
-        path = self.result_path(name)
-        if partitioned:
-            sinks.write_bronze(df, path)
-        else:
-            sinks.write_table(df, path)
-
-    def read(self, name: str, columns: tuple[str, ...], partitioned: bool = False) -> DataFrame:
-        path = self.result_path(name)
-        if partitioned:
-            return sinks.read_partitioned(self.spark, path, columns)
-        return sinks.read_table(self.spark, path, columns)
-
-
-def _refresh_matches(log: LandingLog) -> None:
-    docs = log.documents()
-    log.replace("bronze_matches", ingest.ingest_matches(docs), partitioned=True)
-    log.replace("quarantine", ingest.validate_documents(latest_versions(log.landed()), docs))
+    def with_bucket(self, df: DataFrame, name_col: str = "source_file") -> DataFrame:
+        return df.withColumn(BUCKET_COLUMN, file_bucket(F.col(name_col), self.buckets))
 
+    def replace_buckets(self, name: str, rows: DataFrame, touched: list[int]) -> None:
+        """Overwrite the touched buckets of table ``name`` with ``rows`` (which carry the bucket column)."""
+        placeholders = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET_COLUMN} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET_COLUMN],
+            F.col(BUCKET_COLUMN),
+            F.lit(True).alias(PLACEHOLDER_COLUMN),
+        )
+        (
+            rows.withColumn(PLACEHOLDER_COLUMN, F.lit(None).cast("boolean"))
+            .unionByName(placeholders)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(self.path(name))
+        )
 
-def _refresh_deliveries(log: LandingLog) -> None:
-    log.replace("bronze_deliveries", ingest.ingest_deliveries(log.documents()), partitioned=True)
+    def read(self, name: str, columns: tuple[str, ...], touched: list[int] | None = None) -> DataFrame:
+        """A stored table without placeholders, optionally only the touched buckets."""
+        df = self.spark.read.parquet(self.path(name))
+        if touched is not None:
+            df = df.where(F.col(BUCKET_COLUMN).isin(touched))
+        df = df.where(F.col(PLACEHOLDER_COLUMN).isNull())
+        return df.select(*[F.col(c).cast("int").alias(c) if c == "season" else F.col(c) for c in columns])
+
+    # -- per-bucket rebuilds ----------------------------------------------
+    def rebuild_bronze_matches(self, touched: list[int]) -> None:
+        landed = self.landed(touched)
+        docs = current_documents(landed)
+        self.replace_buckets("bronze_matches", self.with_bucket(ingest.ingest_matches(docs)), touched)
+        quarantine = ingest.validate_documents(latest_versions(landed), docs)
+        self.replace_buckets("quarantine", self.with_bucket(quarantine), touched)
+
+    def rebuild_bronze_deliveries(self, touched: list[int]) -> None:
+        docs = current_documents(self.landed(touched))
+        self.replace_buckets("bronze_deliveries", self.with_bucket(ingest.ingest_deliveries(docs)), touched)
+
+
+def points_partials(log: LandingLog, bronze: DataFrame, corrections: Corrections) -> DataFrame:
+    """Wins per (bucket, season, canonical winner) of the bucket's current files.
+
+    A file's win depends only on its own document and the correction tables,
+    so the partials of separate buckets add up to the league table.
+    """
+    rules = clean.alias_rules(corrections)
+    played = clean.exclude_matches(clean.exclude_files(bronze.where(F.col("season").isNotNull()), corrections), corrections)
+    wins = played.select(
+        "source_file",
+        "season",
+        clean.apply_rewrites(F.col("winner"), rules.get("team", [])).alias("winning_team"),
+    ).where(decided("winning_team"))
+    return (
+        log.with_bucket(wins)
+        .groupBy(BUCKET_COLUMN, "season", "winning_team")
+        .agg(F.count(F.lit(1)).alias("matches_won"))
+    )
+
+
+def innings_partials(log: LandingLog, bronze_deliveries: DataFrame, corrections: Corrections) -> DataFrame:
+    """Per (bucket, match, team, player out): runs and last over of the bucket's silver rows."""
+    silver = clean.clean_deliveries(bronze_deliveries, corrections).where(F.col("match_no").isNotNull())
+    return (
+        log.with_bucket(silver)
+        .groupBy(BUCKET_COLUMN, "season", "match_no", F.col("team_batting").alias("team"), "player_out")
+        .agg(F.sum("team_runs").alias("runs"), F.max("over").alias("over"))
+    )
 
 
 def ingest_matches_stream(spark: SparkSession, landing_path: str, root: str, glob: str = "*.parquet",
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bronze matches kept current from a landing folder; returns the stored table."""
-    log = LandingLog(spark, root)
-    log.run(log.source(landing_path, glob, max_files_per_trigger), _refresh_matches)
-    return log.read("bronze_matches", ingest.BRONZE_MATCH_COLUMNS, partitioned=True)
+    log = LandingLog(spark, root, buckets)
+    log.run(log.source(landing_path, glob, max_files_per_trigger), LandingLog.rebuild_bronze_matches)
+    return log.read("bronze_matches", ingest.BRONZE_MATCH_COLUMNS)
 
 
 def ingest_deliveries_stream(spark: SparkSession, landing_path: str, root: str, glob: str = "*.parquet",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bronze deliveries kept current from a landing folder; returns the stored table."""
-    log = LandingLog(spark, root)
-    log.run(log.source(landing_path, glob, max_files_per_trigger), _refresh_deliveries)
-    return log.read("bronze_deliveries", ingest.BRONZE_DELIVERY_COLUMNS, partitioned=True)
+    log = LandingLog(spark, root, buckets)
+    log.run(log.source(landing_path, glob, max_files_per_trigger), LandingLog.rebuild_bronze_deliveries)
+    return log.read("bronze_deliveries", ingest.BRONZE_DELIVERY_COLUMNS)
 
 
 def season_points_stream(spark: SparkSession, landing_path: str, root: str, corrections: Corrections,
-                         glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Season points kept current as files land; returns the stored result."""
-
-    def refresh(log: LandingLog) -> None:
-        silver = clean.clean_matches(ingest.ingest_matches(log.documents()), corrections)
-        final = clean.publish_matches(silver, corrections)
-        log.replace("season_points", match_reports.season_points(final))
+                         glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Season points kept current as files land; returns the stored result.
+
+    Per batch: the touched buckets' bronze rows and win partials are rebuilt,
+    then the league table is re-added from the partials (one small row per
+    bucket, season and team) and replaced.
+    """
+
+    def refresh(log: LandingLog, touched: list[int]) -> None:
+        log.rebuild_bronze_matches(touched)
+        bronze = log.read("bronze_matches", ingest.BRONZE_MATCH_COLUMNS, touched)
+        log.replace_buckets("points_partials", points_partials(log, bronze, corrections), touched)
+        partials = log.read("points_partials", ("season", "winning_team", "matches_won"))
+        totals = (
+            partials.groupBy("season", "winning_team")
+            .agg(F.sum("matches_won").alias("matches_won"))
+            .withColumn("points", F.col("matches_won") * 2)
+        )
+        totals.write.mode("overwrite").parquet(log.path("season_points"))
 
-    log = LandingLog(spark, root)
+    log = LandingLog(spark, root, buckets)
     log.run(log.source(landing_path, glob, max_files_per_trigger), refresh)
-    return log.read("season_points", ("season", "winning_team", "matches_won", "points"))
+    return spark.read.parquet(log.path("season_points")).select(
+        F.col("season").cast("int"), "winning_team", F.col("matches_won").cast("long"), F.col("points").cast("long")
+    )
 
 
 def innings_totals_stream(spark: SparkSession, landing_path: str, root: str, corrections: Corrections,
-                          glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Innings totals kept current as files land; returns the stored result."""
-
-    def refresh(log: LandingLog) -> None:
-        silver = clean.clean_deliveries(ingest.ingest_deliveries(log.documents()), corrections)
-        log.replace("innings_totals", innings.innings_totals(silver))
+                          glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Innings totals kept current as files land; returns the stored result.
+
+    Files sharing a match key may sit in different buckets, so the partials
+    keep each dismissed player apart and the distinct count is taken when
+    the partials are added up.
+    """
+
+    def refresh(log: LandingLog, touched: list[int]) -> None:
+        log.rebuild_bronze_deliveries(touched)
+        bronze = log.read("bronze_deliveries", ingest.BRONZE_DELIVERY_COLUMNS, touched)
+        log.replace_buckets("innings_partials", innings_partials(log, bronze, corrections), touched)
+        partials = log.read("innings_partials", ("season", "match_no", "team", "player_out", "runs", "over"))
+        totals = partials.groupBy("season", "match_no", "team").agg(
+            F.sum("runs").alias("runs_scored"),
+            (F.count_distinct("player_out") - 1).alias("wicket"),
+            F.max("over").alias("over"),
+        )
+        totals.write.mode("overwrite").parquet(log.path("innings_totals"))
 
-    log = LandingLog(spark, root)
+    log = LandingLog(spark, root, buckets)
     log.run(log.source(landing_path, glob, max_files_per_trigger), refresh)
-    return log.read("innings_totals", ("season", "match_no", "team", "runs_scored", "wicket", "over"))
+    return spark.read.parquet(log.path("innings_totals")).select(
+        F.col("season").cast("int"),
+        F.col("match_no").cast("int"),
+        "team",
+        F.col("runs_scored").cast("long"),
+        F.col("wicket").cast("long"),
+        F.col("over").cast("int"),
+    )

@@ -29,6 +29,13 @@ def landed_parts(odd_folder):
     return [table.slice(0, n // 3), table.slice(n // 3, n // 3), table.slice(2 * (n // 3))]
 
 
+def _landed_table(rows):
+    import pyarrow as pa
+
+    schema = pa.schema([("file_name", pa.string()), ("modified", pa.timestamp("us")), ("content", pa.string())])
+    return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
@@ -87,3 +94,25 @@ def test_replayed_batch_does_not_duplicate(spark, odd_folder, landed_parts):
     once = _rows(landing.ingest_matches_stream(spark, landing_dir, root))
     twice = _rows(landing.ingest_matches_stream(spark, landing_dir, root))
     assert once == twice == _rows(ingest.ingest_matches(Warehouse.open(spark, odd_folder).documents()))
+
+
+def test_newer_unreadable_version_withdraws_the_file(spark):
+    """A file whose newer version cannot be parsed leaves bronze; the only file of its bucket included."""
+    import datetime
+    import json
+
+    # made-up document for the test
+    doc = {"meta": {"revision": 1}, "info": {"dates": ["2012-04-01"], "teams": ["Alpha", "Beta"],
+                                             "event": {"match_number": 3}, "outcome": {"winner": "Alpha"}}}
+    good = json.dumps(doc)
+    t0 = datetime.datetime(2020, 1, 1)
+    landing_dir = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = sinks.new_table_folder(spark, "stream_test_withdraw")
+    _land(landing_dir, _landed_table([("only.json", t0, good)]), "a.parquet")
+    assert [r.source_file for r in landing.ingest_matches_stream(spark, landing_dir, root).collect()] == ["only.json"]
+    # a newer landing of the same name, deliberately cut short for the test
+    _land(landing_dir, _landed_table([("only.json", t0 + datetime.timedelta(days=1), good[:20])]), "b.parquet")
+    assert landing.ingest_matches_stream(spark, landing_dir, root).count() == 0
+    log = landing.LandingLog(spark, root)
+    reasons = log.read("quarantine", ("source_file", "reason")).collect()
+    assert [(r.source_file, r.reason) for r in reasons] == [("only.json", "unparseable")]
