@@ -236,3 +236,37 @@ def partnerships(d: DataFrame) -> DataFrame:
         F.sum("team_runs").alias("runs"),
         F.count_if(F.col("extras_wide") == 0).alias("balls"),
     )
+
+
+def bowling_scorecard(d: DataFrame) -> DataFrame:
+    """Bowling card of every match: overs as printed, runs conceded, wickets and economy.
+
+    One aggregate per (K, batting team, bowler) gives both the printed overs
+    (non-wide deliveries, no-balls included, as the overs report counts them)
+    and the legal balls behind the economy rate.
+    """
+    from crease.functions.columns import BOWLER_WICKET_KINDS
+
+    wide = F.col("extras_wide")
+    legal = (wide == 0) & (F.col("extras_noball") == 0)
+    conceded = F.col("batter_on_strike_runs") + wide + F.col("extras_noball")
+    return (
+        numbered(d)
+        .groupBy(*K, F.col("team_batting").alias("team"), "bowler")
+        .agg(
+            F.count_if(wide == 0).alias("_n"),
+            F.count_if(legal).alias("balls"),
+            F.sum(conceded).cast("long").alias("runs_conceded"),
+            F.count_if(F.col("kind").isin(*BOWLER_WICKET_KINDS)).alias("wickets"),
+        )
+        .select(
+            *K,
+            "team",
+            "bowler",
+            overs_text(F.col("_n")).alias("overs"),
+            "balls",
+            "runs_conceded",
+            "wickets",
+            ratio(F.col("runs_conceded") * 6, F.col("balls")).alias("economy"),
+        )
+    )

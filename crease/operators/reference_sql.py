@@ -789,3 +789,22 @@ QUERIES.update({
     "season_points_stream": QUERIES["season_points"],
     "innings_totals_stream": QUERIES["innings_totals"],
 })
+
+QUERIES.update({
+    "list_matches": _with(FINAL_MATCHES, "SELECT * FROM final_matches ORDER BY season, match_no"),
+    "bowling_scorecard": _with(
+        SILVER_DELIVERIES,
+        f"""SELECT season, match_no, team, bowler,
+                   CASE WHEN n < 24 THEN CAST(n // 6 AS VARCHAR) || '.' || CAST(n % 6 AS VARCHAR)
+                        ELSE CAST(CAST(round(n / 6.0) AS BIGINT) AS VARCHAR) || '.0' END AS overs,
+                   balls, runs_conceded, wickets,
+                   CAST(runs_conceded AS DOUBLE) * 6 / nullif(balls, 0) AS economy
+            FROM (SELECT season, match_no, team_batting AS team, bowler,
+                         count(*) FILTER (WHERE extras_wide = 0) AS n,
+                         count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0) AS balls,
+                         CAST(sum(batter_on_strike_runs + extras_wide + extras_noball) AS BIGINT) AS runs_conceded,
+                         count(*) FILTER (WHERE kind IN {_KINDS}) AS wickets
+                  FROM silver_deliveries WHERE match_no IS NOT NULL
+                  GROUP BY season, match_no, team_batting, bowler)""",
+    ),
+})

@@ -163,6 +163,10 @@ def margin_summary(spark, folder):
     return match_reports.margin_summary(_final(spark, folder))
 
 
+def list_matches(spark, folder):
+    return match_reports.list_matches(_final(spark, folder))
+
+
 def team_elo_ratings(spark, folder):
     return ratings.team_elo_ratings(_final(spark, folder))
 
@@ -227,6 +231,10 @@ def bowler_deliveries(spark, folder, season: int = DEFAULT_SEASON, match_no: int
     return innings.bowler_deliveries(d, season, match_no, bowler)
 
 
+def bowling_scorecard(spark, folder):
+    return innings.bowling_scorecard(_silver(spark, folder))
+
+
 def extras_by_innings(spark, folder):
     return innings.extras_by_innings(_silver(spark, folder))
 

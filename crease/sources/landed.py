@@ -84,10 +84,9 @@ def landed_files_from_folder(spark: SparkSession, path: str) -> DataFrame:
     span many lines).  Only ``*.json`` files are read.
     """
     return (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.json")
+        spark.read.option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", True)
-        .text(path)
+        .text(path, wholetext=True)
         .select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("modified"),

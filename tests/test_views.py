@@ -26,3 +26,9 @@ def test_consolidate_seasons_keeps_every_row(spark, small_folder):
     silver = jobs.clean_matches(spark, small_folder)
     parts = [silver.where(f"season = {s}") for s in range(1, 16)]
     assert sorted(consolidate_seasons(*parts).collect()) == sorted(silver.collect())
+
+
+def test_list_matches_is_ordered(spark, small_folder):
+    rows = jobs.list_matches(spark, small_folder).select("season", "match_no").collect()
+    keys = [(r.season, r.match_no) for r in rows]
+    assert keys == sorted(keys) and len(keys) == jobs.publish_matches(spark, small_folder).count()
