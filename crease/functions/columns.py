@@ -103,11 +103,6 @@ def ordered_pair(a: Column, b: Column) -> tuple[Column, Column]:
     return F.least(a, b), F.greatest(a, b)
 
 
-def count_where(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true."""
-    return F.count_if(cond)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, NULL when the denominator is 0 or NULL."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

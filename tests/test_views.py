@@ -32,3 +32,17 @@ def test_list_matches_is_ordered(spark, small_folder):
     rows = jobs.list_matches(spark, small_folder).select("season", "match_no").collect()
     keys = [(r.season, r.match_no) for r in rows]
     assert keys == sorted(keys) and len(keys) == jobs.publish_matches(spark, small_folder).count()
+
+
+def test_field_umpires_stacks_both_columns(spark, small_folder):
+    from pyspark.sql import functions as F
+
+    from crease.operators.match_reports import field_umpires
+
+    final = jobs.publish_matches(spark, small_folder)
+    stacked = field_umpires(final)
+    assert stacked.count() == 2 * final.count()
+    expected = final.where(F.col("umpire_1") == "match_abandoned").count() + final.where(
+        F.col("umpire_2") == "match_abandoned"
+    ).count()
+    assert stacked.where(F.col("umpire") == "match_abandoned").count() == expected
