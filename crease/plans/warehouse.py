@@ -15,11 +15,16 @@ Layers (each built from the one before):
 * ``final_matches``: silver matches with canonical names, unpartitioned.
 
 A warehouse is kept per session and input folder, so jobs run in the same
-session reuse what earlier jobs stored.
+session reuse what earlier jobs stored.  By default each layer goes to a
+fresh folder below the session's checkpoint folder.  Given ``root``, the
+layers live at fixed paths below it instead (``root/bronze_matches`` and so
+on) and outlast the session: bronze tables and the documents are replaced
+whole, while the silver tables replace only the seasons a run writes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +46,32 @@ def _session_key(spark: SparkSession) -> str:
         return str(id(spark))
 
 
+SEASON_REPLACING = ("silver_matches", "silver_deliveries")
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
         self.spark = spark
         self.tables = LeagueTables(spark, folder)
+        self.root = root.rstrip("/") if root else None
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        key = (_session_key(spark), folder)
+    def open(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Warehouse":
+        key = (_session_key(spark), folder, root)
         with _LOCK:
             if key not in _OPEN:
-                _OPEN[key] = cls(spark, folder)
+                _OPEN[key] = cls(spark, folder, root)
             return _OPEN[key]
 
+    def _location(self, name: str) -> tuple[str, str]:
+        """Folder and catalog name for a layer."""
+        if self.root is None:
+            path = sinks.new_table_folder(self.spark, name)
+            return path, "crease_" + path.rsplit("/", 1)[-1].replace("-", "_")
+        tag = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
+        return f"{self.root}/{name}", f"crease_{name}_{tag}"
+
     # -- helpers ---------------------------------------------------------
     @property
     def corrections(self) -> Corrections:
@@ -78,14 +95,19 @@ class Warehouse:
             if name in self._stored:
                 return self._stored[name]
             df = build()
-            path = sinks.new_table_folder(self.spark, name)
+            path, table = self._location(name)
             columns = columns or tuple(df.columns)
+            seasons_only = self.root is not None and name in SEASON_REPLACING
             if by_source_file:
-                table = "crease_" + path.rsplit("/", 1)[-1].replace("-", "_")
-                sinks.write_bucketed(df, path, table, sinks.bucket_count(self.spark), by_season=partitioned)
+                sinks.write_bucketed(
+                    df, path, table, sinks.bucket_count(self.spark), by_season=partitioned, seasons_only=seasons_only
+                )
                 stored = sinks.read_registered(self.spark, table, columns)
             elif partitioned:
-                sinks.write_bronze(df, path)
+                if seasons_only:
+                    sinks.write_seasons(df, path)
+                else:
+                    sinks.write_bronze(df, path)
                 stored = sinks.read_partitioned(self.spark, path, columns)
             else:
                 sinks.write_table(df, path)

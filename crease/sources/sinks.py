@@ -91,20 +91,60 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_bucketed(df: DataFrame, path: str, table: str, buckets: int, by_season: bool, fmt: str = "parquet") -> None:
+def write_bucketed(
+    df: DataFrame,
+    path: str,
+    table: str,
+    buckets: int,
+    by_season: bool,
+    fmt: str = "parquet",
+    seasons_only: bool = False,
+) -> None:
     """Replace a table stored at ``path``, hashed into ``buckets`` by ``source_file``.
 
     The table is registered under ``table`` so that readers learn its
     bucketing: a later grouping, window or join keyed by the source file then
     needs no shuffle.  Rows arriving hash-partitioned by source file (as the
-    version choice leaves them) fill each bucket from one task.
+    version choice leaves them) fill each bucket from one task.  With
+    ``seasons_only`` an existing table keeps the seasons ``df`` does not hold.
     """
+    spark = df.sparkSession
+    if seasons_only and by_season and not spark.catalog.tableExists(table) and _has_files(spark, path):
+        _register_bucketed(spark, table, path, buckets, fmt)
+    if seasons_only and by_season and spark.catalog.tableExists(table):
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return
     writer = df.write.mode("overwrite").format(fmt).bucketBy(buckets, "source_file").option("path", path)
     if by_season:
         writer = writer.partitionBy("season")
     writer.saveAsTable(table)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def _register_bucketed(spark: SparkSession, table: str, path: str, buckets: int, fmt: str) -> None:
+    """Register a season-partitioned, bucketed table whose files already exist at ``path``."""
+    location = path.replace("'", "\\'")
+    stored = spark.read.format(fmt).load(path).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING {fmt} PARTITIONED BY (season) "
+        f"CLUSTERED BY (source_file) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def read_registered(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:
     """A registered table with its columns in their declared order."""
     df = spark.table(table)
