@@ -270,3 +270,59 @@ def bowling_scorecard(d: DataFrame) -> DataFrame:
             ratio(F.col("runs_conceded") * 6, F.col("balls")).alias("economy"),
         )
     )
+
+
+def fall_of_wickets(d: DataFrame) -> DataFrame:
+    """Score at each wicket of every innings, in delivery order.
+
+    Within each (file, batting team), rows run in (over, ball) order; for
+    every row with a dismissal: ``wicket_no`` (1, 2, ... counting dismissal
+    rows so far), ``score`` (team runs of all rows up to and including it),
+    the over and ball, and the dismissed player.  Rows are taken as stored,
+    so a delivery with two wickets counts its runs on both rows.
+    """
+    upto = Window.partitionBy("source_file", "team_batting").orderBy("over", "ball").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    out = F.col("player_out") != NOT_AVAILABLE
+    return (
+        d.select(
+            "source_file",
+            "season",
+            "match_no",
+            F.col("team_batting").alias("team"),
+            "over",
+            "ball",
+            "player_out",
+            F.sum(F.when(out, 1).otherwise(0)).over(upto).cast("int").alias("wicket_no"),
+            F.sum("team_runs").over(upto).alias("score"),
+        )
+        .where(out)
+        .select("source_file", "season", "match_no", "team", "wicket_no", "score", "over", "ball",
+                F.col("player_out").alias("batsmen"))
+    )
+
+
+def phase_of_over(over) -> F.Column:
+    """Innings phase of an over counted from 0: powerplay 0-5, middle 6-14, death 15 on."""
+    return F.when(over <= 5, F.lit("powerplay")).when(over <= 14, F.lit("middle")).otherwise(F.lit("death"))
+
+
+def phase_summary(d: DataFrame) -> DataFrame:
+    """Runs, wickets, legal balls and run rate per season, batting team and innings phase.
+
+    Super-over rows count in the powerplay, as they share over 0 with it.
+    ``run_rate`` is runs per six legal balls, NULL without a legal ball.
+    """
+    legal = (F.col("extras_wide") == 0) & (F.col("extras_noball") == 0)
+    return (
+        d.where(F.col("over").isNotNull())
+        .groupBy("season", F.col("team_batting").alias("team"), phase_of_over(F.col("over")).alias("phase"))
+        .agg(
+            F.count_distinct("source_file").alias("innings"),
+            F.sum("team_runs").alias("runs"),
+            F.count_if(F.col("player_out") != NOT_AVAILABLE).alias("wickets"),
+            F.count_if(legal).alias("legal_balls"),
+        )
+        .withColumn("run_rate", ratio(F.col("runs") * 6, F.col("legal_balls")))
+    )

@@ -808,3 +808,29 @@ QUERIES.update({
                   GROUP BY season, match_no, team_batting, bowler)""",
     ),
 })
+
+QUERIES.update({
+    "fall_of_wickets": _with(
+        SILVER_DELIVERIES,
+        """SELECT source_file, season, match_no, team, wicket_no, score, over, ball, batsmen FROM (
+              SELECT source_file, season, match_no, team_batting AS team, over, ball, player_out AS batsmen,
+                     CAST(sum(CASE WHEN player_out <> 'N/A' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS wicket_no,
+                     CAST(sum(team_runs) OVER w AS BIGINT) AS score
+              FROM silver_deliveries
+              WINDOW w AS (PARTITION BY source_file, team_batting ORDER BY over, ball
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+           WHERE batsmen <> 'N/A'""",
+    ),
+    "phase_summary": _with(
+        SILVER_DELIVERIES,
+        """SELECT season, team_batting AS team,
+                  CASE WHEN over <= 5 THEN 'powerplay' WHEN over <= 14 THEN 'middle' ELSE 'death' END AS phase,
+                  count(DISTINCT source_file) AS innings, CAST(sum(team_runs) AS BIGINT) AS runs,
+                  count(*) FILTER (WHERE player_out <> 'N/A') AS wickets,
+                  count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0) AS legal_balls,
+                  CAST(sum(team_runs) AS DOUBLE) * 6
+                    / nullif(count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0), 0) AS run_rate
+           FROM silver_deliveries WHERE over IS NOT NULL
+           GROUP BY 1, 2, 3""",
+    ),
+})

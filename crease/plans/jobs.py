@@ -235,6 +235,14 @@ def bowling_scorecard(spark, folder):
     return innings.bowling_scorecard(_silver(spark, folder))
 
 
+def fall_of_wickets(spark, folder):
+    return innings.fall_of_wickets(_silver(spark, folder))
+
+
+def phase_summary(spark, folder):
+    return innings.phase_summary(_silver(spark, folder))
+
+
 def extras_by_innings(spark, folder):
     return innings.extras_by_innings(_silver(spark, folder))
 
