@@ -151,8 +151,8 @@ def publish_matches(silver: DataFrame, corrections: Corrections) -> DataFrame:
 def backfill_match_numbers(bronze_deliveries: DataFrame, corrections: Corrections) -> DataFrame:
     """Match numbers per source file, unnumbered playoff matches taking the calendar's number.
 
-    The per-file reduction runs map-side first (partial aggregation), so only
-    one small row per file and task crosses the shuffle.
+    Stored bronze deliveries are clustered by source file, so the per-file
+    reduction needs no shuffle; on other input it combines map-side first.
     """
     per_file = (
         exclude_files(bronze_deliveries.where(F.col("season").isNotNull()), corrections)

@@ -26,16 +26,22 @@ def numbered(d: DataFrame) -> DataFrame:
     return d.where(F.col("match_no").isNotNull())
 
 
+def _innings_measures() -> list:
+    """Runs, wickets (distinct ``player_out`` values, ``N/A`` included, less one) and last over.
+
+    The distinct values are gathered as a set: an innings has a dozen at
+    most, and a set merges map-side in the same exchange as the sums, where
+    a distinct count would need a second shuffle.
+    """
+    return [
+        F.sum("team_runs").alias("runs_scored"),
+        (F.size(F.collect_set("player_out")) - 1).cast("long").alias("wicket"),
+        F.max("over").alias("over"),
+    ]
+
+
 def innings_totals(d: DataFrame) -> DataFrame:
-    return (
-        numbered(d)
-        .groupBy(*K, F.col("team_batting").alias("team"))
-        .agg(
-            F.sum("team_runs").alias("runs_scored"),
-            (F.count_distinct("player_out") - 1).alias("wicket"),
-            F.max("over").alias("over"),
-        )
-    )
+    return numbered(d).groupBy(*K, F.col("team_batting").alias("team")).agg(*_innings_measures())
 
 
 def wide_adjusted_balls(d: DataFrame) -> DataFrame:
@@ -62,16 +68,35 @@ def innings_last_ball(d: DataFrame) -> DataFrame:
 
 
 def innings_summary(d: DataFrame) -> DataFrame:
-    """Runs, wickets, overs and balls reached, and run rate as printed text."""
-    totals = innings_totals(d)
-    last = innings_last_ball(d)
+    """Runs, wickets, overs and balls reached, and run rate as printed text.
+
+    Totals and the last adjusted ball come from one aggregate over the
+    wide-adjusted rows, whose window already clusters them by match and
+    team, so the whole summary costs a single shuffle.
+    """
+    order = Window.partitionBy(*K, "team_batting").orderBy("over", "ball", "source_file")
+    previous_wide = F.lag("extras_wide", 1).over(order)
+    adjusted = numbered(d).select(
+        *K,
+        "team_batting",
+        "over",
+        "ball",
+        "source_file",
+        "team_runs",
+        "player_out",
+        F.when(previous_wide >= 1, F.col("ball") - 1).otherwise(F.col("ball")).cast("int").alias("adjusted_ball"),
+    )
+    per_innings = adjusted.groupBy(*K, F.col("team_batting").alias("team")).agg(
+        *_innings_measures(),
+        F.max_by("adjusted_ball", F.struct("over", "ball", "source_file")).alias("_b"),
+    )
     b = F.col("_b")
     full_over = b >= 6
     divisor = F.when(full_over, F.col("over") + 1).otherwise(
         F.concat(F.col("over").cast("string"), F.lit("."), b.cast("string")).try_cast("double")
     )
     rate = F.round(ratio(F.col("runs_scored"), divisor), 1)
-    return totals.join(last.withColumnRenamed("ball", "_b"), on=[*K, "team"], how="left").select(
+    return per_innings.select(
         *K,
         "team",
         "runs_scored",
