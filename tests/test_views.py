@@ -46,3 +46,13 @@ def test_field_umpires_stacks_both_columns(spark, small_folder):
         F.col("umpire_2") == "match_abandoned"
     ).count()
     assert stacked.where(F.col("umpire") == "match_abandoned").count() == expected
+
+
+def test_command_line_runner_writes_a_job(spark, small_folder, tmp_path):
+    from crease.__main__ import job_names, main
+
+    assert "season_points" in job_names() and "team_elo_ratings" in job_names()
+    out = str(tmp_path / "points")
+    main(["season_points", small_folder, "--output", out])
+    written = spark.read.parquet(out)
+    assert sorted(written.collect()) == sorted(jobs.season_points(spark, small_folder).collect())
