@@ -89,13 +89,15 @@ def match_features(final_matches: DataFrame) -> DataFrame:
 
 
 def winner_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_index" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in CATEGORICAL], outputCols=[f"{c}_vector" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vector" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def match_winner_predictions(final_matches: DataFrame, holdout_season: int | None = None) -> DataFrame:
@@ -108,9 +110,12 @@ def match_winner_predictions(final_matches: DataFrame, holdout_season: int | Non
     features = match_features(final_matches)
     if holdout_season is None:
         holdout_season = features.agg(F.max("season")).first()[0]
-    train = features.where(F.col("season") < holdout_season)
+    train = features.where(F.col("season") < holdout_season).persist()
+    try:
+        fitted = winner_pipeline().fit(train)
+    finally:
+        train.unpersist()
     test = features.where(F.col("season") == holdout_season)
-    fitted = winner_pipeline().fit(train)
     scored = fitted.transform(test)
     p1 = vector_to_array(F.col("probability"))[1]
     return scored.select(
