@@ -69,7 +69,7 @@ def exclude_matches(matches: DataFrame, corrections: Corrections) -> DataFrame:
 
 def backfill_city(matches: DataFrame, corrections: Corrections) -> DataFrame:
     """A missing city takes the fix for (season, exact raw venue)."""
-    fixes = corrections.small("venue_city_fixes").select(
+    fixes = corrections.venue_city_fixes.select(
         "season", "venue", F.col("city").alias("_fixed_city")
     )
     return (
@@ -81,7 +81,7 @@ def backfill_city(matches: DataFrame, corrections: Corrections) -> DataFrame:
 
 def corrected_date(df: DataFrame, corrections: Corrections, date_col: str) -> DataFrame:
     """Add ``_corrected_date`` (DATE): ``date_col`` moved by the date fixes for its season."""
-    fixes = corrections.small("date_fixes").select(
+    fixes = corrections.date_fixes.select(
         "season", F.col("from_date").alias(date_col), F.col("to_date").alias("_to_date")
     )
     return (
@@ -101,7 +101,7 @@ def clean_matches(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     last); NULL margins to -1; winner and loser renamed.
     """
     played = exclude_matches(exclude_files(bronze.where(F.col("season").isNotNull()), corrections), corrections)
-    fixtures = abandoned_rows(corrections.small("abandoned_fixtures"))
+    fixtures = abandoned_rows(corrections.abandoned_fixtures)
     rows = backfill_city(played.unionByName(fixtures), corrections)
     rows = rows.withColumns(
         {
@@ -171,7 +171,7 @@ def backfill_match_numbers(bronze_deliveries: DataFrame, corrections: Correction
 
 def with_playoff_numbers(df: DataFrame, corrections: Corrections, match_col: str, out_col: str) -> DataFrame:
     """``out_col`` = ``match_col``, else the calendar number for (season, exact date text)."""
-    calendar = corrections.small("playoff_numbers").select(
+    calendar = corrections.playoff_numbers.select(
         "season", "match_date", F.col("match_number").alias("_calendar_number")
     )
     return (

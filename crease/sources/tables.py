@@ -91,16 +91,12 @@ class Corrections:
             .dropDuplicates(["season", "from_date"]),
         )
 
-    def small(self, name: str) -> DataFrame:
-        """The named correction table, reduced to one row per key."""
-        return getattr(self, name)
-
     def excluded_files(self) -> DataFrame:
-        ex = self.small("excluded_sources")
+        ex = self.excluded_sources
         return ex.where((F.col("kind") == "file") & F.col("source_file").isNotNull()).select("source_file").distinct()
 
     def excluded_matches(self) -> DataFrame:
-        ex = self.small("excluded_sources")
+        ex = self.excluded_sources
         return (
             ex.where((F.col("kind") == "match") & F.col("match_number").isNotNull())
             .select("season", F.col("match_number").alias("match"))
