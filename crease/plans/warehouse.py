@@ -50,18 +50,25 @@ SEASON_REPLACING = ("silver_matches", "silver_deliveries")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.tables = LeagueTables(spark, folder)
         self.root = root.rstrip("/") if root else None
+        self.buckets = buckets
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Warehouse":
-        key = (_session_key(spark), folder, root)
+    def open(cls, spark: SparkSession, folder: str, root: str | None = None, buckets: int | None = None) -> "Warehouse":
+        """The session's warehouse for ``folder``.
+
+        ``buckets`` sets how many buckets the tables clustered by source file
+        use (default: ``spark.sql.shuffle.partitions``); size it so that one
+        bucket of parsed documents is a few hundred megabytes.
+        """
+        key = (_session_key(spark), folder, root, buckets)
         with _LOCK:
             if key not in _OPEN:
-                _OPEN[key] = cls(spark, folder, root)
+                _OPEN[key] = cls(spark, folder, root, buckets)
             return _OPEN[key]
 
     def _location(self, name: str) -> tuple[str, str]:
@@ -99,9 +106,8 @@ class Warehouse:
             columns = columns or tuple(df.columns)
             seasons_only = self.root is not None and name in SEASON_REPLACING
             if by_source_file:
-                sinks.write_bucketed(
-                    df, path, table, sinks.bucket_count(self.spark), by_season=partitioned, seasons_only=seasons_only
-                )
+                buckets = self.buckets or sinks.bucket_count(self.spark)
+                sinks.write_bucketed(df, path, table, buckets, by_season=partitioned, seasons_only=seasons_only)
                 stored = sinks.read_registered(self.spark, table, columns)
             elif partitioned:
                 if seasons_only:
