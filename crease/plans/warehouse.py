@@ -19,7 +19,9 @@ session reuse what earlier jobs stored.  By default each layer goes to a
 fresh folder below the session's checkpoint folder.  Given ``root``, the
 layers live at fixed paths below it instead (``root/bronze_matches`` and so
 on) and outlast the session: bronze tables and the documents are replaced
-whole, while the silver tables replace only the seasons a run writes.
+whole, while the silver tables replace only the seasons a run writes.  Each
+stored layer records a fingerprint of the input files it was built from, and
+a later session reuses the layer while the fingerprint still matches.
 """
 
 from __future__ import annotations
@@ -48,6 +50,9 @@ def _session_key(spark: SparkSession) -> str:
 
 SEASON_REPLACING = ("silver_matches", "silver_deliveries")
 
+# Part of every fingerprint: a change in how layers are built invalidates them.
+LAYOUT_VERSION = "layers-1"
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, root: str | None = None, buckets: int | None = None):
@@ -56,6 +61,7 @@ class Warehouse:
         self.root = root.rstrip("/") if root else None
         self.buckets = buckets
         self._stored: dict[str, DataFrame] = {}
+        self._fingerprint: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, root: str | None = None, buckets: int | None = None) -> "Warehouse":
@@ -101,6 +107,10 @@ class Warehouse:
         with _LOCK:
             if name in self._stored:
                 return self._stored[name]
+            reused = self._reuse(name, partitioned, columns, by_source_file)
+            if reused is not None:
+                self._stored[name] = reused
+                return reused
             df = build()
             path, table = self._location(name)
             columns = columns or tuple(df.columns)
@@ -118,9 +128,45 @@ class Warehouse:
             else:
                 sinks.write_table(df, path)
                 stored = sinks.read_table(self.spark, path, columns)
+            self._record_fingerprint(name)
             self._stored[name] = stored
             return stored
 
+    # -- reuse across sessions (fixed root only) -------------------------
+    def _inputs_fingerprint(self) -> str:
+        if self._fingerprint is None:
+            self._fingerprint = f"{LAYOUT_VERSION};{self.tables.fingerprint()}"
+        return self._fingerprint
+
+    def _fingerprint_path(self, name: str) -> str:
+        return f"{self.root}/_built_from/{name}"
+
+    def _record_fingerprint(self, name: str) -> None:
+        if self.root is None:
+            return
+        marker = self.spark.createDataFrame([(self._inputs_fingerprint(),)], "fingerprint string")
+        marker.coalesce(1).write.mode("overwrite").json(self._fingerprint_path(name))
+
+    def _reuse(self, name: str, partitioned: bool, columns, by_source_file: bool) -> DataFrame | None:
+        """The stored layer, when it was built from the current input files."""
+        if self.root is None:
+            return None
+        marker = self._fingerprint_path(name)
+        if not sinks.has_files(self.spark, marker, fmt="json"):
+            return None
+        if self.spark.read.json(marker).first()["fingerprint"] != self._inputs_fingerprint():
+            return None
+        path, table = self._location(name)
+        if by_source_file:
+            if not self.spark.catalog.tableExists(table):
+                buckets = self.buckets or sinks.bucket_count(self.spark)
+                sinks.register_bucketed(self.spark, table, path, buckets, by_season=partitioned)
+            stored = self.spark.table(table)
+            return sinks.read_registered(self.spark, table, columns or tuple(stored.columns))
+        if partitioned:
+            return sinks.read_partitioned(self.spark, path, columns)
+        return sinks.read_table(self.spark, path, columns or tuple(self.spark.read.parquet(path).columns))
+
     # -- layers ----------------------------------------------------------
     def match_files(self) -> DataFrame:
         return self.tables.match_files()

@@ -109,8 +109,8 @@ def write_bucketed(
     ``seasons_only`` an existing table keeps the seasons ``df`` does not hold.
     """
     spark = df.sparkSession
-    if seasons_only and by_season and not spark.catalog.tableExists(table) and _has_files(spark, path):
-        _register_bucketed(spark, table, path, buckets, fmt)
+    if seasons_only and by_season and not spark.catalog.tableExists(table) and has_files(spark, path):
+        register_bucketed(spark, table, path, buckets, by_season=True, fmt=fmt)
     if seasons_only and by_season and spark.catalog.tableExists(table):
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -125,24 +125,29 @@ def write_bucketed(
     writer.saveAsTable(table)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
+def has_files(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable table of format ``fmt``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
         return True
     except Exception:
         return False
 
 
-def _register_bucketed(spark: SparkSession, table: str, path: str, buckets: int, fmt: str) -> None:
-    """Register a season-partitioned, bucketed table whose files already exist at ``path``."""
+def register_bucketed(
+    spark: SparkSession, table: str, path: str, buckets: int, by_season: bool, fmt: str = "parquet"
+) -> None:
+    """Register a table bucketed by source file whose files already exist at ``path``."""
     location = path.replace("'", "\\'")
     stored = spark.read.format(fmt).load(path).schema
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
+    partitioning = "PARTITIONED BY (season) " if by_season else ""
     spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING {fmt} PARTITIONED BY (season) "
+        f"CREATE TABLE {table} ({columns}) USING {fmt} {partitioning}"
         f"CLUSTERED BY (source_file) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if by_season:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def read_registered(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:

@@ -28,3 +28,60 @@ def test_silver_deliveries_replace_only_written_seasons(spark, small_folder):
             assert counts[3] == one_over.count()
         else:
             assert counts[r["season"]] == r["count"]
+
+
+def _copy_archive(src: str, keep_rows=None) -> str:
+    import os
+
+    import pyarrow.parquet as pq
+
+    dst = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+    for name in ("match_files", "playoff_numbers", "abandoned_fixtures", "name_aliases",
+                 "excluded_sources", "venue_city_fixes", "date_fixes"):
+        table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        if name == "match_files" and keep_rows is not None:
+            table = table.slice(0, keep_rows)
+        pq.write_table(table, os.path.join(dst, f"{name}.parquet"))
+    return dst
+
+
+def _files_under(path: str) -> dict:
+    import os
+
+    out = {}
+    for base, _, names in os.walk(path):
+        for n in names:
+            full = os.path.join(base, n)
+            out[full] = os.stat(full).st_mtime_ns
+    return out
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def test_layers_are_reused_while_inputs_are_unchanged(spark, odd_folder):
+    archive = _copy_archive(odd_folder)
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    first = Warehouse(spark, archive, root=root)
+    expected = _sorted_rows(first.silver_deliveries())
+    before = _files_under(root + "/silver_deliveries")
+    _, table = first._location("silver_deliveries")
+    spark.sql(f"DROP TABLE {table}")  # as in a new session: files stay, the catalog entry is gone
+    second = Warehouse(spark, archive, root=root)
+    assert _sorted_rows(second.silver_deliveries()) == expected
+    assert _files_under(root + "/silver_deliveries") == before
+
+
+def test_layers_are_rebuilt_when_inputs_change(spark, odd_folder):
+    archive = _copy_archive(odd_folder)
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    Warehouse(spark, archive, root=root).final_matches().count()
+    smaller = _copy_archive(odd_folder, keep_rows=100)
+    import os
+    import shutil
+
+    shutil.copyfile(os.path.join(smaller, "match_files.parquet"), os.path.join(archive, "match_files.parquet"))
+    rebuilt = Warehouse(spark, archive, root=root).final_matches()
+    fresh = Warehouse(spark, smaller).final_matches()
+    assert _sorted_rows(rebuilt) == _sorted_rows(fresh)
