@@ -238,31 +238,59 @@ def over_progression(d: DataFrame) -> DataFrame:
     )
 
 
-def partnerships(d: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive rows with the same pair at the crease (gaps and islands)."""
+def _partnership_stands(d: DataFrame) -> DataFrame:
+    """Partnerships with the season and match number of their file."""
     a = F.least("batter_on_strike", "batter_non_strike")
     b = F.greatest("batter_on_strike", "batter_non_strike")
     order = Window.partitionBy("source_file", "team_batting").orderBy("over", "ball")
     rows = d.select(
-        "source_file", "team_batting", "over", "ball", "team_runs", "extras_wide",
+        "source_file", "team_batting", "season", "match_no", "over", "ball", "team_runs", "extras_wide",
         a.alias("batter_a"), b.alias("batter_b"),
     )
-    changed = ~(
-        F.lag("batter_a").over(order).eqNullSafe(F.col("batter_a"))
-        & F.lag("batter_b").over(order).eqNullSafe(F.col("batter_b"))
-    ) | F.lag("ball").over(order).isNull() & F.lag("over").over(order).isNull()
-    flagged = rows.withColumn("_new", F.when(changed, 1).otherwise(0))
+    first_row = F.row_number().over(order) == 1
+    same_pair = F.lag("batter_a").over(order).eqNullSafe(F.col("batter_a")) & F.lag("batter_b").over(
+        order
+    ).eqNullSafe(F.col("batter_b"))
+    flagged = rows.withColumn("_new", F.when(first_row | ~same_pair, 1).otherwise(0))
     with_no = flagged.withColumn(
         "partnership_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     )
     return with_no.groupBy(
         "source_file", F.col("team_batting").alias("team"), "partnership_no", "batter_a", "batter_b"
     ).agg(
+        F.first("season").alias("season"),
+        F.first("match_no").alias("match_no"),
         F.sum("team_runs").alias("runs"),
         F.count_if(F.col("extras_wide") == 0).alias("balls"),
     )
 
 
+def partnerships(d: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive rows with the same pair at the crease (gaps and islands)."""
+    return _partnership_stands(d).select(
+        "source_file", "team", "partnership_no", "batter_a", "batter_b", "runs", "balls"
+    )
+
+
+def partnership_records(d: DataFrame) -> DataFrame:
+    """The highest partnership for each wicket (partnership number), ties all kept.
+
+    ``rank() <= 1`` per partnership number is limited per task before the
+    shuffle, so a wicket number shared by every innings sends only each
+    task's leading stands across the network.
+    """
+    stands = _partnership_stands(d)
+    best = Window.partitionBy("partnership_no").orderBy(F.col("runs").desc_nulls_last())
+    return (
+        stands.withColumn("_rank", F.rank().over(best))
+        .where(F.col("_rank") <= 1)
+        .select(
+            F.col("partnership_no").alias("wicket"),
+            "runs", "balls", "batter_a", "batter_b", "team", "source_file", "season", "match_no",
+        )
+    )
+
+
 def bowling_scorecard(d: DataFrame) -> DataFrame:
     """Bowling card of every match: overs as printed, runs conceded, wickets and economy.
 

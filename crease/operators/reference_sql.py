@@ -834,3 +834,29 @@ QUERIES.update({
            GROUP BY 1, 2, 3""",
     ),
 })
+
+QUERIES.update({
+    "partnership_records": _with(
+        SILVER_DELIVERIES,
+        """SELECT wicket, runs, balls, batter_a, batter_b, team, source_file, season, match_no FROM (
+              SELECT *, rank() OVER (PARTITION BY wicket ORDER BY runs DESC) AS r FROM (
+                  SELECT source_file, team, CAST(partnership_no AS INTEGER) AS wicket, batter_a, batter_b,
+                         any_value(season) AS season, any_value(match_no) AS match_no,
+                         CAST(sum(team_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE extras_wide = 0) AS balls
+                  FROM (SELECT *, sum(CASE WHEN prev_a IS NOT DISTINCT FROM batter_a
+                                            AND prev_b IS NOT DISTINCT FROM batter_b AND rn > 1 THEN 0 ELSE 1 END)
+                                  OVER (PARTITION BY source_file, team ORDER BY over, ball
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS partnership_no
+                        FROM (SELECT source_file, team_batting AS team, season, match_no, over, ball, team_runs,
+                                     extras_wide,
+                                     least(batter_on_strike, batter_non_strike) AS batter_a,
+                                     greatest(batter_on_strike, batter_non_strike) AS batter_b,
+                                     lag(least(batter_on_strike, batter_non_strike)) OVER p AS prev_a,
+                                     lag(greatest(batter_on_strike, batter_non_strike)) OVER p AS prev_b,
+                                     row_number() OVER p AS rn
+                              FROM silver_deliveries
+                              WINDOW p AS (PARTITION BY source_file, team_batting ORDER BY over, ball)))
+                  GROUP BY source_file, team, partnership_no, batter_a, batter_b))
+           WHERE r <= 1""",
+    ),
+})

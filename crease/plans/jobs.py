@@ -235,6 +235,10 @@ def bowling_scorecard(spark, folder):
     return innings.bowling_scorecard(_silver(spark, folder))
 
 
+def partnership_records(spark, folder):
+    return innings.partnership_records(_silver(spark, folder))
+
+
 def fall_of_wickets(spark, folder):
     return innings.fall_of_wickets(_silver(spark, folder))
 

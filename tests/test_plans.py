@@ -46,7 +46,9 @@ def test_per_innings_reports_need_no_shuffle(spark, small_folder):
     assert "Exchange" not in text
 
 
-@pytest.mark.parametrize("name", ["top_innings_totals", "top_scorers_by_season", "highest_individual_scores"])
+@pytest.mark.parametrize(
+    "name", ["top_innings_totals", "top_scorers_by_season", "highest_individual_scores", "partnership_records"]
+)
 def test_top_k_limits_before_the_shuffle(spark, small_folder, name):
     text = plan_text(getattr(jobs, name)(spark, small_folder))
     assert "WindowGroupLimit" in text and "Partial" in text
