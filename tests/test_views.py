@@ -56,3 +56,13 @@ def test_command_line_runner_writes_a_job(spark, small_folder, tmp_path):
     main(["season_points", small_folder, "--output", out])
     written = spark.read.parquet(out)
     assert sorted(written.collect()) == sorted(jobs.season_points(spark, small_folder).collect())
+
+
+def test_command_line_runner_passes_match_options(spark, small_folder, tmp_path):
+    from crease.__main__ import main
+
+    out = str(tmp_path / "one_match")
+    main(["ball_by_ball", small_folder, "--season", "2", "--match-no", "3", "--output", out])
+    got = spark.read.parquet(out)
+    assert got.count() == jobs.ball_by_ball(spark, small_folder, season=2, match_no=3).count() > 0
+    assert {r.season for r in got.collect()} == {2}
