@@ -11,8 +11,6 @@ no task holds more than its slice.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -43,6 +41,7 @@ def decided_games(final_matches: DataFrame) -> DataFrame:
 
 
 def elo_step(ratings: dict, counts: dict, winner: str, loser: str, start: float = START_RATING, k: float = K_FACTOR) -> None:
+    """Apply one decided match to ``ratings`` and ``counts`` in place."""
     w = ratings.get(winner, start)
     lo = ratings.get(loser, start)
     expected = 1.0 / (1.0 + 10.0 ** ((lo - w) / 400.0))
@@ -53,11 +52,27 @@ def elo_step(ratings: dict, counts: dict, winner: str, loser: str, start: float
     counts[loser] = counts.get(loser, 0) + 1
 
 
-def _replay_slice(state: tuple[dict, dict], start: float, k: float, rows):
-    ratings, counts = dict(state[0]), dict(state[1])
-    for row in rows:
-        elo_step(ratings, counts, row[3], row[4], start, k)
-    return [(ratings, counts)]
+def _slice_replayer(state: tuple[dict, dict], start: float, k: float):
+    """A self-contained fold over one slice, starting from ``state``.
+
+    Built as a closure with no reference to this package, so it is shipped
+    to the executors by value and runs wherever PySpark itself is installed.
+    """
+
+    def replay(rows):
+        ratings, counts = dict(state[0]), dict(state[1])
+        for row in rows:
+            winner, loser = row[3], row[4]
+            w = ratings.get(winner, start)
+            lo = ratings.get(loser, start)
+            delta = k * (1.0 - 1.0 / (1.0 + 10.0 ** ((lo - w) / 400.0)))
+            ratings[winner] = w + delta
+            ratings[loser] = lo - delta
+            counts[winner] = counts.get(winner, 0) + 1
+            counts[loser] = counts.get(loser, 0) + 1
+        return [(ratings, counts)]
+
+    return replay
 
 
 def team_elo_ratings(final_matches: DataFrame, start: float = START_RATING, k: float = K_FACTOR) -> DataFrame:
@@ -74,7 +89,7 @@ def team_elo_ratings(final_matches: DataFrame, start: float = START_RATING, k: f
     sc = spark.sparkContext
     state: tuple[dict, dict] = ({}, {})
     for i in range(rdd.getNumPartitions()):
-        state = sc.runJob(rdd, partial(_replay_slice, state, start, k), partitions=[i])[0]
+        state = sc.runJob(rdd, _slice_replayer(state, start, k), partitions=[i])[0]
     ratings, counts = state
     rows = [(team, float(ratings[team]), int(counts[team])) for team in sorted(ratings)]
     return spark.createDataFrame(rows, RATING_SCHEMA)
