@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.columns import NOT_AVAILABLE, overs_text, ratio, two_places
+from crease.functions.columns import BOWLER_WICKET_KINDS, NOT_AVAILABLE, overs_text, ratio, two_places
 
 K = ["season", "match_no"]
 
@@ -298,8 +298,6 @@ def bowling_scorecard(d: DataFrame) -> DataFrame:
     (non-wide deliveries, no-balls included, as the overs report counts them)
     and the legal balls behind the economy rate.
     """
-    from crease.functions.columns import BOWLER_WICKET_KINDS
-
     wide = F.col("extras_wide")
     legal = (wide == 0) & (F.col("extras_noball") == 0)
     conceded = F.col("batter_on_strike_runs") + wide + F.col("extras_noball")
