@@ -149,7 +149,16 @@ class LeagueTables:
         return ";".join(f"{r['table']}:{r['files']}:{r['bytes']}:{r['changed']}" for r in rows)
 
     def corrections(self) -> Corrections:
+        """The correction tables, reduced to one row per key and cached.
+
+        They are a few rows each and are joined by every cleaning step, so
+        the reduction runs once; a lost cache block is recomputed from the
+        files.
+        """
         if self._corrections is None:
             frames = {name: read_table(self.spark, self.folder, name) for name in CORRECTION_TABLES}
-            self._corrections = Corrections.from_frames(frames)
+            reduced = Corrections.from_frames(frames)
+            for name in CORRECTION_TABLES:
+                getattr(reduced, name).cache()
+            self._corrections = reduced
         return self._corrections
