@@ -85,3 +85,21 @@ def test_layers_are_rebuilt_when_inputs_change(spark, odd_folder):
     rebuilt = Warehouse(spark, archive, root=root).final_matches()
     fresh = Warehouse(spark, smaller).final_matches()
     assert _sorted_rows(rebuilt) == _sorted_rows(fresh)
+
+
+def test_concurrent_jobs_build_each_layer_once(spark, odd_folder):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from crease.plans import jobs
+
+    archive = _copy_archive(odd_folder)
+    names = ["season_points", "team_wins", "umpire_stats", "innings_totals", "batting_career", "season_points"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(lambda n: (n, _sorted_rows(getattr(jobs, n)(spark, archive))), names))
+    by_name = {}
+    for name, rows in results:
+        assert by_name.setdefault(name, rows) == rows
+    wh = Warehouse.open(spark, archive)
+    assert set(wh._stored) >= {"documents", "bronze_matches", "silver_matches", "final_matches",
+                               "bronze_deliveries", "silver_deliveries"}
+    assert wh.final_matches() is wh._stored["final_matches"]
