@@ -41,6 +41,7 @@ def _innings_measures() -> list:
 
 
 def innings_totals(d: DataFrame) -> DataFrame:
+    """Runs, wickets and last over per match and batting team, super overs merged in."""
     return numbered(d).groupBy(*K, F.col("team_batting").alias("team")).agg(*_innings_measures())
 
 
@@ -118,6 +119,7 @@ def batter_totals(d: DataFrame) -> DataFrame:
 
 
 def boundary_counts(d: DataFrame) -> DataFrame:
+    """Fours and sixes off the bat per match and batter, run fours included."""
     runs = F.col("batter_on_strike_runs")
     return (
         numbered(d)
@@ -135,6 +137,7 @@ def dismissal_text(kind, primary, secondary, bowler):
 
 
 def dismissals(d: DataFrame) -> DataFrame:
+    """Scorecard text for every wicket: run out, bowled and caught are written out, other kinds are NULL."""
     return (
         numbered(d)
         .where(F.col("player_out") != NOT_AVAILABLE)
@@ -178,6 +181,7 @@ def batting_scorecard(d: DataFrame) -> DataFrame:
 
 
 def bowler_overs(d: DataFrame) -> DataFrame:
+    """Overs bowled per match, batting side and bowler, printed as the league prints them (no-balls count)."""
     return (
         numbered(d)
         .where(F.col("extras_wide") == 0)
@@ -205,6 +209,7 @@ def bowler_deliveries(d: DataFrame, season: int, match_no: int, bowler) -> DataF
 
 
 def extras_by_innings(d: DataFrame) -> DataFrame:
+    """Extras conceded per innings by kind, and their total."""
     kinds = {
         "wides": "extras_wide",
         "noballs": "extras_noball",

@@ -32,6 +32,7 @@ def decided_matches(m: DataFrame, column: str) -> DataFrame:
 
 
 def team_wins(m: DataFrame) -> DataFrame:
+    """Matches won per team over all seasons; a tie won on the eliminator counts."""
     return (
         decided_matches(m, "winning_team")
         .groupBy("winning_team")
@@ -40,6 +41,7 @@ def team_wins(m: DataFrame) -> DataFrame:
 
 
 def team_losses(m: DataFrame) -> DataFrame:
+    """Matches lost per team over all seasons."""
     return (
         decided_matches(m, "losing_team")
         .groupBy("losing_team")
@@ -55,6 +57,7 @@ def team_win_loss(m: DataFrame) -> DataFrame:
 
 
 def season_points(m: DataFrame) -> DataFrame:
+    """League points per season and team: two per win, playoff wins included, none for no result."""
     return (
         decided_matches(m, "winning_team")
         .groupBy("season", "winning_team")
@@ -64,10 +67,12 @@ def season_points(m: DataFrame) -> DataFrame:
 
 
 def teams_per_season(m: DataFrame) -> DataFrame:
+    """Teams taking part per season, counted the league's way: distinct ``team_1`` only."""
     return m.groupBy("season").agg(F.count_distinct("team_1").alias("number_of_teams"))
 
 
 def toss_summary(m: DataFrame) -> DataFrame:
+    """Tosses won per team and the choices made; a choice never made leaves its count (and the total) NULL."""
     rows = m.where(decided("toss_winner") & decided("toss_decision"))
     bat = F.sum(F.when(F.col("toss_decision") == "bat", F.lit(1)))
     field = F.sum(F.when(F.col("toss_decision") == "field", F.lit(1)))
@@ -97,6 +102,7 @@ def player_awards(m: DataFrame) -> DataFrame:
 
 
 def player_awards_by_season(m: DataFrame) -> DataFrame:
+    """Player-of-the-match awards per player within each season."""
     return (
         decided_matches(m, "player_of_match")
         .groupBy("season", "player_of_match")
@@ -105,14 +111,17 @@ def player_awards_by_season(m: DataFrame) -> DataFrame:
 
 
 def matches_by_city(m: DataFrame) -> DataFrame:
+    """Fixtures staged per city (rows with a venue), abandoned fixtures included."""
     return m.groupBy("city").agg(F.count("venue").alias("total_matches_played"))
 
 
 def matches_by_venue(m: DataFrame) -> DataFrame:
+    """Fixtures staged per (city, venue), abandoned fixtures included."""
     return m.groupBy("city", "venue").agg(F.count("venue").alias("total_matches_played"))
 
 
 def venue_toss_split(m: DataFrame) -> DataFrame:
+    """Per venue: toss choices to bat or field and the fixtures abandoned there."""
     decision = F.col("toss_decision")
     return (
         m.groupBy("venue")
@@ -193,6 +202,7 @@ def season_standings(m: DataFrame) -> DataFrame:
 
 
 def head_to_head(m: DataFrame) -> DataFrame:
+    """Record of every unordered pair of teams: fixtures, wins of each side and the rest."""
     rows = m.where(F.col("team_1").isNotNull() & F.col("team_2").isNotNull() & (F.col("team_1") != F.col("team_2")))
     a, b = ordered_pair(F.col("team_1"), F.col("team_2"))
     return (
@@ -208,6 +218,7 @@ def head_to_head(m: DataFrame) -> DataFrame:
 
 
 def toss_match_outcome(m: DataFrame) -> DataFrame:
+    """Per season, how often the toss winner went on to win a decided match."""
     rows = m.where(decided("winning_team") & F.col("toss_winner").isNotNull())
     return (
         rows.groupBy("season")
@@ -220,6 +231,7 @@ def toss_match_outcome(m: DataFrame) -> DataFrame:
 
 
 def umpire_pairs(m: DataFrame) -> DataFrame:
+    """How often each unordered pair of on-field umpires stood together."""
     u1, u2 = F.col("umpire_1"), F.col("umpire_2")
     rows = m.where(u1.isNotNull() & u2.isNotNull() & (u1 != u2) & (u1 != ABANDONED) & (u2 != ABANDONED))
     a, b = ordered_pair(u1, u2)
@@ -227,6 +239,7 @@ def umpire_pairs(m: DataFrame) -> DataFrame:
 
 
 def margin_summary(m: DataFrame) -> DataFrame:
+    """Per season: wins by runs and by wickets and the mean positive margins."""
     runs, wkts = F.col("outcome_by_runs"), F.col("outcome_by_wickets")
     return m.groupBy("season").agg(
         F.count_if(runs > 0).alias("wins_by_runs"),
