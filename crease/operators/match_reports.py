@@ -28,6 +28,7 @@ def decided(col: str) -> Column:
 
 
 def decided_matches(m: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` holds a real name (NULL and the markers drop)."""
     return m.where(decided(column))
 
 
