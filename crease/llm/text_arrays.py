@@ -22,6 +22,11 @@ ALPHANUMERIC = ((_BYTE >= 0x30) & (_BYTE <= 0x39)) | _UPPER | ((_BYTE >= 0x61) &
 #: Bytes of words that ASCII white space separates.
 NOT_SPACE = ~((_BYTE == 0x20) | ((_BYTE >= 0x09) & (_BYTE <= 0x0D)))
 
+#: ASCII letters (1) and punctuation (4) other than the apostrophe.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KINDS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != 0x27]] = 4
+
 #: A random number for each byte; A-Z share those of a-z.
 BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 BYTE_VALUES[0x41:0x5B] = BYTE_VALUES[0x61:0x7B]
@@ -79,6 +84,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def token_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words between white space, cut also where ASCII letters and punctuation meet.
+
+    Apostrophes stay with their letters.
+    """
+    kinds = _KINDS[data]
+    cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 5) + 1
+    return words(data, offsets, NOT_SPACE, cuts)
+
+
 def word_hashes(data: np.ndarray, found: Words) -> np.ndarray:
     """A 64-bit hash of each word, equal for words that differ only in the case of A-Z.
 

@@ -14,12 +14,9 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from crease.llm.text_arrays import NOT_SPACE, Words, word_hashes, words
+from crease.llm.text_arrays import token_words, word_hashes
 
 CACHED_WORDS = 400_000
-_KINDS = np.zeros(256, np.uint8)
-_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
-_KINDS[[b for b in range(0x21, 0x7F) if not chr(b).isalnum() and b != 0x27]] = 4
 _END = "\x01"  # stands for </w> in the rank table; words that hold it take the plain path
 
 
@@ -30,17 +27,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def token_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words between white space, cut also where ASCII letters and punctuation meet.
-
-    The tokenizer never joins the two, except after an apostrophe, where no
-    cut is made.
-    """
-    kinds = _KINDS[data]
-    cuts = np.flatnonzero(kinds[1:] + kinds[:-1] == 5) + 1  # letter (1) beside punctuation (4)
-    return words(data, offsets, NOT_SPACE, cuts)
-
-
 class WordEncoder:
     """Encodes words; Latin words go through a rank table, about ten times as fast as the tokenizer.
 
