@@ -219,3 +219,9 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated", F.size("near_items").cast("bigint").alias("n_near_items"),
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated ones; rows that share an id share its fate."""
+    found = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
