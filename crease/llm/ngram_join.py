@@ -84,16 +84,18 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """Groups (node, root) of sets that may be linked, from ``sets`` (set_id, n, shown).
+    """Groups (node, root) of sets that may be linked, from ``sets`` (set_id, n, shown), one row each.
 
     A set of n shingles misses at most m = 15 % of n in any partner.  So of its
     shown shingles, taken from the rarest on, the first m + 1 hold one in common
     with it.  Shingles that no other set shows are among those m.
     """
-    rows = sets.select("set_id", "n", F.explode("shown").alias("shingle"))
+    rows = sets.select("set_id", F.explode("shown").alias("shingle"))
     held = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     kind = F.col("shingle").bitwiseAND(F.lit(1))
-    shown = rows.groupBy("set_id", kind.alias("kind")).agg(F.count(F.lit(1)).alias("shown"))
+    large = F.size(F.filter("shown", lambda x: x.bitwiseAND(F.lit(1)) == 1))
+    parts = F.explode(F.array(F.struct(F.lit(0).alias("kind"), (F.size("shown") - large).alias("shown")), F.struct(F.lit(1).alias("kind"), large.alias("shown"))))
+    shown = sets.select("set_id", "n", parts.alias("part")).select("set_id", "n", "part.*")
     own = Window.partitionBy("set_id", "kind")
     shared = (
         rows.join(held, "shingle").withColumn("kind", kind)
@@ -127,7 +129,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _linked(key: tuple, table: pa.Table) -> pa.Table:
     """Links among the sets of one tile; each set gets the smallest one it reaches there and its linked documents."""
-    sets = [np.array(x, np.int64) for x in table.column("shingles").to_pylist()]
+    lists = table.column("shingles").combine_chunks()
+    sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
     ids, blocks, copies = (table.column(c).to_numpy() for c in ("set_id", "block", "copies"))
     shared = overlaps(sets)
     sizes = np.array([len(x) for x in sets])
@@ -154,12 +157,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     storage_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_id"))
-    rows = signatures(texts).checkpoint()
+    signed = signatures(texts)
+    rows = signed.drop("shown").checkpoint()  # the shingles shown are too many to store
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.any_value("n").alias("n"),
-        F.min(F.struct("text_id", "doc_id")).alias("sample"), F.any_value("shown").alias("shown"),
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample")
     ).checkpoint()
-    groups = candidate_groups(classes)
+    groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]))
     members = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")).unionByName(
         groups.select(F.col("root").alias("set_id"), F.col("root").alias("group")).distinct()
     )
@@ -181,7 +184,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = tiles.groupBy("group", "low", "high").applyInArrow(_linked, "set_id bigint, root bigint, links bigint").checkpoint()
 
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    linked = classes.drop("sample", "shown").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    linked = classes.drop("sample").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     known = linked.join(named, "root").join(counts, "set_id", "left").select(
