@@ -51,9 +51,10 @@ def measured(docs: DataFrame) -> DataFrame:
     again = F.filter("ordered", lambda x, k: same(x, k - 1) | same(x, k + 1))
     covered = F.flatten(F.transform(again, lambda x: F.sequence(x["i"], x["i"] + WINDOW - 1)))
     without = lambda pattern: F.length("joined") - F.length(F.regexp_replace("joined", pattern, ""))
+    # exploding one value keeps later filters from being moved below the measures and repeating them
     return repeats.select(
         "row.*",
-        F.struct(
+        F.explode(F.array(F.struct(
             F.col("n_words").cast("bigint").alias("n_words"),
             F.length("joined").cast("bigint").alias("word_chars"),
             without(r"[#*$%&|<>]+").cast("bigint").alias("n_symbols"),
@@ -61,7 +62,7 @@ def measured(docs: DataFrame) -> DataFrame:
             F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("bigint").alias("n_repeat_words"),
             without(r"[A-Z]+").cast("bigint").alias("n_capitals"),
             F.size("lines").cast("bigint").alias("n_lines"),
-        ).alias("rules"),
+        ))).alias("rules"),
     )
 
 
