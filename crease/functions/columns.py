@@ -9,8 +9,6 @@ NULL rather than an error.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,22 +57,19 @@ def short_venue(venue: Column) -> Column:
     )
 
 
-def literal_replacement(text: str) -> str:
-    """Escape a replacement so that ``regexp_replace`` inserts it verbatim."""
-    return text.replace("\\", "\\\\").replace("$", "\\$")
-
-
-def apply_rewrites(value: Column, rules: Iterable[tuple[str, str]]) -> Column:
+def apply_rewrites(value: Column, rules: Column) -> Column:
     """Apply ordered, unanchored regular-expression rewrites to ``value``.
 
-    Each rule replaces every match of its pattern; later rules see the output
-    of earlier ones.  NULL stays NULL.
+    ``rules`` is an array of (pattern, replacement) entries.  Each replaces
+    every match of its pattern by the literal replacement; later rules see the
+    output of earlier ones.  NULL stays NULL, and no rules change nothing.
     """
-    out = value
-    for pattern, replacement in rules:
-        re.compile(pattern)
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(literal_replacement(replacement)))
-    return out
+
+    def rewrite(text: Column, rule: Column) -> Column:
+        literal = F.replace(F.replace(rule["replacement"], F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
+        return F.regexp_replace(text, rule["pattern"], literal)
+
+    return F.coalesce(F.aggregate(rules, value, rewrite), value)
 
 
 def tie_code(tie: Column) -> Column:

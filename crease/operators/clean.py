@@ -2,8 +2,8 @@
 
 Corrections are data, not code: exclusions, abandoned fixtures, city and date
 fixes, playoff numbers and name aliases all arrive as small tables.  They are
-joined as broadcasts once their size has been checked (``Corrections.small``),
-so the large tables never shuffle for them.
+joined as broadcasts where the planner finds them small enough, so the large
+tables do not shuffle for them.
 
 All seasons are cleaned in one job.  Match numbering within a season uses
 ``number_within`` (see ``crease.operators.numbering``), which spreads a
@@ -12,7 +12,7 @@ season over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import NO_DATA, NOT_AVAILABLE, apply_rewrites, short_venue, tie_code
@@ -38,23 +38,15 @@ SILVER_DELIVERY_COLUMNS = (
 
 TEAM_COLUMNS = ("team_1", "team_2", "toss_winner", "winning_team", "losing_team")
 
-# Largest rule table turned into expressions; rules are configuration.
-MAX_ALIAS_RULES = 10_000
 
+def with_alias_rules(df: DataFrame, corrections: Corrections, *targets: str) -> DataFrame:
+    """Add ``_<target>_rules``: the name-alias rules in ascending ``rule_order``, the same array in every row."""
+    rule = F.struct("rule_order", "pattern", "replacement")
 
-def alias_rules(corrections: Corrections) -> dict[str, list[tuple[str, str]]]:
-    """Name-alias rules by target, in ascending ``rule_order``.
+    def rules(target: str) -> Column:
+        return corrections.name_aliases.where(F.col("target") == target).agg(F.sort_array(F.collect_list(rule))).scalar()
 
-    The rules become part of the query plan, so they are read to the driver;
-    the table is bounded to ``MAX_ALIAS_RULES`` rows.
-    """
-    rows = corrections.name_aliases.orderBy("rule_order").limit(MAX_ALIAS_RULES + 1).collect()
-    if len(rows) > MAX_ALIAS_RULES:
-        raise ValueError(f"name_aliases holds more than {MAX_ALIAS_RULES} rules")
-    rules: dict[str, list[tuple[str, str]]] = {"team": [], "city": [], "venue": []}
-    for r in rows:
-        rules.setdefault(r["target"], []).append((r["pattern"], r["replacement"]))
-    return rules
+    return df.withColumns({f"_{target}_rules": rules(target) for target in targets})
 
 
 def exclude_files(df: DataFrame, corrections: Corrections) -> DataFrame:
@@ -141,11 +133,9 @@ def clean_matches(bronze: DataFrame, corrections: Corrections) -> DataFrame:
 
 def publish_matches(silver: DataFrame, corrections: Corrections) -> DataFrame:
     """The final all-seasons match table: one canonical spelling per team, city and venue."""
-    rules = alias_rules(corrections)
-    rewrites = {c: apply_rewrites(F.col(c), rules.get("team", [])) for c in TEAM_COLUMNS}
-    rewrites["city"] = apply_rewrites(F.col("city"), rules.get("city", []))
-    rewrites["venue"] = apply_rewrites(F.col("venue"), rules.get("venue", []))
-    return silver.withColumns(rewrites).select(*SILVER_MATCH_COLUMNS)
+    targets = dict.fromkeys(TEAM_COLUMNS, "team") | {"city": "city", "venue": "venue"}
+    rewrites = {c: apply_rewrites(F.col(c), F.col(f"_{target}_rules")) for c, target in targets.items()}
+    return with_alias_rules(silver, corrections, "team", "city", "venue").withColumns(rewrites).select(*SILVER_MATCH_COLUMNS)
 
 
 def backfill_match_numbers(bronze_deliveries: DataFrame, corrections: Corrections) -> DataFrame:
@@ -223,7 +213,6 @@ def clean_deliveries(bronze_deliveries: DataFrame, corrections: Corrections) ->
     dates fixed; team names aliased; extras default to 0, dismissal fields to
     ``N/A`` and substitute flags to false.  Wicket-repeated rows stay.
     """
-    rules = alias_rules(corrections)
     rows = filled_deliveries(bronze_deliveries.where(F.col("season").isNotNull()), corrections)
     rows = number_balls(rows)
     rows = corrected_date(rows, corrections, "match_date")
@@ -232,13 +221,13 @@ def clean_deliveries(bronze_deliveries: DataFrame, corrections: Corrections) ->
     def extra(name: str) -> F.Column:
         return F.coalesce(F.col(name), F.lit(0)).cast("int")
 
-    return rows.select(
+    return with_alias_rules(rows, corrections, "team").select(
         F.col("season").cast("int").alias("season"),
         F.col("_corrected_date").alias("match_date"),
         F.col("match_filled").alias("match_no"),
         F.col("over").cast("int").alias("over"),
         F.col("ball").cast("int").alias("ball"),
-        apply_rewrites(F.col("team_playing"), rules.get("team", [])).alias("team_batting"),
+        apply_rewrites(F.col("team_playing"), F.col("_team_rules")).alias("team_batting"),
         "batter_on_strike",
         F.col("non_striker").alias("batter_non_strike"),
         "bowler",
@@ -262,6 +251,28 @@ def clean_deliveries(bronze_deliveries: DataFrame, corrections: Corrections) ->
     )
 
 
+def scored_deliveries(bronze_deliveries: DataFrame, corrections: Corrections) -> DataFrame:
+    """Deliveries of the main innings for scoring: one row each, and one more for every further wicket on it.
+
+    Super overs (the innings after the second) are left out.  ``runs``,
+    ``non_wide`` and ``legal`` count on a delivery's first row only.  A batter
+    who retires hurt is not out, so ``wicket`` is 0 for that row.
+    """
+    rows = filled_deliveries(bronze_deliveries.where("season IS NOT NULL AND innings_pos < 2"), corrections)
+    first = F.coalesce(F.col("wicket_pos"), F.lit(0)) == 0
+    wide, noball = (F.coalesce(F.col(c), F.lit(0)) > 0 for c in ("wides", "noballs"))
+    out = F.col("player_out").isNotNull() & ~F.coalesce(F.col("kind"), F.lit("")).isin("retired hurt", "retired not out")
+    return with_alias_rules(rows, corrections, "team").select(
+        "source_file", F.col("season").cast("int").alias("season"), F.col("match_filled").alias("match_no"), "innings_pos",
+        apply_rewrites(F.col("team_playing"), F.col("_team_rules")).alias("team"),
+        F.col("over").cast("int").alias("over"), "delivery_pos", "wicket_pos",
+        F.least("batter_on_strike", "non_striker").alias("batter_a"), F.greatest("batter_on_strike", "non_striker").alias("batter_b"),
+        F.when(first, F.coalesce("total", F.lit(0))).otherwise(0).alias("runs"),
+        (first & ~wide).cast("int").alias("non_wide"), (first & ~wide & ~noball).cast("int").alias("legal"),
+        out.cast("int").alias("wicket"), "player_out",
+    )
+
+
 def consolidate_seasons(*tables: DataFrame) -> DataFrame:
     """Stack per-season or per-batch tables of one layout into one, keeping duplicates."""
     if not tables:

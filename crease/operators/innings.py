@@ -278,21 +278,30 @@ def partnerships(d: DataFrame) -> DataFrame:
 
 
 def partnership_records(d: DataFrame) -> DataFrame:
-    """The highest partnership for each wicket (partnership number), ties all kept.
+    """The highest partnership for each wicket (first, second, ...), ties all kept.
 
-    ``rank() <= 1`` per partnership number is limited per task before the
-    shuffle, so a wicket number shared by every innings sends only each
-    task's leading stands across the network.
+    ``d`` are scored deliveries.  A stand lasts while the same pair bats; its
+    wicket is one more than have fallen, so a pair that comes together after a
+    retirement still plays for the same wicket.  ``rank() <= 1`` is limited per
+    task before the shuffle.
     """
-    stands = _partnership_stands(d)
-    best = Window.partitionBy("partnership_no").orderBy(F.col("runs").desc_nulls_last())
+    order = Window.partitionBy("source_file", "innings_pos").orderBy("over", "delivery_pos", "wicket_pos")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    pair = F.struct("batter_a", "batter_b")
+    rows = d.select("*", (~F.lag(pair).over(order).eqNullSafe(pair)).cast("int").alias("_new"), (F.coalesce(F.sum("wicket").over(before), F.lit(0)) + 1).cast("int").alias("_wicket"))
+    stands = (
+        rows.withColumn("_stand", F.sum("_new").over(order))
+        .groupBy("source_file", "innings_pos", "_stand", "batter_a", "batter_b")
+        .agg(
+            F.min("_wicket").alias("wicket"), F.sum("runs").alias("runs"), F.sum("non_wide").alias("balls"),
+            *(F.first(c).alias(c) for c in ("team", "season", "match_no")),
+        )
+    )
+    best = Window.partitionBy("wicket").orderBy(F.col("runs").desc_nulls_last())
     return (
         stands.withColumn("_rank", F.rank().over(best))
         .where(F.col("_rank") <= 1)
-        .select(
-            F.col("partnership_no").alias("wicket"),
-            "runs", "balls", "batter_a", "batter_b", "team", "source_file", "season", "match_no",
-        )
+        .select("wicket", "runs", "balls", "batter_a", "batter_b", "team", "source_file", "season", "match_no")
     )
 
 
@@ -329,33 +338,19 @@ def bowling_scorecard(d: DataFrame) -> DataFrame:
 
 
 def fall_of_wickets(d: DataFrame) -> DataFrame:
-    """Score at each wicket of every innings, in delivery order.
+    """Score at each wicket of every innings, in delivery order, from scored deliveries.
 
-    Within each (file, batting team), rows run in (over, ball) order; for
-    every row with a dismissal: ``wicket_no`` (1, 2, ... counting dismissal
-    rows so far), ``score`` (team runs of all rows up to and including it),
-    the over and ball, and the dismissed player.  Rows are taken as stored,
-    so a delivery with two wickets counts its runs on both rows.
+    ``score`` holds the innings' runs up to and including the delivery, once
+    also where two wickets fell on it; ``ball`` is the delivery's place in its over.
     """
-    upto = Window.partitionBy("source_file", "team_batting").orderBy("over", "ball").rowsBetween(
+    upto = Window.partitionBy("source_file", "innings_pos").orderBy("over", "delivery_pos", "wicket_pos").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    out = F.col("player_out") != NOT_AVAILABLE
     return (
-        d.select(
-            "source_file",
-            "season",
-            "match_no",
-            F.col("team_batting").alias("team"),
-            "over",
-            "ball",
-            "player_out",
-            F.sum(F.when(out, 1).otherwise(0)).over(upto).cast("int").alias("wicket_no"),
-            F.sum("team_runs").over(upto).alias("score"),
-        )
-        .where(out)
-        .select("source_file", "season", "match_no", "team", "wicket_no", "score", "over", "ball",
-                F.col("player_out").alias("batsmen"))
+        d.withColumns({"wicket_no": F.sum("wicket").over(upto).cast("int"), "score": F.sum("runs").over(upto)})
+        .where("wicket = 1")
+        .select("source_file", "season", "match_no", "team", "wicket_no", "score", "over",
+                (F.col("delivery_pos") + 1).alias("ball"), F.col("player_out").alias("batsmen"))
     )
 
 
@@ -367,18 +362,17 @@ def phase_of_over(over) -> F.Column:
 def phase_summary(d: DataFrame) -> DataFrame:
     """Runs, wickets, legal balls and run rate per season, batting team and innings phase.
 
-    Super-over rows count in the powerplay, as they share over 0 with it.
-    ``run_rate`` is runs per six legal balls, NULL without a legal ball.
+    ``d`` are scored deliveries, so super overs stay out.  ``run_rate`` is runs
+    per six legal balls, NULL without a legal ball.
     """
-    legal = (F.col("extras_wide") == 0) & (F.col("extras_noball") == 0)
     return (
         d.where(F.col("over").isNotNull())
-        .groupBy("season", F.col("team_batting").alias("team"), phase_of_over(F.col("over")).alias("phase"))
+        .groupBy("season", "team", phase_of_over(F.col("over")).alias("phase"))
         .agg(
-            F.count_distinct("source_file").alias("innings"),
-            F.sum("team_runs").alias("runs"),
-            F.count_if(F.col("player_out") != NOT_AVAILABLE).alias("wickets"),
-            F.count_if(legal).alias("legal_balls"),
+            F.count_distinct("source_file", "innings_pos").alias("innings"),
+            F.sum("runs").alias("runs"),
+            F.sum("wicket").alias("wickets"),
+            F.sum("legal").alias("legal_balls"),
         )
         .withColumn("run_rate", ratio(F.col("runs") * 6, F.col("legal_balls")))
     )

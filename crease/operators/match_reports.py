@@ -183,21 +183,28 @@ def umpire_stats(m: DataFrame) -> DataFrame:
 
 
 def season_standings(m: DataFrame) -> DataFrame:
-    """League table per season: every team named in ``team_1`` or ``team_2``."""
-    named = m.select(
-        "*", F.explode(F.array_distinct(F.filter(F.array("team_1", "team_2"), lambda t: t.isNotNull()))).alias("team")
-    )
-    team = F.col("team")
+    """League table per season: every team named in ``team_1`` or ``team_2``.
+
+    Wins and losses count wherever the team is named as winner or loser, also
+    on rows whose document lists one or three teams and so names neither side.
+    """
+    part = lambda name, role: F.struct(name.alias("team"), F.lit(role).alias("role"))
+    second = F.when(~F.col("team_2").eqNullSafe(F.col("team_1")), F.col("team_2"))
+    parts = F.array(part(F.col("team_1"), "side"), part(second, "side"), part(F.col("winning_team"), "won"), part(F.col("losing_team"), "lost"))
+    role = F.col("role")
     return (
-        named.groupBy("season", "team")
+        m.select("season", "tie", "winning_team", F.inline(parts))
+        .where("team IS NOT NULL")
+        .groupBy("season", "team")
         .agg(
-            F.count(F.lit(1)).alias("played"),
-            F.count_if(F.col("winning_team") == team).alias("won"),
-            F.count_if(F.col("losing_team") == team).alias("lost"),
-            F.count_if(F.col("tie") == 1).alias("tied"),
-            F.count_if(F.col("winning_team") == NO_RESULT).alias("no_result"),
-            F.count_if(F.col("tie") == -1).alias("abandoned"),
+            F.count_if(role == "side").alias("played"),
+            F.count_if(role == "won").alias("won"),
+            F.count_if(role == "lost").alias("lost"),
+            F.count_if((role == "side") & (F.col("tie") == 1)).alias("tied"),
+            F.count_if((role == "side") & (F.col("winning_team") == NO_RESULT)).alias("no_result"),
+            F.count_if((role == "side") & (F.col("tie") == -1)).alias("abandoned"),
         )
+        .where("played > 0")
         .withColumn("points", F.col("won") * 2)
     )
 

@@ -13,9 +13,8 @@ numbers rows the way a distributed sort does instead:
 3. count the rows of each group in each task (one small row per task and
    group) and turn the counts into starting offsets with a running sum;
 4. join the offsets back and add the row's position within its task.  The
-   offsets hold one row per (task, group) that occurs; since every task holds
-   a contiguous slice of the order, that is at most tasks + groups - 1 rows,
-   so they are broadcast while that bound is small.
+   offsets hold one row per (task, group) that occurs, at most
+   tasks + groups - 1, so the planner can broadcast them while they are small.
 
 The order keys must make the order total (ties would be numbered in an
 arbitrary but consistent order).
@@ -32,9 +31,6 @@ from crease.sources.sinks import storage_root
 
 _TASK_SHIFT = 33  # monotonically_increasing_id keeps the task index above bit 33
 
-# Offsets have at most tasks + groups - 1 rows; broadcast them up to this many tasks.
-MAX_BROADCAST_TASKS = 100_000
-
 
 def _sort_key(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -72,8 +68,6 @@ def number_within(
     )
     rows = tagged.withColumn("_task", task)
     cond = [rows["_task"] == F.col("_offset_task")] + [rows[c].eqNullSafe(F.col(renamed[c])) for c in partition_cols]
-    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_TASKS:
-        offsets = F.broadcast(offsets)
     joined = rows.join(offsets, on=cond, how="inner")
     position = F.col("_offset") + (F.col("_row_id") - F.col("_first_id")) + F.lit(1)
     return joined.withColumn(output_col, position).drop(

@@ -342,18 +342,19 @@ QUERIES: dict[str, str] = {
     ),
     "season_standings": _with(
         FINAL_MATCHES,
-        """SELECT season, team, count(*) AS played,
-                  count(*) FILTER (WHERE winning_team = team) AS won,
-                  count(*) FILTER (WHERE losing_team = team) AS lost,
-                  count(*) FILTER (WHERE tie = 1) AS tied,
-                  count(*) FILTER (WHERE winning_team = 'no_result') AS no_result,
-                  count(*) FILTER (WHERE tie = -1) AS abandoned,
-                  2 * count(*) FILTER (WHERE winning_team = team) AS points
-           FROM (SELECT t.team, f.* FROM final_matches f
-                 JOIN (SELECT DISTINCT team_1 AS team FROM final_matches WHERE team_1 IS NOT NULL
-                       UNION SELECT DISTINCT team_2 FROM final_matches WHERE team_2 IS NOT NULL) t
-                   ON f.team_1 = t.team OR f.team_2 = t.team)
-           GROUP BY season, team""",
+        """SELECT season, team, count(*) FILTER (WHERE role = 'side') AS played,
+                  count(*) FILTER (WHERE role = 'won') AS won,
+                  count(*) FILTER (WHERE role = 'lost') AS lost,
+                  count(*) FILTER (WHERE role = 'side' AND tie = 1) AS tied,
+                  count(*) FILTER (WHERE role = 'side' AND winning_team = 'no_result') AS no_result,
+                  count(*) FILTER (WHERE role = 'side' AND tie = -1) AS abandoned,
+                  2 * count(*) FILTER (WHERE role = 'won') AS points
+           FROM (SELECT season, tie, winning_team, team_1 AS team, 'side' AS role FROM final_matches
+                 UNION ALL SELECT season, tie, winning_team, team_2, 'side' FROM final_matches
+                           WHERE team_2 IS DISTINCT FROM team_1
+                 UNION ALL SELECT season, tie, winning_team, winning_team, 'won' FROM final_matches
+                 UNION ALL SELECT season, tie, winning_team, losing_team, 'lost' FROM final_matches)
+           WHERE team IS NOT NULL GROUP BY season, team HAVING count(*) FILTER (WHERE role = 'side') > 0""",
     ),
     "head_to_head": _with(
         FINAL_MATCHES,
@@ -808,55 +809,3 @@ QUERIES.update({
                   GROUP BY season, match_no, team_batting, bowler)""",
     ),
 })
-
-QUERIES.update({
-    "fall_of_wickets": _with(
-        SILVER_DELIVERIES,
-        """SELECT source_file, season, match_no, team, wicket_no, score, over, ball, batsmen FROM (
-              SELECT source_file, season, match_no, team_batting AS team, over, ball, player_out AS batsmen,
-                     CAST(sum(CASE WHEN player_out <> 'N/A' THEN 1 ELSE 0 END) OVER w AS INTEGER) AS wicket_no,
-                     CAST(sum(team_runs) OVER w AS BIGINT) AS score
-              FROM silver_deliveries
-              WINDOW w AS (PARTITION BY source_file, team_batting ORDER BY over, ball
-                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
-           WHERE batsmen <> 'N/A'""",
-    ),
-    "phase_summary": _with(
-        SILVER_DELIVERIES,
-        """SELECT season, team_batting AS team,
-                  CASE WHEN over <= 5 THEN 'powerplay' WHEN over <= 14 THEN 'middle' ELSE 'death' END AS phase,
-                  count(DISTINCT source_file) AS innings, CAST(sum(team_runs) AS BIGINT) AS runs,
-                  count(*) FILTER (WHERE player_out <> 'N/A') AS wickets,
-                  count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0) AS legal_balls,
-                  CAST(sum(team_runs) AS DOUBLE) * 6
-                    / nullif(count(*) FILTER (WHERE extras_wide = 0 AND extras_noball = 0), 0) AS run_rate
-           FROM silver_deliveries WHERE over IS NOT NULL
-           GROUP BY 1, 2, 3""",
-    ),
-})
-
-QUERIES.update({
-    "partnership_records": _with(
-        SILVER_DELIVERIES,
-        """SELECT wicket, runs, balls, batter_a, batter_b, team, source_file, season, match_no FROM (
-              SELECT *, rank() OVER (PARTITION BY wicket ORDER BY runs DESC) AS r FROM (
-                  SELECT source_file, team, CAST(partnership_no AS INTEGER) AS wicket, batter_a, batter_b,
-                         any_value(season) AS season, any_value(match_no) AS match_no,
-                         CAST(sum(team_runs) AS BIGINT) AS runs, count(*) FILTER (WHERE extras_wide = 0) AS balls
-                  FROM (SELECT *, sum(CASE WHEN prev_a IS NOT DISTINCT FROM batter_a
-                                            AND prev_b IS NOT DISTINCT FROM batter_b AND rn > 1 THEN 0 ELSE 1 END)
-                                  OVER (PARTITION BY source_file, team ORDER BY over, ball
-                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS partnership_no
-                        FROM (SELECT source_file, team_batting AS team, season, match_no, over, ball, team_runs,
-                                     extras_wide,
-                                     least(batter_on_strike, batter_non_strike) AS batter_a,
-                                     greatest(batter_on_strike, batter_non_strike) AS batter_b,
-                                     lag(least(batter_on_strike, batter_non_strike)) OVER p AS prev_a,
-                                     lag(greatest(batter_on_strike, batter_non_strike)) OVER p AS prev_b,
-                                     row_number() OVER p AS rn
-                              FROM silver_deliveries
-                              WINDOW p AS (PARTITION BY source_file, team_batting ORDER BY over, ball)))
-                  GROUP BY source_file, team, partnership_no, batter_a, batter_b))
-           WHERE r <= 1""",
-    ),
-})

@@ -74,16 +74,8 @@ def audit_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_season(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON, silver_path: str | None = None) -> DataFrame:
-    """Re-clean one season into a stored silver table, leaving its other seasons.
-
-    Without ``silver_path`` a stored copy of the full silver table is made
-    first and the season is rebuilt in it.
-    """
-    wh = _wh(spark, folder)
-    if silver_path is None:
-        silver_path = sinks.new_table_folder(spark, "silver_matches_rebuilt")
-        sinks.write_bronze(wh.silver_matches(), silver_path)
-    return wh.rebuild_season(season, silver_path)
+    """Clean one season again and replace it in the stored silver table, or in the one at ``silver_path``."""
+    return _wh(spark, folder).rebuild_season(season, silver_path)
 
 
 # -- match reports ------------------------------------------------------------
@@ -235,16 +227,21 @@ def bowling_scorecard(spark, folder):
     return innings.bowling_scorecard(_silver(spark, folder))
 
 
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return clean.scored_deliveries(wh.bronze_deliveries(), wh.corrections)
+
+
 def partnership_records(spark, folder):
-    return innings.partnership_records(_silver(spark, folder))
+    return innings.partnership_records(_scored(spark, folder))
 
 
 def fall_of_wickets(spark, folder):
-    return innings.fall_of_wickets(_silver(spark, folder))
+    return innings.fall_of_wickets(_scored(spark, folder))
 
 
 def phase_summary(spark, folder):
-    return innings.phase_summary(_silver(spark, folder))
+    return innings.phase_summary(_scored(spark, folder))
 
 
 def extras_by_innings(spark, folder):

@@ -14,12 +14,12 @@ Layers (each built from the one before):
 * ``silver_matches`` and ``silver_deliveries``, partitioned by season;
 * ``final_matches``: silver matches with canonical names, unpartitioned.
 
-A warehouse is kept per session and input folder, so jobs run in the same
-session reuse what earlier jobs stored.  By default each layer goes to a
+A warehouse is kept per session and input folder while the input files stay
+the same, so jobs run in the same session reuse what earlier jobs stored.  By default each layer goes to a
 fresh folder below the session's checkpoint folder.  Given ``root``, the
 layers live at fixed paths below it instead (``root/bronze_matches`` and so
-on) and outlast the session: bronze tables and the documents are replaced
-whole, while the silver tables replace only the seasons a run writes.  Each
+on) and outlast the session: a build replaces each table
+whole, and ``rebuild_season`` replaces one season of the silver matches.  Each
 stored layer records a fingerprint of the input files it was built from, and
 a later session reuses the layer while the fingerprint still matches.
 """
@@ -48,10 +48,8 @@ def _session_key(spark: SparkSession) -> str:
         return str(id(spark))
 
 
-SEASON_REPLACING = ("silver_matches", "silver_deliveries")
-
 # Part of every fingerprint: a change in how layers are built invalidates them.
-LAYOUT_VERSION = "layers-1"
+LAYOUT_VERSION = "layers-2"
 
 
 class Warehouse:
@@ -61,6 +59,8 @@ class Warehouse:
         self.root = root.rstrip("/") if root else None
         self.buckets = buckets
         self._stored: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
+        self._outdated: set[str] = set()
         self._fingerprint: str | None = None
 
     @classmethod
@@ -73,9 +73,11 @@ class Warehouse:
         """
         key = (_session_key(spark), folder, root, buckets)
         with _LOCK:
-            if key not in _OPEN:
-                _OPEN[key] = cls(spark, folder, root, buckets)
-            return _OPEN[key]
+            found = _OPEN.get(key)
+            if found is None or found._inputs_fingerprint() != found._current_fingerprint():
+                found = _OPEN[key] = cls(spark, folder, root, buckets)
+                found._inputs_fingerprint()
+            return found
 
     def _location(self, name: str) -> tuple[str, str]:
         """Folder and catalog name for a layer."""
@@ -114,30 +116,30 @@ class Warehouse:
             df = build()
             path, table = self._location(name)
             columns = columns or tuple(df.columns)
-            seasons_only = self.root is not None and name in SEASON_REPLACING
             if by_source_file:
                 buckets = self.buckets or sinks.bucket_count(self.spark)
-                sinks.write_bucketed(df, path, table, buckets, by_season=partitioned, seasons_only=seasons_only)
+                sinks.write_bucketed(df, path, table, buckets, by_season=partitioned)
                 stored = sinks.read_registered(self.spark, table, columns)
             elif partitioned:
-                if seasons_only:
-                    sinks.write_seasons(df, path)
-                else:
-                    sinks.write_bronze(df, path)
+                sinks.write_bronze(df, path)
                 stored = sinks.read_partitioned(self.spark, path, columns)
             else:
                 sinks.write_table(df, path)
                 stored = sinks.read_table(self.spark, path, columns)
             self._record_fingerprint(name)
-            self._stored[name] = stored
+            self._stored[name], self._paths[name] = stored, path
+            self._outdated.discard(name)
             return stored
 
     # -- reuse across sessions (fixed root only) -------------------------
     def _inputs_fingerprint(self) -> str:
         if self._fingerprint is None:
-            self._fingerprint = f"{LAYOUT_VERSION};{self.tables.fingerprint()}"
+            self._fingerprint = self._current_fingerprint()
         return self._fingerprint
 
+    def _current_fingerprint(self) -> str:
+        return f"{LAYOUT_VERSION};{self.tables.fingerprint()}"
+
     def _fingerprint_path(self, name: str) -> str:
         return f"{self.root}/_built_from/{name}"
 
@@ -149,7 +151,7 @@ class Warehouse:
 
     def _reuse(self, name: str, partitioned: bool, columns, by_source_file: bool) -> DataFrame | None:
         """The stored layer, when it was built from the current input files."""
-        if self.root is None:
+        if self.root is None or name in self._outdated:
             return None
         marker = self._fingerprint_path(name)
         if not sinks.has_files(self.spark, marker, fmt="json"):
@@ -157,6 +159,7 @@ class Warehouse:
         if self.spark.read.json(marker).first()["fingerprint"] != self._inputs_fingerprint():
             return None
         path, table = self._location(name)
+        self._paths[name] = path
         if by_source_file:
             if not self.spark.catalog.tableExists(table):
                 buckets = self.buckets or sinks.bucket_count(self.spark)
@@ -223,9 +226,23 @@ class Warehouse:
             columns=clean.SILVER_MATCH_COLUMNS,
         )
 
-    def rebuild_season(self, season: int, silver_path: str) -> DataFrame:
-        """Clean one season again from bronze and replace only that season at ``silver_path``."""
+    def rebuild_season(self, season: int, silver_path: str | None = None) -> DataFrame:
+        """Clean one season again from bronze and replace only that season.
+
+        It is replaced in this warehouse's own silver table, which the reports
+        read, or else in the table at ``silver_path``.
+        """
         bronze = self.bronze_matches().where(F.col("season") == season)
         rows = clean.clean_matches(bronze, self.corrections).where(F.col("season") == season)
-        sinks.write_seasons(rows, silver_path)
-        return sinks.read_season(self.spark, silver_path, season, clean.SILVER_MATCH_COLUMNS)
+        with _LOCK:
+            if silver_path is None:
+                self.silver_matches()
+                path = self._paths["silver_matches"]
+                sinks.write_seasons(rows, path)
+                self._stored["silver_matches"] = sinks.read_partitioned(self.spark, path, clean.SILVER_MATCH_COLUMNS)
+                self._stored.pop("final_matches", None)  # published again when next asked for
+                self._outdated.add("final_matches")
+            else:
+                path = silver_path
+                sinks.write_seasons(rows, path)
+        return sinks.read_season(self.spark, path, season, clean.SILVER_MATCH_COLUMNS)

@@ -40,12 +40,9 @@ def _parse_options() -> dict[str, str]:
 def parse_documents(latest: DataFrame) -> DataFrame:
     """Parse ``content`` into a ``doc`` struct and flag unusable files.
 
-    Output: ``source_file, modified, parsed, doc``.  ``parsed`` is false when
-    the content is empty or is not a JSON object.  The parser flags any
-    document with a mistyped leaf as corrupt while keeping its other fields,
-    so a document counts as unparseable only when the parser kept nothing and
-    the text is not a JSON object either; the second test runs only for those
-    rare rows.
+    Output: ``source_file, modified, parsed, doc``.  ``parsed`` is true when the
+    whole text is one JSON object.  The parser alone does not tell: it keeps the
+    fields it read before a cut and ignores what follows the object.
     """
     raw = F.from_json(F.col("content"), DOCUMENT_WITH_CORRUPT, _parse_options())
     with_raw = latest.select(
@@ -54,15 +51,9 @@ def parse_documents(latest: DataFrame) -> DataFrame:
         "content",
         raw.alias("_raw"),
     )
-    nothing_kept = (
-        F.col("_raw.meta").isNull() & F.col("_raw.info").isNull() & F.col("_raw.innings").isNull()
-    )
-    flagged = F.col(f"_raw.{CORRUPT_COLUMN}").isNotNull()
-    parsed = (
-        F.when(F.col("_raw").isNull(), F.lit(False))
-        .when(flagged & nothing_kept, F.json_object_keys(F.col("content")).isNotNull())
-        .otherwise(F.lit(True))
-    )
+    content = F.col("content")
+    one_value = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    parsed = F.coalesce(one_value & F.json_object_keys(content).isNotNull(), F.lit(False))
     return with_raw.select(
         "source_file",
         "modified",

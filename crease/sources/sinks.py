@@ -19,11 +19,13 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Stored intermediate tables go below it so that every executor can read
-    them.  When the session names no checkpoint folder, one is set below the
-    session's SQL warehouse folder, which a cluster keeps on shared storage.
+    them.  A local session without one gets a folder below its SQL warehouse
+    folder; on a cluster that would be one machine's disk, so it is an error.
     """
     folder = _checkpoint_dir(spark)
     if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         folder = _checkpoint_dir(spark)

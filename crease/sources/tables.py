@@ -126,27 +126,17 @@ class LeagueTables:
     def fingerprint(self) -> str:
         """A summary of the input files: per table, file count, total bytes and latest change.
 
-        Computed by Spark from the file metadata in one small job; it changes
-        whenever a file is added, removed, resized or rewritten.
+        It takes two calls to the file system for each table, however many
+        files there are.  Files that Spark or a copy replaces change it.
         """
+        hadoop = self.spark.sparkContext._jsc.hadoopConfiguration()
         parts = []
         for name in ("match_files",) + CORRECTION_TABLES:
-            files = read_table(self.spark, self.folder, name).select(
-                F.lit(name).alias("table"),
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_size").alias("size"),
-                F.col("_metadata.file_modification_time").alias("changed"),
-            )
-            parts.append(files)
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        per_file = union.groupBy("table", "path").agg(F.max("size").alias("size"), F.max("changed").alias("changed"))
-        summary = per_file.groupBy("table").agg(
-            F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.max("changed").alias("changed")
-        )
-        rows = sorted(summary.collect())  # one row per input table
-        return ";".join(f"{r['table']}:{r['files']}:{r['bytes']}:{r['changed']}" for r in rows)
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder.rstrip('/')}/{name}.parquet")
+            files = path.getFileSystem(hadoop)
+            total, changed = files.getContentSummary(path), files.getFileStatus(path).getModificationTime()
+            parts.append(f"{name}:{total.getFileCount()}:{total.getLength()}:{changed}")
+        return ";".join(parts)
 
     def corrections(self) -> Corrections:
         """The correction tables, reduced to one row per key and cached.

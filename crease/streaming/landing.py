@@ -155,12 +155,11 @@ def points_partials(log: LandingLog, bronze: DataFrame, corrections: Corrections
     A file's win depends only on its own document and the correction tables,
     so the partials of separate buckets add up to the league table.
     """
-    rules = clean.alias_rules(corrections)
     played = clean.exclude_matches(clean.exclude_files(bronze.where(F.col("season").isNotNull()), corrections), corrections)
-    wins = played.select(
+    wins = clean.with_alias_rules(played, corrections, "team").select(
         "source_file",
         "season",
-        clean.apply_rewrites(F.col("winner"), rules.get("team", [])).alias("winning_team"),
+        clean.apply_rewrites(F.col("winner"), F.col("_team_rules")).alias("winning_team"),
     ).where(decided("winning_team"))
     return (
         log.with_bucket(wins)

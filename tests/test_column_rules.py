@@ -54,7 +54,7 @@ def test_ordered_rewrites_match_python(spark, values):
     # made-up rules: the second rewrites the first one's output, and "." matches any character
     rules = [("Alpha", "Beta"), ("Beta Beta", "Gamma"), ("X.Y", "W")]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r[0] for r in df.select(apply_rewrites(F.col("v"), rules)).collect()]
+    got = [r[0] for r in df.select(apply_rewrites(F.col("v"), rules_column(rules))).collect()]
     expected = []
     for v in values:
         for pattern, replacement in rules:
@@ -63,9 +63,13 @@ def test_ordered_rewrites_match_python(spark, values):
     assert got == expected
 
 
+def rules_column(rules):
+    return F.array(*(F.struct(F.lit(p).alias("pattern"), F.lit(r).alias("replacement")) for p, r in rules))
+
+
 def test_replacement_text_is_literal(spark):
     df = spark.createDataFrame([("A team",)], "v string")
-    got = df.select(apply_rewrites(F.col("v"), [("team", "$1 \\side")])).first()[0]
+    got = df.select(apply_rewrites(F.col("v"), rules_column([("team", "$1 \\side")]))).first()[0]
     assert got == "A $1 \\side"
 
 
