@@ -23,6 +23,7 @@ DIMENSIONS = 32
 NONZERO = 4  # entries of an index vector
 TRAINING_ROWS = 20_000  # labelled documents that the network learns from, at most
 HIDDEN = 32
+POOLED_BYTES = 1 << 18  # text whose word vectors are held at once
 KEPT_FROM = 0.7
 _COMMON = 1e-3  # words above this share of all words weigh less and less
 
@@ -86,12 +87,12 @@ def document_vectors(batch: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
     """
     ids, first = _buckets(batch)
     own = vectors[ids]
-    pairs = np.zeros_like(own)
-    pairs[1:] = own[1:] * own[:-1]
-    pairs[first[first < len(ids)]] = 0
-    sums = np.zeros((len(ids) + 1, 2 * vectors.shape[1]))
-    np.cumsum(np.hstack([own, pairs]), axis=0, dtype=float, out=sums[1:])
-    return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, np.diff(first))[:, None]
+    both = np.zeros((len(ids) + 1, 2 * vectors.shape[1]), np.float32)
+    both[:-1, : vectors.shape[1]] = own
+    both[1:-1, vectors.shape[1] :] = own[1:] * own[:-1]
+    both[first[:-1], vectors.shape[1] :] = 0
+    counts = np.diff(first)[:, None]
+    return np.where(counts > 0, np.add.reduceat(both, first[:-1]), 0).astype(float) / np.maximum(1, counts)
 
 
 class Network(NamedTuple):
@@ -155,7 +156,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, POOLED_BYTES):
             x = document_vectors(batch, vectors)
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(list(x), pa.list_(pa.float64()))], ["quality", "x"])
 
@@ -164,7 +165,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     network = fit_network(x, sample["quality"].to_numpy(float))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, POOLED_BYTES):
             score = network.probability(document_vectors(batch, vectors))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
