@@ -4,14 +4,19 @@
 correction tables.  Each job opens the archive's ``Warehouse`` (which stores
 the parsed, bronze and silver layers once per session) and returns the
 result as a DataFrame; nothing is collected.
+
+Set ``spark.crease.root`` in the session to a shared folder to keep the layers
+and the progress of the streams there, for later sessions to go on from.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import careers, clean, estimates, ingest, innings, match_reports, ratings
+from crease.operators import careers, clean, estimates, ingest, innings, match_reports, ratings, scores
 from crease.plans.warehouse import Warehouse
 from crease.sources import sinks
 
@@ -20,13 +25,30 @@ DEFAULT_SEASON = 1
 DEFAULT_MATCH_NO = 1
 
 
+def _root(folder: str, lake: str | None) -> str | None:
+    """This archive's own place below the folder that keeps stored layers, if there is one."""
+    return lake and f"{lake.rstrip('/')}/archive_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.open(spark, folder)
+    return Warehouse.open(spark, folder, root=_root(folder, spark.conf.get("spark.crease.root", None)))
+
+
+def build_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store all tables in one lasting place and count their rows by season.
+
+    The place is ``root``, else below ``spark.crease.root``, else below the SQL warehouse folder.
+    """
+    lake = spark.conf.get("spark.crease.root", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/crease"
+    return Warehouse.open(spark, folder, root=root or _root(folder, lake)).row_counts()
 
 
 # -- bronze -------------------------------------------------------------------
 def ingest_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).bronze_matches()
+    """Bronze matches; files that cannot be used are stored in the quarantine table."""
+    wh = _wh(spark, folder)
+    wh.quarantine()
+    return wh.bronze_matches()
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +56,7 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return ingest.validate_documents(wh.latest_files(), wh.documents())
+    return _wh(spark, folder).quarantine()
 
 
 def abandoned_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +77,10 @@ def clean_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).silver_deliveries()
+    """Silver deliveries; files whose rows still lack a key are stored in the audit table."""
+    wh = _wh(spark, folder)
+    wh.key_audit()
+    return wh.silver_deliveries()
 
 
 def publish_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +93,7 @@ def backfill_match_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
-    return clean.audit_delivery_keys(wh.bronze_deliveries(), wh.corrections)
+    return _wh(spark, folder).key_audit()
 
 
 def rebuild_season(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON, silver_path: str | None = None) -> DataFrame:
@@ -244,6 +267,32 @@ def phase_summary(spark, folder):
     return innings.phase_summary(_scored(spark, folder))
 
 
+def publish_scorecards(spark, folder, season: int | None = None, match_no: int | None = None, output: str | None = None):
+    """Write one JSON document per match, of every match or of those chosen, and return them as stored."""
+    d = _silver(spark, folder)
+    for column, value in (("season", season), ("match_no", match_no)):
+        if value is not None:
+            d = d.where(F.col(column) == value)
+    cards = scores.scorecards(innings.innings_summary(d), innings.batting_scorecard(d), innings.bowler_overs(d))
+    path = output or sinks.new_table_folder(spark, "scorecards")
+    cards.write.json(path)
+    return spark.read.schema(cards.schema).json(path)
+
+
+def reconcile_results(spark, folder):
+    return scores.reconcile_results(_wh(spark, folder).documents())
+
+
+def net_run_rate(spark, folder):
+    wh = _wh(spark, folder)
+    return scores.net_run_rate(wh.documents(), wh.final_matches(), wh.corrections)
+
+
+def player_impact(spark, folder):
+    wh = _wh(spark, folder)
+    return scores.player_impact(wh.documents(), wh.final_matches())
+
+
 def extras_by_innings(spark, folder):
     return innings.extras_by_innings(_silver(spark, folder))
 
@@ -315,31 +364,33 @@ def approx_innings_quantiles(spark, folder):
 
 # -- continuous ingestion -----------------------------------------------------
 # The archive folder doubles as the landing folder: its landed-files table is
-# streamed in as it stands.  Each call keeps its progress in a fresh folder.
+# streamed in as it stands.  Progress is kept below ``spark.crease.root``, so
+# that a later call takes only new files; without it each call starts afresh.
 LANDED_GLOB = "match_files*.parquet"
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return sinks.new_table_folder(spark, name)
+def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    kept = _root(folder, spark.conf.get("spark.crease.root", None))
+    return f"{kept}/{name}" if kept else sinks.new_table_folder(spark, name)
 
 
 def ingest_matches_stream(spark, folder):
     from crease.streaming import landing
 
-    return landing.ingest_matches_stream(spark, folder, _stream_root(spark, "ingest_matches_stream"), LANDED_GLOB)
+    return landing.ingest_matches_stream(spark, folder, _stream_root(spark, folder, "ingest_matches_stream"), LANDED_GLOB)
 
 
 def ingest_deliveries_stream(spark, folder):
     from crease.streaming import landing
 
-    return landing.ingest_deliveries_stream(spark, folder, _stream_root(spark, "ingest_deliveries_stream"), LANDED_GLOB)
+    return landing.ingest_deliveries_stream(spark, folder, _stream_root(spark, folder, "ingest_deliveries_stream"), LANDED_GLOB)
 
 
 def season_points_stream(spark, folder):
     from crease.streaming import landing
 
     return landing.season_points_stream(
-        spark, folder, _stream_root(spark, "season_points_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+        spark, folder, _stream_root(spark, folder, "season_points_stream"), _wh(spark, folder).corrections, LANDED_GLOB
     )
 
 
@@ -347,5 +398,5 @@ def innings_totals_stream(spark, folder):
     from crease.streaming import landing
 
     return landing.innings_totals_stream(
-        spark, folder, _stream_root(spark, "innings_totals_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+        spark, folder, _stream_root(spark, folder, "innings_totals_stream"), _wh(spark, folder).corrections, LANDED_GLOB
     )

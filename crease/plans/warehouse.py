@@ -12,7 +12,8 @@ Layers (each built from the one before):
 * ``documents``: current version of every ``.json`` file, parsed;
 * ``bronze_matches`` and ``bronze_deliveries``, partitioned by season;
 * ``silver_matches`` and ``silver_deliveries``, partitioned by season;
-* ``final_matches``: silver matches with canonical names, unpartitioned.
+* ``final_matches``: silver matches with canonical names, unpartitioned;
+* ``quarantine`` and ``key_audit``: faulty files and deliveries without keys.
 
 A warehouse is kept per session and input folder while the input files stay
 the same, so jobs run in the same session reuse what earlier jobs stored.  By default each layer goes to a
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import clean, ingest
 from crease.sources import sinks
-from crease.sources.landed import current_documents, latest_versions
+from crease.sources.landed import current_documents
 from crease.sources.tables import Corrections, LeagueTables
 
 _LOCK = threading.RLock()
@@ -115,6 +116,7 @@ class Warehouse:
                 return reused
             df = build()
             path, table = self._location(name)
+            self._record_fingerprint(name, "unfinished")  # a stopped write must not pass for a stored layer
             columns = columns or tuple(df.columns)
             if by_source_file:
                 buckets = self.buckets or sinks.bucket_count(self.spark)
@@ -126,7 +128,7 @@ class Warehouse:
             else:
                 sinks.write_table(df, path)
                 stored = sinks.read_table(self.spark, path, columns)
-            self._record_fingerprint(name)
+            self._record_fingerprint(name, self._inputs_fingerprint())
             self._stored[name], self._paths[name] = stored, path
             self._outdated.discard(name)
             return stored
@@ -143,10 +145,10 @@ class Warehouse:
     def _fingerprint_path(self, name: str) -> str:
         return f"{self.root}/_built_from/{name}"
 
-    def _record_fingerprint(self, name: str) -> None:
+    def _record_fingerprint(self, name: str, fingerprint: str) -> None:
         if self.root is None:
             return
-        marker = self.spark.createDataFrame([(self._inputs_fingerprint(),)], "fingerprint string")
+        marker = self.spark.createDataFrame([(fingerprint,)], "fingerprint string")
         marker.coalesce(1).write.mode("overwrite").json(self._fingerprint_path(name))
 
     def _reuse(self, name: str, partitioned: bool, columns, by_source_file: bool) -> DataFrame | None:
@@ -181,8 +183,18 @@ class Warehouse:
         )
 
     def latest_files(self) -> DataFrame:
-        """Current version of every landed file, whatever its name (not stored)."""
-        return latest_versions(self.match_files())
+        """Name and latest change of every landed file, whatever its name (not stored, reads no content)."""
+        return self.match_files().groupBy("file_name").agg(F.max("modified").alias("modified"))
+
+    def quarantine(self) -> DataFrame:
+        return self._store(
+            "quarantine", lambda: ingest.validate_documents(self.latest_files(), self.documents()), partitioned=False
+        )
+
+    def key_audit(self) -> DataFrame:
+        return self._store(
+            "key_audit", lambda: clean.audit_delivery_keys(self.bronze_deliveries(), self.corrections), partitioned=False
+        )
 
     def bronze_matches(self) -> DataFrame:
         return self._store(
@@ -246,3 +258,17 @@ class Warehouse:
                 path = silver_path
                 sinks.write_seasons(rows, path)
         return sinks.read_season(self.spark, path, season, clean.SILVER_MATCH_COLUMNS)
+
+    def row_counts(self) -> DataFrame:
+        """Build and store every table of the archive; its rows per table and season."""
+        tables = {
+            "bronze_matches": self.bronze_matches(), "bronze_deliveries": self.bronze_deliveries(),
+            "quarantine": self.quarantine().withColumn("season", F.lit(None).cast("int")),
+            "silver_matches": self.silver_matches(), "silver_deliveries": self.silver_deliveries(),
+            "key_audit": self.key_audit(), "final_matches": self.final_matches(),
+        }
+        counts = [
+            rows.groupBy("season").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "season", "row_count")
+            for name, rows in tables.items()
+        ]
+        return clean.consolidate_seasons(*counts)
