@@ -37,10 +37,10 @@ def _parse_options() -> dict[str, str]:
     return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
-def parse_documents(latest: DataFrame) -> DataFrame:
+def parse_documents(latest: DataFrame, *kept: str) -> DataFrame:
     """Parse ``content`` into a ``doc`` struct and flag unusable files.
 
-    Output: ``source_file, modified, parsed, doc``.  ``parsed`` is true when the
+    Output: ``source_file, modified, parsed, doc`` and the ``kept`` columns.  ``parsed`` is true when the
     whole text is one JSON object.  The parser alone does not tell: it keeps the
     fields it read before a cut and ignores what follows the object.
     """
@@ -49,6 +49,7 @@ def parse_documents(latest: DataFrame) -> DataFrame:
         F.col("file_name").alias("source_file"),
         "modified",
         "content",
+        *[c for c in kept if c != "content"],
         raw.alias("_raw"),
     )
     content = F.col("content")
@@ -59,6 +60,7 @@ def parse_documents(latest: DataFrame) -> DataFrame:
         "modified",
         parsed.alias("parsed"),
         F.struct(*[F.col(f"_raw.{f.name}").alias(f.name) for f in DOCUMENT.fields]).alias("doc"),
+        *kept,
     )
 
 

@@ -4,14 +4,15 @@ Landed-file rows (``file_name, modified, content``) are read as a file stream.
 Every file name is hashed into one of ``buckets`` buckets, and every stored
 table here is partitioned by that bucket:
 
-* the landing log holds each micro-batch's rows under (bucket, batch id);
+* the landing log holds each micro-batch's files, parsed, under (bucket, batch id);
 * bronze tables, the quarantine listing and per-bucket partial aggregates
   hold the current state of the files in each bucket.
 
-A micro-batch appends its rows to the log and then rebuilds only the buckets
-it touched: the current version of each file in those buckets is chosen from
-the log by the archive's rule (latest ``modified``, then greatest content),
-parsed, and written over those buckets' partitions.  A re-landed file thus
+A micro-batch parses its own files, once, and appends them to the log.  It then
+rebuilds only the buckets it touched: the current version of each file in those
+buckets is chosen from the log by the archive's rule (latest ``modified``, then
+greatest content), and the columns a table needs are written over those buckets'
+partitions.  A re-landed file thus
 replaces its earlier rows, an older row arriving late changes nothing, and
 the work per batch is proportional to the buckets it touches, not to the
 whole archive.  Result tables that sum over all files (season points,
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import clean, ingest
 from crease.operators.match_reports import decided
-from crease.sources.landed import current_documents, latest_versions
+from crease.sources.landed import is_json_name, latest_versions, parse_documents
 from crease.sources.schema import LANDED_FILE
 from crease.sources.tables import Corrections
 
@@ -64,28 +65,20 @@ class LandingLog:
         return reader.parquet(f"{landing_path.rstrip('/')}/{glob}")
 
     def run(self, stream: DataFrame, refresh: Callable[["LandingLog", list[int]], None]) -> None:
-        """Log every row available now; after each batch refresh the buckets it touched."""
+        """Log every file available now; after each batch refresh the buckets it touched."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.select(
-                "file_name",
-                "modified",
-                "content",
-                file_bucket(F.col("file_name"), self.buckets).alias(BUCKET_COLUMN),
-                F.lit(batch_id).alias(BATCH_COLUMN),
-            ).persist()
-            try:
-                # at most `buckets` small values
-                touched = sorted(r[0] for r in rows.select(BUCKET_COLUMN).distinct().collect())
-                if touched:
-                    (
-                        rows.write.mode("overwrite")
-                        .option("partitionOverwriteMode", "dynamic")
-                        .partitionBy(BUCKET_COLUMN, BATCH_COLUMN)
-                        .parquet(self.log_path)
-                    )
-            finally:
-                rows.unpersist()
+            files = parse_documents(latest_versions(batch), "content").withColumn(BATCH_COLUMN, F.lit(batch_id))
+            files = self.with_bucket(files)
+            (
+                files.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BUCKET_COLUMN, BATCH_COLUMN)
+                .parquet(self.log_path)
+            )
+            logged = self.spark.read.schema(files.schema).parquet(self.log_path).where(F.col(BATCH_COLUMN) == batch_id)
+            # at most `buckets` small values
+            touched = sorted(r[0] for r in logged.select(BUCKET_COLUMN).distinct().collect())
             if touched:
                 refresh(self, touched)
 
@@ -98,13 +91,14 @@ class LandingLog:
         query.awaitTermination()
 
     # -- stored state ---------------------------------------------------
-    def landed(self, touched: list[int]) -> DataFrame:
-        """Logged rows of the touched buckets (the bucket filter prunes the rest)."""
-        return (
-            self.spark.read.parquet(self.log_path)
-            .where(F.col(BUCKET_COLUMN).isin(touched))
-            .select("file_name", "modified", "content")
-        )
+    def current_files(self, touched: list[int]) -> DataFrame:
+        """Current version of each logged file of the touched buckets, parsed (the bucket filter prunes the rest).
+
+        The batch that holds it is found first, from the names, times and texts alone.
+        """
+        log = self.spark.read.parquet(self.log_path).where(F.col(BUCKET_COLUMN).isin(touched))
+        newest = log.groupBy("source_file").agg(F.max_by(BATCH_COLUMN, F.struct("modified", "content")).alias(BATCH_COLUMN))
+        return log.join(newest, ["source_file", BATCH_COLUMN]).select("source_file", "modified", "parsed", "doc")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -138,14 +132,14 @@ class LandingLog:
 
     # -- per-bucket rebuilds ----------------------------------------------
     def rebuild_bronze_matches(self, touched: list[int]) -> None:
-        landed = self.landed(touched)
-        docs = current_documents(landed)
+        files = self.current_files(touched)
+        docs = files.where(is_json_name(F.col("source_file")))
         self.replace_buckets("bronze_matches", self.with_bucket(ingest.ingest_matches(docs)), touched)
-        quarantine = ingest.validate_documents(latest_versions(landed), docs)
+        quarantine = ingest.validate_documents(files.withColumnRenamed("source_file", "file_name"), docs)
         self.replace_buckets("quarantine", self.with_bucket(quarantine), touched)
 
     def rebuild_bronze_deliveries(self, touched: list[int]) -> None:
-        docs = current_documents(self.landed(touched))
+        docs = self.current_files(touched).where(is_json_name(F.col("source_file")))
         self.replace_buckets("bronze_deliveries", self.with_bucket(ingest.ingest_deliveries(docs)), touched)
 
 

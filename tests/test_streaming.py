@@ -116,3 +116,17 @@ def test_newer_unreadable_version_withdraws_the_file(spark):
     log = landing.LandingLog(spark, root)
     reasons = log.read("quarantine", ("source_file", "reason")).collect()
     assert [(r.source_file, r.reason) for r in reasons] == [("only.json", "unparseable")]
+
+
+def test_each_batch_parses_only_its_own_files(spark, landed_parts):
+    """The log grows by one parsed row per file of a batch; earlier batches stay as written."""
+    root = sinks.new_table_folder(spark, "stream_test_log")
+    landing_dir = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    log, written = landing.LandingLog(spark, root), {}
+    for i, part in enumerate(landed_parts[:2]):
+        _land(landing_dir, part, f"part-{i}.parquet")
+        landing.ingest_matches_stream(spark, landing_dir, root)
+        files = spark.read.parquet(log.log_path).groupBy(landing.BATCH_COLUMN).count()
+        counts = dict(files.collect())
+        assert counts == written | {i: len(set(part["file_name"].to_pylist()))}
+        written = counts
