@@ -250,13 +250,13 @@ class Warehouse:
             if silver_path is None:
                 self.silver_matches()
                 path = self._paths["silver_matches"]
-                sinks.write_seasons(rows, path)
+                sinks.write_season(rows, path, season)
                 self._stored["silver_matches"] = sinks.read_partitioned(self.spark, path, clean.SILVER_MATCH_COLUMNS)
                 self._stored.pop("final_matches", None)  # published again when next asked for
                 self._outdated.add("final_matches")
             else:
                 path = silver_path
-                sinks.write_seasons(rows, path)
+                sinks.write_season(rows, path, season)
         return sinks.read_season(self.spark, path, season, clean.SILVER_MATCH_COLUMNS)
 
     def row_counts(self) -> DataFrame:

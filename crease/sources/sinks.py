@@ -1,8 +1,7 @@
 """Writing and reading the stored tables.
 
 Tables are Parquet.  Bronze and silver tables are partitioned by ``season``;
-``write_seasons`` replaces only the seasons present in the data it writes
-(dynamic partition overwrite), so re-running one season leaves the others.
+``write_season`` replaces one season's partition and leaves the others.
 Writes run in parallel, one writer per task; rows are clustered by season
 within each task so each task opens few files.
 """
@@ -56,16 +55,9 @@ def write_bronze(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     )
 
 
-def write_seasons(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace only the seasons present in ``df``; other seasons stay as stored."""
-    (
-        df.sortWithinPartitions("season")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .format(fmt)
-        .save(path)
-    )
+def write_season(df: DataFrame, path: str, season: int, fmt: str = "parquet") -> None:
+    """Replace one season of a table; the others stay as stored.  A season without rows ends up empty."""
+    df.where(F.col("season") == season).drop("season").write.mode("overwrite").format(fmt).save(f"{path}/season={season}")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

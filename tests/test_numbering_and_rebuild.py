@@ -66,3 +66,11 @@ def test_results_survive_repartitioning(spark, small_folder):
     shuffled = clean.clean_deliveries(bronze.repartition(13), wh.corrections)
     assert sorted(innings.innings_summary(shuffled).collect()) == sorted(jobs.innings_summary(spark, small_folder).collect())
 
+
+
+def test_season_without_rows_ends_up_empty(spark):
+    path = sinks.new_table_folder(spark, "emptied_season")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "season int, name string")
+    sinks.write_bronze(table, path)
+    sinks.write_season(table.where("name = 'a'"), path, 2)
+    assert sinks.read_partitioned(spark, path, ("season", "name")).collect() == [(1, "a")]
