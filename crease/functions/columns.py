@@ -57,6 +57,11 @@ def short_venue(venue: Column) -> Column:
     )
 
 
+def _rewrite(text: Column, rule: Column) -> Column:
+    literal = F.replace(F.replace(rule["replacement"], F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
+    return F.regexp_replace(text, rule["pattern"], literal)
+
+
 def apply_rewrites(value: Column, rules: Column) -> Column:
     """Apply ordered, unanchored regular-expression rewrites to ``value``.
 
@@ -64,12 +69,19 @@ def apply_rewrites(value: Column, rules: Column) -> Column:
     every match of its pattern by the literal replacement; later rules see the
     output of earlier ones.  NULL stays NULL, and no rules change nothing.
     """
+    return F.coalesce(F.aggregate(rules, value, _rewrite), value)
+
+
+def altering_rules(value: Column, rules: Column) -> Column:
+    """``rule_order`` of each rule that alters the text when ``apply_rewrites`` comes to it."""
 
-    def rewrite(text: Column, rule: Column) -> Column:
-        literal = F.replace(F.replace(rule["replacement"], F.lit("\\"), F.lit("\\\\")), F.lit("$"), F.lit("\\$"))
-        return F.regexp_replace(text, rule["pattern"], literal)
+    def step(state: Column, rule: Column) -> Column:
+        text = _rewrite(state["text"], rule)
+        used = F.when(text.eqNullSafe(state["text"]), state["used"]).otherwise(F.array_append(state["used"], rule["rule_order"]))
+        return F.struct(text.alias("text"), used.alias("used"))
 
-    return F.coalesce(F.aggregate(rules, value, rewrite), value)
+    start = F.struct(value.alias("text"), F.array().cast("array<int>").alias("used"))
+    return F.coalesce(F.aggregate(rules, start, step, lambda state: state["used"]), F.array().cast("array<int>"))
 
 
 def tie_code(tie: Column) -> Column:

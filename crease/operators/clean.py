@@ -37,6 +37,8 @@ SILVER_DELIVERY_COLUMNS = (
 )
 
 TEAM_COLUMNS = ("team_1", "team_2", "toss_winner", "winning_team", "losing_team")
+# Columns of the match table that name aliases rewrite, and the rules' target for each.
+ALIASED_COLUMNS = dict.fromkeys(TEAM_COLUMNS, "team") | {"city": "city", "venue": "venue"}
 
 
 def with_alias_rules(df: DataFrame, corrections: Corrections, *targets: str) -> DataFrame:
@@ -83,6 +85,12 @@ def corrected_date(df: DataFrame, corrections: Corrections, date_col: str) -> Da
     )
 
 
+def season_fixtures(bronze: DataFrame, corrections: Corrections) -> DataFrame:
+    """Bronze matches with a season, without the excluded ones, and the abandoned fixtures."""
+    played = exclude_matches(exclude_files(bronze.where(F.col("season").isNotNull()), corrections), corrections)
+    return played.unionByName(abandoned_rows(corrections.abandoned_fixtures))
+
+
 def clean_matches(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """Silver matches for every season.
 
@@ -92,9 +100,7 @@ def clean_matches(bronze: DataFrame, corrections: Corrections) -> DataFrame:
     corrected date, original date, source match number and source file (NULLs
     last); NULL margins to -1; winner and loser renamed.
     """
-    played = exclude_matches(exclude_files(bronze.where(F.col("season").isNotNull()), corrections), corrections)
-    fixtures = abandoned_rows(corrections.abandoned_fixtures)
-    rows = backfill_city(played.unionByName(fixtures), corrections)
+    rows = backfill_city(season_fixtures(bronze, corrections), corrections)
     rows = rows.withColumns(
         {
             "venue": short_venue(F.col("venue")),
@@ -133,8 +139,7 @@ def clean_matches(bronze: DataFrame, corrections: Corrections) -> DataFrame:
 
 def publish_matches(silver: DataFrame, corrections: Corrections) -> DataFrame:
     """The final all-seasons match table: one canonical spelling per team, city and venue."""
-    targets = dict.fromkeys(TEAM_COLUMNS, "team") | {"city": "city", "venue": "venue"}
-    rewrites = {c: apply_rewrites(F.col(c), F.col(f"_{target}_rules")) for c, target in targets.items()}
+    rewrites = {c: apply_rewrites(F.col(c), F.col(f"_{target}_rules")) for c, target in ALIASED_COLUMNS.items()}
     return with_alias_rules(silver, corrections, "team", "city", "venue").withColumns(rewrites).select(*SILVER_MATCH_COLUMNS)
 
 

@@ -16,9 +16,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import careers, clean, estimates, ingest, innings, match_reports, ratings, scores
+from crease.operators import careers, clean, correction_usage as usage, estimates, ingest, innings, match_reports, ratings, scores
 from crease.plans.warehouse import Warehouse
 from crease.sources import sinks
+from crease.sources.tables import CORRECTION_TABLES, read_table
 
 # Match shown by the single-match listings when no other is chosen.
 DEFAULT_SEASON = 1
@@ -96,6 +97,13 @@ def audit_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).key_audit()
 
 
+def correction_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """What each hand-made correction still changes, to find those mistyped or no longer needed."""
+    wh = _wh(spark, folder)
+    stored = {name: read_table(spark, folder, name) for name in CORRECTION_TABLES}
+    return usage.correction_usage(wh.bronze_matches(), wh.silver_matches(), wh.corrections, stored)
+
+
 def rebuild_season(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON, silver_path: str | None = None) -> DataFrame:
     """Clean one season again and replace it in the stored silver table, or in the one at ``silver_path``."""
     return _wh(spark, folder).rebuild_season(season, silver_path)
