@@ -30,8 +30,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return without_similar(docs)
+    """Keep one document of each group of near copies: texts that share 80 % of their five-word shingles."""
+    return without_similar(docs, length=5, percent=80)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

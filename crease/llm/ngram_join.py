@@ -1,4 +1,4 @@
-"""Joining documents whose sets of four-word shingles overlap by 85 %.
+"""Joining documents whose sets of word shingles overlap, by 85 % of four-word shingles unless told otherwise.
 
 Documents with equal sets form a class, and only classes are compared.  Two
 linked sets share all but a few shingles, so each set must show one of its
@@ -10,6 +10,7 @@ fragment on its own, and the counts are added up for every pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,28 +24,27 @@ from crease.sources.sinks import storage_root
 
 SHINGLE_WORDS = 4
 PERCENT = 85  # of the union that two linked sets share, at least
-SAMPLED = 5  # sets of LARGE shingles or more are searched for by every fifth shingle
-LARGE = 150
+SAMPLED = 5  # large sets are searched for by every fifth shingle
+SHARED = 127  # shingles that two linked large sets have in common, at least
 BLOCK_SETS = 500  # sets compared in one task; larger groups are compared block by block
 FRAGMENT = 4096  # shingles of the global order whose overlaps are counted at once
 
-_MULTIPLIERS = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
-
-def shingle_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each text's different shingles; a shorter text is one shingle."""
+def shingle_sets(batch: pa.RecordBatch, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted 64-bit hashes of each text's different shingles of ``length`` words; a shorter text is one shingle."""
+    multipliers = mixed(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     data, offsets = utf8(batch.column("text"))
     found = words(data, offsets, NOT_SPACE)
     hashes = word_hashes(data, found)
-    runs = np.zeros(max(0, len(hashes) - SHINGLE_WORDS + 1), np.uint64)
-    for k, factor in enumerate(_MULTIPLIERS):
+    runs = np.zeros(max(0, len(hashes) - length + 1), np.uint64)
+    for k, factor in enumerate(multipliers):
         runs += hashes[k : k + len(runs)] * factor
     runs, sets = mixed(runs), []
     for start, end in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True):
-        if end - start >= SHINGLE_WORDS:
-            sets.append(np.unique(runs[start : end - SHINGLE_WORDS + 1]))
+        if end - start >= length:
+            sets.append(np.unique(runs[start : end - length + 1]))
         else:
-            own = hashes[start:end] * _MULTIPLIERS[: end - start]
+            own = hashes[start:end] * multipliers[: end - start]
             sets.append(mixed(own.sum(keepdims=True, dtype=np.uint64) + np.uint64(end - start)) if end > start else own)
     return sets
 
@@ -59,36 +59,39 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row: the size and id of its shingle set, and the shingles by which partners are searched.
 
     Small sets show all shingles, large ones a hashed part, and those in
     between both; the lowest bit tells the two kinds apart.
     """
+    large = -(-100 * SHARED // percent)
 
     def shown(own: np.ndarray) -> np.ndarray:
         parts = []
-        if len(own) * PERCENT < LARGE * 100:
+        if len(own) * percent < large * 100:
             parts.append(own & ~np.uint64(1))
-        if len(own) >= LARGE:
+        if len(own) >= large:
             parts.append(own[own < np.uint64(2**64 // SAMPLED)] | np.uint64(1))
         return np.unique(np.concatenate(parts))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = shingle_sets(batch)
+            sets = shingle_sets(batch, length)
             columns = [batch.column("doc_id"), batch.column("text_id"), pa.array([len(x) for x in sets], pa.int64()), _set_ids(sets), _lists([shown(x) for x in sets])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "n", "set_id", "shown"])
 
     return docs.mapInArrow(task, "doc_id bigint, text_id bigint, n bigint, set_id bigint, shown array<bigint>")
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Groups (node, root) of sets that may be linked, from ``sets`` (set_id, n, shown), one row each.
 
-    A set of n shingles misses at most m = 15 % of n in any partner.  So of its
+    At 85 %, a set of n shingles misses at most m = 15 % of n in any partner.  So of its
     shown shingles, taken from the rarest on, the first m + 1 hold one in common
-    with it.  Shingles that no other set shows are among those m.
+    with it.  Shingles that no other set shows are among those m.  Of a hashed
+    sample, hardly more than the same 15 % are missed: by Hoeffding's bound,
+    the chance of more than the margin on top is below 10^-12.
     """
     rows = sets.select("set_id", F.explode("shown").alias("shingle"))
     held = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
@@ -103,7 +106,9 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(own.orderBy("holders", "shingle")))
         .join(shown, ["set_id", "kind"])
     )
-    missable = F.floor(F.col("n") * (100 - PERCENT) / 100)
+    missable = F.floor(F.col("n") * (100 - percent) / 100)
+    sampled = F.floor(F.col("shown") * (100 - percent) / 100 + F.sqrt(F.col("shown") * math.log(1e12) / 2))
+    missable = F.when(kind == 1, F.least(missable, sampled)).otherwise(missable)
     prefix = shared.where(F.col("rank") <= missable + 1 - (F.col("shown") - F.col("shared"))).select("set_id", "shingle").checkpoint()
     hubs = prefix.groupBy("shingle").agg(F.min("set_id").alias("hub"))
     return connected_components(prefix.join(hubs, "shingle").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
@@ -127,14 +132,14 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _linked(key: tuple, table: pa.Table) -> pa.Table:
+def _linked(key: tuple, table: pa.Table, percent: int) -> pa.Table:
     """Links among the sets of one tile; each set gets the smallest one it reaches there and its linked documents."""
     lists = table.column("shingles").combine_chunks()
     sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
     ids, blocks, copies = (table.column(c).to_numpy() for c in ("set_id", "block", "copies"))
     shared = overlaps(sets)
     sizes = np.array([len(x) for x in sets])
-    links = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
+    links = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(links, False)
     if key[1].as_py() != key[2].as_py():
         links &= blocks[:, None] != blocks  # pairs within a block are compared in its own tile
@@ -147,22 +152,23 @@ def _linked(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"set_id": ids, "root": roots, "links": links @ copies})
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): shingles, component and number of linked documents.
 
-    ``component_id`` is the smallest id that links lead to, the document's own
+    Documents are linked if they share ``percent`` % of their shingles of
+    ``length`` words.  ``component_id`` is the smallest id that links lead to, the document's own
     included.  Texts without words link with nothing, null texts neither.  A
     repeated id keeps its rows; rows without an id take part, but no component
     is named after them.
     """
     storage_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_id"))
-    signed = signatures(texts)
+    signed = signatures(texts, length, percent)
     rows = signed.drop("shown").checkpoint()  # the shingles shown are too many to store
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample")
     ).checkpoint()
-    groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]))
+    groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]), percent)
     members = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")).unionByName(
         groups.select(F.col("root").alias("set_id"), F.col("root").alias("group")).distinct()
     )
@@ -175,13 +181,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.drop_columns(["text"]).append_column("shingles", _lists(shingle_sets(batch)))
+            yield batch.drop_columns(["text"]).append_column("shingles", _lists(shingle_sets(batch, length)))
 
     fields = "set_id bigint, copies bigint, group bigint, blocks bigint, block bigint, shingles array<bigint>"
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     tiles = sampled.mapInArrow(full, fields).dropDuplicates(["set_id"]).select("*", other)
     tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = tiles.groupBy("group", "low", "high").applyInArrow(_linked, "set_id bigint, root bigint, links bigint").checkpoint()
+    links = tiles.groupBy("group", "low", "high").applyInArrow(lambda key, table: _linked(key, table, percent), "set_id bigint, root bigint, links bigint").checkpoint()
 
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     linked = classes.drop("sample").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -202,11 +208,11 @@ def join_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def without_similar(docs: DataFrame) -> DataFrame:
+def without_similar(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id.
 
     Rows without an id stay where no member of their component has one.
     """
-    found = similar_documents(docs)
+    found = similar_documents(docs, length, percent)
     dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped"))
     return docs.join(dropped.distinct(), F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
