@@ -1,8 +1,10 @@
-"""Removal of lines that spread over many sites.
+"""Removal of lines that spread over many sites, and of repeated passages.
 
 For each line a HyperLogLog sketch gathers the sites that show it.  Sketches
 merge as they are aggregated, so a line on a third of all pages costs no more
 than another.  Lines whose estimate lies near the limit are counted exactly.
+A passage repeats as soon as its smallest and largest document differ, which
+needs no count.
 """
 
 from __future__ import annotations
@@ -11,30 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SITES = 10  # a line on so many sites is boilerplate
-PASSAGE_WORDS = 50  # a longer line is a passage, which nobody writes twice
-PASSAGE_SITES = 3
+PASSAGE_WORDS = 50  # a longer line is a passage, which nobody writes twice: a second document repeats it
 SKETCH_BITS = 10  # standard error about 3 %
 MARGIN = 0.12  # estimates this close to the limit are settled by exact counts
 
 
 def boilerplate(lines: DataFrame) -> DataFrame:
-    """Of ``lines`` (doc_id, site, line, limit) those on ``limit`` sites or more, with their first document."""
-    sketches = lines.groupBy("line").agg(
-        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sites"), F.min("doc_id").alias("first"), F.first("limit").alias("limit")
+    """Of ``lines`` (doc_id, site, line, passage) the repeated passages and the lines on SITES sites or more, with their first document."""
+    several = (F.min("doc_id") < F.max("doc_id")) | (F.count("doc_id") < F.count(F.lit(1)))  # rows without an id count as one more
+    found = lines.groupBy("line").agg(
+        F.hll_sketch_agg(F.when(~F.col("passage"), F.col("site")), F.lit(SKETCH_BITS)).alias("sites"),
+        F.min("doc_id").alias("first"), (F.first("passage") & several).alias("repeated"),
     )
-    spread = sketches.select("line", "first", "limit", F.hll_sketch_estimate("sites").alias("sites")).where(
-        F.col("sites") >= F.col("limit") * (1 - MARGIN) - 1
+    spread = found.select("line", "first", "repeated", F.hll_sketch_estimate("sites").alias("sites")).where(
+        F.col("repeated") | (F.col("sites") >= SITES * (1 - MARGIN) - 1)
     )
-    clear = F.col("sites") > F.col("limit") * (1 + MARGIN) + 1
-    near = spread.where(~clear)
-    exact = lines.join(near.select("line"), "line", "left_semi").groupBy("line").agg(
-        F.countDistinct("site").alias("sites"), F.min("doc_id").alias("first"), F.first("limit").alias("limit")
+    clear = F.col("repeated") | (F.col("sites") > SITES * (1 + MARGIN) + 1)
+    exact = lines.join(spread.where(~clear).select("line"), "line", "left_semi").groupBy("line").agg(
+        F.countDistinct("site").alias("sites"), F.min("doc_id").alias("first")
     )
-    return spread.where(clear).select("line", "first").unionByName(exact.where("sites >= limit").select("line", "first"))
+    return spread.where(clear).select("line", "first").unionByName(exact.where(F.col("sites") >= SITES).select("line", "first"))
 
 
 def without_boilerplate(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source) without boilerplate lines; the column ``removed_lines`` counts them.
+    """``docs`` (doc_id, text, source) without boilerplate lines and repeated passages; the column ``removed_lines`` counts them.
 
     A line stays in the document with the smallest id that has it, so no
     content is lost.  Lines are compared as a whole, by hash; lines without a
@@ -46,7 +48,7 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     lines = (
         docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"), own.alias("text"))
         .where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc_id", "site", F.xxhash64("text").alias("line"), F.when(spaces >= PASSAGE_WORDS, PASSAGE_SITES).otherwise(SITES).alias("limit"))
+        .select("doc_id", "site", F.xxhash64("text").alias("line"), (spaces >= PASSAGE_WORDS).alias("passage"))
     )
     found = lines.select("doc_id", "line").join(boilerplate(lines), "line").where(~F.col("doc_id").eqNullSafe(F.col("first")))
     removed = found.groupBy(F.col("doc_id").alias("removed_from")).agg(F.collect_set("line").alias("removed"))
@@ -62,5 +64,5 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
 
 
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that many sites share."""
+    """All documents without the lines that many sites share and the passages that others repeat."""
     return without_boilerplate(spark.read.parquet(f"{folder}/documents.parquet"))
