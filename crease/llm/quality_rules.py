@@ -19,7 +19,6 @@ REPEATED_PERCENT = 20
 WINDOW = 5
 FALSE_REJECTIONS = 0.01  # of a language's good documents, by each measure
 ERROR = 0.05  # chance that any cutoff breaks that promise
-LABELLED_ROWS = 200_000  # labelled documents used, at most; so few travel to every task
 CUTOFFS = (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)
 MEASURES = ("symbols", "capitals", "repeated_lines", "repeated_words")
 
@@ -92,18 +91,17 @@ def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(steps, F.struct(first.alias("term"), first.alias("all")), add)["all"]
 
 
-def safe_cutoffs(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
-    """Cutoffs (language, measure -> share) that reject bad documents and provably few good ones.
+def safe_cutoffs(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cutoffs (language, measure -> share) that reject bad documents and provably few good ones, by all labels.
 
     Of the cutoffs that pass the test, the one that rejects most of the bad
     documents is taken, the loosest of equals.  A language with too few labels
     for a proof has none.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    sample = measured(docs.select("doc_id", "text", _language().alias("lang")).join(chosen, "doc_id"))
+    labelled = measured(docs.select("doc_id", "text", _language().alias("lang")).join(known, "doc_id"))
     values = F.explode(F.map_from_arrays(F.array(*map(F.lit, MEASURES)), F.array(*_shares().values())))
-    shares = sample.select("lang", "good", values.alias("measure", "share"))
+    shares = labelled.select("lang", "good", values.alias("measure", "share"))
     counts = shares.groupBy("lang", "measure").agg(
         F.count_if(F.col("good") == 1).alias("n"),
         F.array(*(F.struct(
@@ -114,7 +112,9 @@ def safe_cutoffs(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     )
     families = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
     tests = counts.withColumn("families", families).select("lang", "measure", "n", "families", F.inline("tests"))
-    passed = log_binomial_tail(F.col("good"), F.col("n"), FALSE_REJECTIONS) <= F.log(F.lit(ERROR) / F.col("families"))
+    # with the expected number of rejections or more, the chance is about a half: no need to add up millions of terms
+    few = F.col("good") < F.col("n") * FALSE_REJECTIONS
+    passed = F.when(few, log_binomial_tail(F.col("good"), F.col("n"), FALSE_REJECTIONS) <= F.log(F.lit(ERROR) / F.col("families"))).otherwise(False)
     looser = Window.partitionBy("lang", "measure").orderBy("order")
     allowed = tests.withColumn("passed", F.every(passed).over(looser)).where("passed AND bad > 0")
     best = allowed.groupBy("lang", "measure").agg(F.max_by("cutoff", F.struct("bad", -F.col("order"))).alias("cutoff"))
