@@ -23,7 +23,7 @@ WINDOW_WORDS = 13
 NEARBY_WORDS = 20
 BLOCK_BYTES = 1 << 20  # benchmark text searched for at once; more of it is searched block by block
 
-_SEGMENT = "segment bigint, doc_ids array<bigint>, lengths array<int>, terms binary, counts binary, postings binary"
+_SEGMENT = "segment bigint, doc_ids array<bigint>, text_ids array<bigint>, lengths array<int>, terms binary, counts binary, postings binary"
 _MATCHES = "segment bigint, ordinal int, item string, hits array<int>"
 
 
@@ -35,7 +35,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
     """Index the words of ``docs`` (doc_id, text): runs of ASCII digits, letters and non-ASCII characters.
 
     ``vocabulary`` (sorted word hashes) limits the postings to terms that will
-    be searched for.  ``lengths`` are the documents' words; ``terms``, in order, have
+    be searched for.  ``text_ids`` are hashes of the texts, ``lengths`` are the documents' words; ``terms``, in order, have
     ``counts`` postings each, which are word numbers in the segment.  Store the
     table to search it more than once.
     """
@@ -58,6 +58,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
                 [
                     pa.array([segment]),
                     pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                    pa.array([batch.column("text_id").to_pylist()], pa.list_(pa.int64())),
                     pa.array([np.diff(found.first)], pa.list_(pa.int32())),
                     *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in columns),
                 ],
@@ -65,7 +66,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
             )
             segment += 1
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(task, _SEGMENT)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_id")).mapInArrow(task, _SEGMENT)
 
 
 class Phrases:
@@ -159,7 +160,7 @@ def search(index: DataFrame, phrases: Phrases, nearby: int = NEARBY_WORDS) -> Da
                     columns = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], _names(_MATCHES))
 
-    return index.drop("doc_ids").mapInArrow(task, _MATCHES)
+    return index.drop("doc_ids", "text_ids").mapInArrow(task, _MATCHES)
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> Iterator[Phrases]:
@@ -175,7 +176,7 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS, block_byt
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each document lies inside benchmark passages of 13 words, or whole shorter items.
 
-    One row per row of ``docs``: word and hit counts, the items found (ids in
+    One row per row of ``docs``: a hash of its text, word and hit counts, the items found (ids in
     string order), the items whose words stand close together in any order,
     and whether at least a twentieth of the words are hit.  A null text has no
     words.  Documents without an id or with a repeated one keep their own rows.
@@ -193,13 +194,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items.alias("items"),
         F.array_sort(F.collect_set("item")).alias("near_items"),
     )
-    rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "lengths")).alias("ordinal", "doc")).select(
-        "segment", "ordinal", "doc.doc_ids", F.col("doc.lengths").cast("bigint").alias("n_words")
+    rows = index.select("segment", F.posexplode(F.arrays_zip("doc_ids", "text_ids", "lengths")).alias("ordinal", "doc")).select(
+        "segment", "ordinal", "doc.doc_ids", "doc.text_ids", F.col("doc.lengths").cast("bigint").alias("n_words")
     )
     none = F.array().cast("array<string>")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return rows.join(hit, ["segment", "ordinal"], "left").select(
-        F.col("doc_ids").alias("doc_id"), "n_words", n_hit.alias("n_hit"),
+        F.col("doc_ids").alias("doc_id"), F.col("text_ids").alias("text_id"), "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", none).alias("items"),
         F.coalesce("near_items", none).alias("near_items"),
         is_contaminated(n_hit, F.col("n_words")).alias("contaminated"),
@@ -222,6 +223,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones; rows that share an id share its fate."""
-    found = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    """``docs`` without the contaminated ones.  Each row is judged by its own text, whatever its id."""
+    found = contamination(docs, benchmark).where("contaminated").select(F.col("text_id").alias("_dropped")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("_dropped"), "left_anti")

@@ -152,21 +152,18 @@ def _linked(key: tuple, table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"set_id": ids, "root": roots, "links": links @ copies})
 
 
-def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """For every row of ``docs`` (doc_id, text): shingles, component and number of linked documents.
+def linked_rows(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """For every row of ``docs``: its id, a hash of its text, its shingles and links, and the ``first`` row of its component.
 
-    Documents are linked if they share ``percent`` % of their shingles of
-    ``length`` words.  ``component_id`` is the smallest id that links lead to, the document's own
-    included.  Texts without words link with nothing, null texts neither.  A
-    repeated id keeps its rows; rows without an id take part, but no component
-    is named after them.
+    ``first`` (no_id, doc_id, text_id) has the smallest id, and of several texts
+    under it the one with the smallest hash.  It is null for texts without words.
     """
     storage_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text").alias("text_id"))
     signed = signatures(texts, length, percent)
     rows = signed.drop("shown").checkpoint()  # the shingles shown are too many to store
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample")
     ).checkpoint()
     groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]), percent)
     members = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")).unionByName(
@@ -191,28 +188,45 @@ def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int
 
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     linked = classes.drop("sample").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = linked.groupBy("root").agg(F.min("first").alias("first"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    known = linked.join(named, "root").join(counts, "set_id", "left").select(
-        "set_id", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    known = linked.drop("first").join(named, "root").join(counts, "set_id", "left").select(
+        "set_id", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     return rows.join(known, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "doc_id", "text_id", F.col("n").alias("n_shingles"), "first", F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def similar_documents(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): shingles, component and number of linked documents.
+
+    Documents are linked if they share ``percent`` % of their shingles of
+    ``length`` words.  ``component_id`` is the smallest id that links lead to,
+    the document's own included.  Texts without words link with nothing, null
+    texts neither.  A repeated id keeps its rows; rows without an id take part,
+    but no component is named after them.
+    """
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id")
+    return linked_rows(docs, length, percent).select("doc_id", "n_shingles", component, "n_links")
+
+
 def join_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Components of near-equal documents over the whole corpus."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 def without_similar(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest id.
+    """``docs`` with one row of each component, the one with the smallest id.
 
-    Rows without an id stay where no member of their component has one.
+    A row without an id stays where no member of its component has one.  Rows
+    are told apart by id and text, so others under the same id, or without
+    one, are judged on their own.  Texts without words all stay.
     """
-    found = similar_documents(docs, length, percent)
-    dropped = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped.distinct(), F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    rows = linked_rows(docs, length, percent).where("first IS NOT NULL")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    found = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).agg(F.first(is_first).alias("is_first"), F.count(F.lit(1)).alias("copies"))
+    changed = found.where("NOT is_first OR copies > 1").checkpoint()
+    same_row = (F.xxhash64("text") == F.col("_text")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id"))
+    repeated = docs.join(changed.where("is_first"), same_row).dropDuplicates(["_id", "_text"])
+    return docs.join(changed, same_row, "left_anti").unionByName(repeated.select(*(F.col(f"`{c}`") for c in docs.columns)))
