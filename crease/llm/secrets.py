@@ -3,7 +3,8 @@
 Three patterns find assignments, access keys and hexadecimal keys.  Besides,
 every long string of letters and digits is scanned with a sliding window.  The
 window's Shannon entropy follows from the counts of the two characters that
-change with each step, and each class of characters has its own limit.  All of
+change with each step, and each class of characters has its own limit, which
+99 % of windows of random characters of that class reach.  All of
 it happens within a document's row, as Spark expressions.
 """
 
@@ -17,16 +18,28 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 SECRET_LENGTH = 6
 
-#: Strings worth scanning: 20 characters or more, at least one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings worth scanning: 20 characters or more.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Bits per character that a window of random characters reaches and prose does not.
-LIMITS = ((r"[0-9]+", 3.0), (r"[0-9a-fA-F]+", 3.2), (r".+", 4.0))
-#: Random-looking strings that are no secrets: UUIDs, placeholders, alphabets, dates and versions in file names.
+#: Bits per character that 99 % of the windows of random characters reach, by the first class that fits the string.
+LIMITS = (
+    (r"[0-9]+", 2.5),
+    (r"[0-9a-f]+|[0-9A-F]+", 2.88),
+    (r"[a-z]+|[A-Z]+", 3.2),
+    (r"[a-z0-9]+|[A-Z0-9]+", 3.38),
+    (r"[A-Za-z]+", 3.58),
+    (r"[a-z0-9+/_=-]*[a-z0-9]{20}[a-z0-9+/_=-]*|[A-Z0-9+/_=-]*[A-Z0-9]{20}[A-Z0-9+/_=-]*", 3.38),  # a key behind a prefix
+    (r"[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+", 4.0),  # short parts in one case are names and paths; random characters have both cases
+    (r".+", 3.64),
+)
+#: Random-looking strings that are no secrets: UUIDs, placeholders, alphabets, dates and versions in file names, and
+#: words joined by capitals or by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|x{6}|0123456789|abcdefghij",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    r"^([a-z]{2,})?([A-Z][a-z]{2,})+$",
+    r"^[+/_=-]*(([A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[0-9]{1,19})([+/_=-]+|$)){2,}$",
 )
 
 _SPAN = "array<struct<start: int, kind_order: int, end: int, kind: string>>"
@@ -75,7 +88,7 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 def _random(match: Column, allowed: tuple[str, ...]) -> Column:
     limit = F.lit(LIMITS[-1][1])
     for pattern, bits in reversed(LIMITS[:-1]):
-        limit = F.when(match.rlike(f"^{pattern}$"), bits).otherwise(limit)
+        limit = F.when(match.rlike(f"^({pattern})$"), bits).otherwise(limit)
     suspect = F.lit(True)
     for pattern in allowed:
         suspect = suspect & ~match.rlike(pattern)
