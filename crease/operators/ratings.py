@@ -40,18 +40,6 @@ def decided_games(final_matches: DataFrame) -> DataFrame:
     )
 
 
-def elo_step(ratings: dict, counts: dict, winner: str, loser: str, start: float = START_RATING, k: float = K_FACTOR) -> None:
-    """Apply one decided match to ``ratings`` and ``counts`` in place."""
-    w = ratings.get(winner, start)
-    lo = ratings.get(loser, start)
-    expected = 1.0 / (1.0 + 10.0 ** ((lo - w) / 400.0))
-    delta = k * (1.0 - expected)
-    ratings[winner] = w + delta
-    ratings[loser] = lo - delta
-    counts[winner] = counts.get(winner, 0) + 1
-    counts[loser] = counts.get(loser, 0) + 1
-
-
 def _slice_replayer(state: tuple[dict, dict], start: float, k: float):
     """A self-contained fold over one slice, starting from ``state``.
 

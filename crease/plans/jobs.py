@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import careers, clean, correction_usage as usage, estimates, ingest, innings, match_reports, ratings, scores
-from crease.plans.warehouse import Warehouse
+from crease.plans.warehouse import Warehouse, kept_root, session_warehouse
 from crease.sources import sinks
 from crease.sources.tables import CORRECTION_TABLES, read_table
 
@@ -26,92 +26,88 @@ DEFAULT_SEASON = 1
 DEFAULT_MATCH_NO = 1
 
 
-def _root(folder: str, lake: str | None) -> str | None:
-    """This archive's own place below the folder that keeps stored layers, if there is one."""
-    return lake and f"{lake.rstrip('/')}/archive_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
-
-
-def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.open(spark, folder, root=_root(folder, spark.conf.get("spark.crease.root", None)))
-
-
 def build_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store all tables in one lasting place and count their rows by season.
 
-    The place is ``root``, else below ``spark.crease.root``, else below the SQL warehouse folder.
+    The place is ``root``, else below ``spark.crease.root``.  A local session
+    may do without either and uses its SQL warehouse folder.
     """
-    lake = spark.conf.get("spark.crease.root", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/crease"
-    return Warehouse.open(spark, folder, root=root or _root(folder, lake)).row_counts()
+    lake = spark.conf.get("spark.crease.root", None)
+    if not root and not lake:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.crease.root to a folder that all executors share")
+        lake = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/crease"
+    return Warehouse.open(spark, folder, root=root or kept_root(folder, lake)).row_counts()
 
 
 # -- bronze -------------------------------------------------------------------
 def ingest_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze matches; files that cannot be used are stored in the quarantine table."""
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     wh.quarantine()
     return wh.bronze_matches()
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).bronze_deliveries()
+    return session_warehouse(spark, folder).bronze_deliveries()
 
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).quarantine()
+    return session_warehouse(spark, folder).quarantine()
 
 
 def abandoned_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.abandoned_rows(_wh(spark, folder).corrections.abandoned_fixtures)
+    return ingest.abandoned_rows(session_warehouse(spark, folder).corrections.abandoned_fixtures)
 
 
 def list_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.list_seasons(_wh(spark, folder).bronze_matches())
+    return ingest.list_seasons(session_warehouse(spark, folder).bronze_matches())
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.duplicate_documents(_wh(spark, folder).bronze_matches())
+    return ingest.duplicate_documents(session_warehouse(spark, folder).bronze_matches())
 
 
 # -- silver -------------------------------------------------------------------
 def clean_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).silver_matches()
+    return session_warehouse(spark, folder).silver_matches()
 
 
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Silver deliveries; files whose rows still lack a key are stored in the audit table."""
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     wh.key_audit()
     return wh.silver_deliveries()
 
 
 def publish_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).final_matches()
+    return session_warehouse(spark, folder).final_matches()
 
 
 def backfill_match_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     return clean.backfill_match_numbers(wh.bronze_deliveries(), wh.corrections)
 
 
 def audit_delivery_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).key_audit()
+    return session_warehouse(spark, folder).key_audit()
 
 
 def correction_usage(spark: SparkSession, folder: str) -> DataFrame:
     """What each hand-made correction still changes, to find those mistyped or no longer needed."""
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     stored = {name: read_table(spark, folder, name) for name in CORRECTION_TABLES}
     return usage.correction_usage(wh.bronze_matches(), wh.silver_matches(), wh.corrections, stored)
 
 
 def rebuild_season(spark: SparkSession, folder: str, season: int = DEFAULT_SEASON, silver_path: str | None = None) -> DataFrame:
     """Clean one season again and replace it in the stored silver table, or in the one at ``silver_path``."""
-    return _wh(spark, folder).rebuild_season(season, silver_path)
+    return session_warehouse(spark, folder).rebuild_season(season, silver_path)
 
 
 # -- match reports ------------------------------------------------------------
 def _final(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).final_matches()
+    return session_warehouse(spark, folder).final_matches()
 
 
 def team_wins(spark, folder):
@@ -202,7 +198,7 @@ def match_winner_model(spark, folder):
 
 # -- delivery reports ---------------------------------------------------------
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).silver_deliveries()
+    return session_warehouse(spark, folder).silver_deliveries()
 
 
 def innings_totals(spark, folder):
@@ -259,7 +255,7 @@ def bowling_scorecard(spark, folder):
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     return clean.scored_deliveries(wh.bronze_deliveries(), wh.corrections)
 
 
@@ -288,16 +284,16 @@ def publish_scorecards(spark, folder, season: int | None = None, match_no: int |
 
 
 def reconcile_results(spark, folder):
-    return scores.reconcile_results(_wh(spark, folder).documents())
+    return scores.reconcile_results(session_warehouse(spark, folder).documents())
 
 
 def net_run_rate(spark, folder):
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     return scores.net_run_rate(wh.documents(), wh.final_matches(), wh.corrections)
 
 
 def player_impact(spark, folder):
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     return scores.player_impact(wh.documents(), wh.final_matches())
 
 
@@ -358,7 +354,7 @@ def season_summary(spark, folder):
 
 
 def venue_scoring(spark, folder):
-    wh = _wh(spark, folder)
+    wh = session_warehouse(spark, folder)
     return careers.venue_scoring(wh.silver_deliveries(), wh.final_matches())
 
 
@@ -378,7 +374,7 @@ LANDED_GLOB = "match_files*.parquet"
 
 
 def _stream_root(spark: SparkSession, folder: str, name: str) -> str:
-    kept = _root(folder, spark.conf.get("spark.crease.root", None))
+    kept = kept_root(folder, spark.conf.get("spark.crease.root", None))
     return f"{kept}/{name}" if kept else sinks.new_table_folder(spark, name)
 
 
@@ -398,7 +394,7 @@ def season_points_stream(spark, folder):
     from crease.streaming import landing
 
     return landing.season_points_stream(
-        spark, folder, _stream_root(spark, folder, "season_points_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+        spark, folder, _stream_root(spark, folder, "season_points_stream"), session_warehouse(spark, folder).corrections, LANDED_GLOB
     )
 
 
@@ -406,5 +402,5 @@ def innings_totals_stream(spark, folder):
     from crease.streaming import landing
 
     return landing.innings_totals_stream(
-        spark, folder, _stream_root(spark, folder, "innings_totals_stream"), _wh(spark, folder).corrections, LANDED_GLOB
+        spark, folder, _stream_root(spark, folder, "innings_totals_stream"), session_warehouse(spark, folder).corrections, LANDED_GLOB
     )

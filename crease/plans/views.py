@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from crease.plans.warehouse import Warehouse
+from crease.plans.warehouse import session_warehouse
 
 MATCHES_VIEW = "matches"
 DELIVERIES_VIEW = "deliveries"
 
 
 def register_views(spark: SparkSession, folder: str, matches: str = MATCHES_VIEW, deliveries: str = DELIVERIES_VIEW) -> None:
-    wh = Warehouse.open(spark, folder)
+    """Name the archive's stored tables, those below ``spark.crease.root`` if it is set."""
+    wh = session_warehouse(spark, folder)
     wh.final_matches().createOrReplaceTempView(matches)
     wh.silver_deliveries().createOrReplaceTempView(deliveries)

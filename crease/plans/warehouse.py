@@ -49,6 +49,16 @@ def _session_key(spark: SparkSession) -> str:
         return str(id(spark))
 
 
+def kept_root(folder: str, lake: str | None) -> str | None:
+    """This archive's own place below the folder that keeps stored layers, if there is one."""
+    return lake and f"{lake.rstrip('/')}/archive_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def session_warehouse(spark: SparkSession, folder: str) -> "Warehouse":
+    """The archive's warehouse, below ``spark.crease.root`` where the session sets it."""
+    return Warehouse.open(spark, folder, root=kept_root(folder, spark.conf.get("spark.crease.root", None)))
+
+
 # Part of every fingerprint: a change in how layers are built invalidates them.
 LAYOUT_VERSION = "layers-2"
 
@@ -250,7 +260,11 @@ class Warehouse:
             if silver_path is None:
                 self.silver_matches()
                 path = self._paths["silver_matches"]
+                # marked on disk first: later sessions publish again, and a stopped write is not taken for a season
+                self._record_fingerprint("final_matches", "outdated")
+                self._record_fingerprint("silver_matches", "unfinished")
                 sinks.write_season(rows, path, season)
+                self._record_fingerprint("silver_matches", self._inputs_fingerprint())
                 self._stored["silver_matches"] = sinks.read_partitioned(self.spark, path, clean.SILVER_MATCH_COLUMNS)
                 self._stored.pop("final_matches", None)  # published again when next asked for
                 self._outdated.add("final_matches")

@@ -53,8 +53,9 @@ def parse_documents(latest: DataFrame, *kept: str) -> DataFrame:
         raw.alias("_raw"),
     )
     content = F.col("content")
-    one_value = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
-    parsed = F.coalesce(one_value & F.json_object_keys(content).isNotNull(), F.lit(False))
+    # alone and with a second value behind it: a bracket in the text that closes the array early fails one of the two
+    values = lambda end: F.json_array_length(F.concat(F.lit("["), content, F.lit(end)))
+    parsed = F.coalesce((values("]") == 1) & (values(",0]") == 2) & content.rlike(r"^\s*\{"), F.lit(False))
     return with_raw.select(
         "source_file",
         "modified",

@@ -154,6 +154,18 @@ def test_versions_and_quarantine(spark):
     assert venues == {"a.json": "Other Ground", "e.json": "Test Ground, Testville"}
 
 
+def test_only_whole_objects_are_documents(spark):
+    good = ['{}', ' {"a": 1}', '\n{"a": [1, {"b": "]"}]}\n', '{"a": "}"}', '{"a": "[,0]"}', '{"a": {}, "b": []}', '{"é": "\\u00e9"}', '\t{"a": null}']
+    bad = [
+        "", " ", "{", "}", "[]", "[{}]", "{}{}", "{} {}", "{},{}", "{}]", "{}] trailing junk", "{}],[{}", "{} trailing", '{"a": 1', '{"a": 1}}', '{"a": 1},',
+        '{"a": }', "{'a': 1", '{"a" 1}', "null", "1", '"{}"', "true", ",{}", "{},", "{}]]", "{}] [", '{"a": [1, 2}', '{"a": 1]}', '{"a": "b}', "junk {}",
+        '[{"a": 1}', '{"a": 1}\n]', "{}],0", "{},0", "{},0]",
+    ]
+    files = spark.createDataFrame([(f"{i}.json", T0, text) for i, text in enumerate(good + bad)], LANDED_FILE)
+    parsed = {int(r.source_file[:-5]) for r in parse_documents(files).where("parsed").collect()}
+    assert parsed == set(range(len(good))), [(good + bad)[i] for i in parsed ^ set(range(len(good)))]
+
+
 def test_deliveries_unnest_wickets_and_fielders(spark):
     doc = document()
     fielders = [{"name": f"F{i}", "substitute": i == 2} for i in range(1, 5)]

@@ -6,30 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from crease.operators.clean import SILVER_DELIVERY_COLUMNS
-from crease.plans.warehouse import Warehouse
+from crease.plans.views import register_views
+from crease.plans.warehouse import Warehouse, kept_root
 from crease.sources import sinks
 
 
-def test_silver_deliveries_replace_only_written_seasons(spark, small_folder):
-    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
-    wh = Warehouse(spark, small_folder, root=root)
-    silver = wh.silver_deliveries()
-    before = silver.groupBy("season").count().collect()
-    path, table = wh._location("silver_deliveries")
-    # write season 3 again with one over only; other seasons must stay as they were
-    one_over = spark.createDataFrame(silver.where((F.col("season") == 3) & (F.col("over") == 0)).collect(), silver.schema)
-    spark.sql(f"DROP TABLE {table}")  # files stay; the next write registers them again
-    sinks.write_bucketed(one_over, path, table, sinks.bucket_count(spark), by_season=True, seasons_only=True)
-    after = sinks.read_registered(spark, table, SILVER_DELIVERY_COLUMNS)
-    counts = {r["season"]: r["count"] for r in after.groupBy("season").count().collect()}
-    for r in before:
-        if r["season"] == 3:
-            assert counts[3] == one_over.count()
-        else:
-            assert counts[r["season"]] == r["count"]
-
-
 def _copy_archive(src: str, keep_rows=None) -> str:
     import os
 
@@ -103,3 +84,29 @@ def test_concurrent_jobs_build_each_layer_once(spark, odd_folder):
     assert set(wh._stored) >= {"documents", "bronze_matches", "silver_matches", "final_matches",
                                "bronze_deliveries", "silver_deliveries"}
     assert wh.final_matches() is wh._stored["final_matches"]
+
+
+def test_later_sessions_see_a_rebuilt_season(spark, odd_folder):
+    archive = _copy_archive(odd_folder)
+    root = tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    first = Warehouse(spark, archive, root=root)
+    expected = _sorted_rows(first.final_matches())
+    silver = first.silver_matches()
+    damaged = spark.createDataFrame(silver.where("season = 3").collect()[:2], silver.schema)
+    sinks.write_season(damaged, first._paths["silver_matches"], 3)
+    broken = Warehouse(spark, archive, root=root)
+    broken._record_fingerprint("final_matches", "outdated")
+    assert len(_sorted_rows(broken.final_matches())) < len(expected)
+    Warehouse(spark, archive, root=root).rebuild_season(3)
+    assert _sorted_rows(Warehouse(spark, archive, root=root).final_matches()) == expected
+
+
+def test_views_read_the_kept_layers(spark, odd_folder):
+    archive, lake = _copy_archive(odd_folder), tempfile.mkdtemp(prefix="lake-", dir="/tmp")
+    spark.conf.set("spark.crease.root", lake)
+    try:
+        register_views(spark, archive, "kept_matches", "kept_deliveries")
+    finally:
+        spark.conf.unset("spark.crease.root")
+    assert all(kept_root(archive, lake) in f for f in spark.table("kept_matches").inputFiles())
+    assert spark.table("kept_matches").count() > 0
