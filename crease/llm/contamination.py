@@ -224,5 +224,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones.  Each row is judged by its own text, whatever its id."""
-    found = contamination(docs, benchmark).where("contaminated").select(F.col("text_id").alias("_dropped")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("_dropped"), "left_anti")
+    found = contamination(docs, benchmark).where("contaminated").select("text_id").distinct()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(found, F.xxhash64("row.text") == F.col("text_id"), "left_anti").select("row.*")

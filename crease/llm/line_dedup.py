@@ -9,7 +9,7 @@ needs no count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SITES = 10  # a line on so many sites is boilerplate
@@ -35,13 +35,14 @@ def boilerplate(lines: DataFrame) -> DataFrame:
     return spread.where(clear).select("line", "first").unionByName(exact.where(F.col("sites") >= SITES).select("line", "first"))
 
 
-def without_boilerplate(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, source) without boilerplate lines and repeated passages; the column ``removed_lines`` counts them.
+def cleaned_rows(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text, source) as ``row``, its ``clean_text`` and how many lines that lacks.
 
-    A line stays in the document with the smallest id that has it, so no
-    content is lost.  Lines are compared as a whole, by hash; lines without a
-    word stay.  Null texts stay null, and documents without a source share
-    one site.  Rows that repeat an id are treated alike.
+    Boilerplate lines and repeated passages go.  Each stays in the document
+    with the smallest id that has it, so no content is lost.  Lines are compared
+    as a whole, by hash; lines without a word stay.  Null texts stay null, and
+    documents without a source share one site.  Rows that repeat an id are
+    treated alike.
     """
     own = F.explode(F.array_distinct(F.split(F.col("text").cast("string"), "\n")))
     spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
@@ -52,15 +53,32 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     )
     found = lines.select("doc_id", "line").join(boilerplate(lines), "line").where(~F.col("doc_id").eqNullSafe(F.col("first")))
     removed = found.groupBy(F.col("doc_id").alias("removed_from")).agg(F.collect_set("line").alias("removed"))
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("removed_from")) & F.col("removed").isNotNull(), "left")
-    parts = F.split(F.col("text").cast("string"), "\n")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    joined = rows.join(removed, F.col("row.doc_id").eqNullSafe(F.col("removed_from")) & F.col("removed").isNotNull(), "left")
+    text = F.col("row.text").cast("string")
+    parts = F.split(text, "\n")
     kept = F.filter(parts, lambda line: ~F.array_contains("removed", F.xxhash64(line)))
-    cleaned = joined.select(
-        *(F.col(f"`{c}`") for c in docs.columns if c != "text"),
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+    return joined.select(
+        "row",
+        F.when(F.col("removed").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("clean_text"),
         F.coalesce(F.when(F.col("removed").isNotNull(), F.size(parts) - F.size(kept)), F.lit(0)).alias("removed_lines"),
     )
-    return cleaned.select(*(F.col(f"`{c}`") for c in docs.columns), "removed_lines")
+
+
+def _with_clean_text(docs: DataFrame) -> list[Column]:
+    return [F.col("clean_text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+
+
+def without_boilerplate(docs: DataFrame) -> DataFrame:
+    """``docs`` with their clean texts; ``removed_lines`` counts what is gone, in place of any input column of that name."""
+    own = [c for c, name in zip(_with_clean_text(docs), docs.columns, strict=True) if name != "removed_lines"]
+    return cleaned_rows(docs).select(*own, "removed_lines")
+
+
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with their clean texts, without those that had nothing else."""
+    some_left = (F.col("removed_lines") == 0) | F.col("clean_text").rlike(r"[^\x20\x09-\x0D]")
+    return cleaned_rows(docs).where(some_left).select(*_with_clean_text(docs))
 
 
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:

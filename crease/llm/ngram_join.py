@@ -223,10 +223,11 @@ def without_similar(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     are told apart by id and text, so others under the same id, or without
     one, are judged on their own.  Texts without words all stay.
     """
-    rows = linked_rows(docs, length, percent).where("first IS NOT NULL")
+    linked = linked_rows(docs, length, percent).where("first IS NOT NULL")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
-    found = rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text")).agg(F.first(is_first).alias("is_first"), F.count(F.lit(1)).alias("copies"))
+    found = linked.groupBy("doc_id", "text_id").agg(F.first(is_first).alias("is_first"), F.count(F.lit(1)).alias("copies"))
     changed = found.where("NOT is_first OR copies > 1").checkpoint()
-    same_row = (F.xxhash64("text") == F.col("_text")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id"))
-    repeated = docs.join(changed.where("is_first"), same_row).dropDuplicates(["_id", "_text"])
-    return docs.join(changed, same_row, "left_anti").unionByName(repeated.select(*(F.col(f"`{c}`") for c in docs.columns)))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    same_row = (F.xxhash64("row.text") == F.col("text_id")) & F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("doc_id"))
+    repeated = rows.join(changed.where("is_first"), same_row).dropDuplicates(["doc_id", "text_id"])
+    return rows.join(changed, same_row, "left_anti").unionByName(repeated.select("row")).select("row.*")

@@ -1,9 +1,10 @@
 """Packing documents into training windows beside their lexical neighbours.
 
-Every task cuts its documents into shards of bounded size.  A shard has its own
-BM25 inverted index over token ids.  A seed document opens a window, the index
-ranks the unused documents against it, and they fill the window in that order.
-Nothing is shuffled, and no task holds more than one shard.
+Documents are first ordered by the rarest terms that they share with others, so
+that related ones come together from all over the corpus.  Every task cuts its
+stretch of that order into shards of bounded size.  A shard has its own BM25
+inverted index over token ids.  A seed document opens a window, the index ranks
+the unused documents against it, and they fill the window in that order.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crease.llm.text_arrays import slices, utf8
 from crease.llm.word_tokens import TextEncoder
+from crease.sources.sinks import storage_root
 
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 1_000_000
-QUERY_TERMS = 12
+PLACED_BY = 3  # terms that place a document; the second and third split what a frequent first one gathers
 _K1, _B = 1.2, 0.75
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -49,15 +52,13 @@ class LexicalIndex:
         self.term_of = np.repeat(np.arange(len(held)), held)
 
     def ranked(self, item: int) -> np.ndarray:
-        """Other items by their score for the item's heaviest terms, best first."""
+        """Other items by their score for the item's terms, best first."""
         own = self.own[self.own_first[item] : self.own_first[item + 1]]
-        weights = self.weights[own]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-weights, QUERY_TERMS)[:QUERY_TERMS]]
-        scores = np.zeros(self.size)
-        for term in self.term_of[own]:
-            postings = slice(self.first[term], self.first[term + 1])
-            scores[self.items[postings]] += self.weights[postings]
+        terms = self.term_of[own[self.weights[own] > 0]]
+        held = self.first[terms + 1] - self.first[terms]
+        ends = np.cumsum(held)
+        postings = np.repeat(self.first[terms] - ends + held, held) + np.arange(ends[-1] if len(ends) else 0)
+        scores = np.bincount(self.items[postings], self.weights[postings], self.size)
         scores[item] = 0
         best = np.flatnonzero(scores)
         return best[np.argsort(-scores[best], kind="stable")]
@@ -117,6 +118,51 @@ def packed(lengths: np.ndarray, index: LexicalIndex, window: int) -> Iterator[tu
         sequence += 1
 
 
+def encoded(docs: DataFrame, tokenizer_json: str, kind: str) -> DataFrame:
+    """Rows (doc_id, ids) of ``docs``: each whole text's token ids and its end, as numbers of the NumPy type ``kind``."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer_json)
+        for batch in slices(batches):
+            ids = [x.astype(kind).tobytes() for x in encoder.encode(*utf8(batch.column("text")), END_ID)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(task, "doc_id bigint, ids binary")
+
+
+def holders(tokens: DataFrame, kind: str, vocabulary: int) -> np.ndarray:
+    """How many documents of the whole corpus hold each token id."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids").to_pylist():
+                found[np.unique(np.frombuffer(ids, kind))] += 1
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], ["id", "n"])
+
+    counts = np.zeros(vocabulary, np.int64)
+    rows = tokens.select("ids").mapInArrow(task, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts[rows["id"]] = rows["n"]
+    return counts
+
+
+def placed(tokens: DataFrame, kind: str, held: np.ndarray) -> DataFrame:
+    """``tokens`` in the order of the rarest terms that each document shares with another."""
+    rank = np.empty(len(held), np.int64)
+    rank[np.argsort(np.where(held > 1, held, held.max(initial=0) + 1), kind="stable")] = np.arange(len(held))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = []
+            for ids in batch.column("ids").to_pylist():
+                own = np.sort(rank[np.unique(np.frombuffer(ids, kind))])[:PLACED_BY].tolist()
+                places.append(sum(r << 21 * (PLACED_BY - 1 - i) for i, r in enumerate(own)))
+            yield batch.append_column("place", pa.array(places, pa.int64()))
+
+    return tokens.mapInArrow(task, "doc_id bigint, ids binary, place bigint").repartitionByRange("place").sortWithinPartitions("place")
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
@@ -126,9 +172,13 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -
     are packed one by one.  Sequence ids are unique, not consecutive.
     ``tokenizer_json`` is the content of a ``tokenizers`` file.
     """
+    storage_root(docs.sparkSession)
+    vocabulary = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), END_ID + 1)
+    kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    tokens = encoded(docs, tokenizer_json, kind).checkpoint()
+    ordered = placed(tokens, kind, holders(tokens, kind, vocabulary))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 33
         doc_ids, ids, size = [], [], 0
 
@@ -154,9 +204,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -
             names = [x.split()[0] for x in PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, pa.int64()) for x in columns], names)
 
-        for batch in slices(batches):
-            encoded = encoder.encode(*utf8(batch.column("text")), END_ID)
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+        for batch in batches:
+            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
+                own = np.frombuffer(raw, kind).astype("<u4")
                 doc_ids.append(doc_id)
                 ids.append(own)
                 size += len(own)
@@ -166,7 +216,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW) -
         if ids:
             yield shard()
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(task, PIECES)
+    return ordered.select("doc_id", "ids").mapInArrow(task, PIECES)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs come with a bound on rejecting good documents.
 
 Fixed rules reject texts that are too short or repeat themselves.  Further
-measures (shares of symbols, capitals, repeated lines and words) get a cutoff
-for each language from labelled documents.  Cutoffs are tested from the loosest
-to the strictest: as long as an exact binomial test shows that fewer than
-FALSE_REJECTIONS of the good documents lie above one, the next is tried.  The
-error of all these tests together is shared out among measures and languages.
-Everything runs as Spark expressions, and judging a document reads only itself.
+measures (shares of symbols, capitals, repeated lines and words) get cutoffs
+for each language from labelled documents.  Half of the labels propose sets of
+cutoffs, from loose to strict, each measure giving up an equal share of the good
+documents.  The other half tests every set as a whole: as long as an exact
+binomial test shows that its measures together reject fewer than
+FALSE_REJECTIONS of the good documents, the next set is tried.  The error is
+shared out among the languages.  Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.sources.sinks import storage_root
+
 MIN_WORDS = 10
 REPEATED_PERCENT = 20
 WINDOW = 5
-FALSE_REJECTIONS = 0.01  # of a language's good documents, by each measure
-ERROR = 0.05  # chance that any cutoff breaks that promise
-CUTOFFS = (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03)
+FALSE_REJECTIONS = 0.01  # of a language's good documents, by all measures together
+ERROR = 0.05  # chance that any language's cutoffs break that promise
+GIVEN_UP = (0.0002, 0.0005, 0.001, 0.0015, 0.002, 0.003, 0.004, 0.006, 0.01)  # of the good documents, by each measure of a set
 MEASURES = ("symbols", "capitals", "repeated_lines", "repeated_words")
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -27,7 +30,7 @@ _WORD = r"[^\x20\x09-\x0D]"
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Add the column ``rules``: counts of the words, symbols and repetitions of each whole ``text``.
+    """Every row of ``docs`` as ``row``, and ``rules``: counts of the words, symbols and repetitions of its whole ``text``.
 
     A null text has no words.  ``repeated_words`` counts the words inside
     windows of five words that occur more than once.
@@ -52,7 +55,7 @@ def measured(docs: DataFrame) -> DataFrame:
     without = lambda pattern: F.length("joined") - F.length(F.regexp_replace("joined", pattern, ""))
     # exploding one value keeps later filters from being moved below the measures and repeating them
     return repeats.select(
-        "row.*",
+        "row",
         F.explode(F.array(F.struct(
             F.col("n_words").cast("bigint").alias("n_words"),
             F.length("joined").cast("bigint").alias("word_chars"),
@@ -73,8 +76,11 @@ def _shares() -> dict[str, Column]:
     ), strict=True))
 
 
-def _language() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit(""))
+def measurements(docs: DataFrame) -> DataFrame:
+    """(doc_id, language, rules) of ``docs`` (doc_id, text, lang), stored: numbers only, so that no later step moves texts."""
+    storage_root(docs.sparkSession)
+    own = docs.select("doc_id", "text", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"))
+    return measured(own).select("row.doc_id", "row.language", "rules").checkpoint()
 
 
 def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
@@ -91,55 +97,72 @@ def log_binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(steps, F.struct(first.alias("term"), first.alias("all")), add)["all"]
 
 
-def safe_cutoffs(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def safe_cutoffs(numbers: DataFrame, labels: DataFrame) -> DataFrame:
     """Cutoffs (language, measure -> share) that reject bad documents and provably few good ones, by all labels.
 
-    Of the cutoffs that pass the test, the one that rejects most of the bad
-    documents is taken, the loosest of equals.  A language with too few labels
-    for a proof has none.
+    ``numbers`` are ``measurements``.  Of the sets of cutoffs that pass the
+    test, the one that rejects most of the bad documents is taken, the loosest
+    of equals.  A language with too few labels for a proof has none.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    labelled = measured(docs.select("doc_id", "text", _language().alias("lang")).join(known, "doc_id"))
-    values = F.explode(F.map_from_arrays(F.array(*map(F.lit, MEASURES)), F.array(*_shares().values())))
-    shares = labelled.select("lang", "good", values.alias("measure", "share"))
-    counts = shares.groupBy("lang", "measure").agg(
-        F.count_if(F.col("good") == 1).alias("n"),
+    labelled = numbers.join(known, "doc_id").select(
+        "language", (F.col("good") == 1).alias("good"), F.array(*_shares().values()).alias("shares"), (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("proposes")
+    )
+    quantiles = [F.percentile_approx(F.col("shares")[m], [1 - g for g in GIVEN_UP], 100_000) for m in range(len(MEASURES))]
+    proposed = labelled.where("proposes AND good").groupBy("language").agg(F.array(*quantiles).alias("levels"))
+    tested = labelled.where("NOT proposes").join(proposed, "language")
+
+    def rejected(level: int) -> Column:
+        over = [F.col("shares")[m] > F.col("levels")[m][level] for m in range(len(MEASURES))]
+        return over[0] | over[1] | over[2] | over[3]
+
+    counts = tested.groupBy("language", "levels").agg(
+        F.count_if("good").alias("n"),
         F.array(*(F.struct(
-            F.lit(i).alias("order"), F.lit(c).alias("cutoff"),
-            F.count_if((F.col("good") == 1) & (F.col("share") > c)).alias("good"),
-            F.count_if((F.col("good") == 0) & (F.col("share") > c)).alias("bad"),
-        ) for i, c in enumerate(CUTOFFS))).alias("tests"),
+            F.lit(i).alias("order"), F.count_if(F.col("good") & rejected(i)).alias("good"), F.count_if(~F.col("good") & rejected(i)).alias("bad")
+        ) for i in range(len(GIVEN_UP)))).alias("tests"),
     )
     families = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    tests = counts.withColumn("families", families).select("lang", "measure", "n", "families", F.inline("tests"))
+    tests = counts.withColumn("families", families).select("language", "levels", "n", "families", F.inline("tests"))
     # with the expected number of rejections or more, the chance is about a half: no need to add up millions of terms
     few = F.col("good") < F.col("n") * FALSE_REJECTIONS
     passed = F.when(few, log_binomial_tail(F.col("good"), F.col("n"), FALSE_REJECTIONS) <= F.log(F.lit(ERROR) / F.col("families"))).otherwise(False)
-    looser = Window.partitionBy("lang", "measure").orderBy("order")
+    looser = Window.partitionBy("language").orderBy("order")
     allowed = tests.withColumn("passed", F.every(passed).over(looser)).where("passed AND bad > 0")
-    best = allowed.groupBy("lang", "measure").agg(F.max_by("cutoff", F.struct("bad", -F.col("order"))).alias("cutoff"))
-    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    best = allowed.groupBy("language", "levels").agg(F.max_by("order", F.struct("bad", -F.col("order"))).alias("best"))
+    chosen = F.transform("levels", lambda x: F.get(x, F.col("best")))
+    return best.select("language", F.map_from_arrays(F.array(*map(F.lit, MEASURES)), chosen).alias("cutoffs"))
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang) with their measures in ``rules`` and two verdicts inside it.
+def with_verdicts(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``rows`` (language, rules) with two verdicts in ``rules``.
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated
     windows.  ``kept``: not failed, and no measure above its language's cutoff.
     """
-    # a language with a cutoff has hundreds of labels, so there are few of them
-    cutoffs = F.broadcast(safe_cutoffs(docs, labels).withColumnRenamed("lang", "cutoffs_of"))
     rules = F.col("rules")
     failed = (rules["n_words"] < MIN_WORDS) | (100 * rules["n_repeat_words"] > REPEATED_PERCENT * rules["n_words"])
     over = [F.coalesce(share > F.col("cutoffs")[name], F.lit(False)) for name, share in _shares().items()]
-    rejected = over[0] | over[1] | over[2] | over[3]
-    joined = measured(docs).join(cutoffs, _language() == F.col("cutoffs_of"), "left")
-    verdict = rules.withField("base_failed", failed).withField("kept", ~failed & ~rejected)
-    return joined.withColumn("rules", verdict).drop("cutoffs_of", "cutoffs")
+    verdict = rules.withField("base_failed", failed).withField("kept", ~failed & ~(over[0] | over[1] | over[2] | over[3]))
+    # a language with cutoffs has hundreds of labels, so there are few of them
+    return rows.join(F.broadcast(cutoffs), "language", "left").withColumn("rules", verdict).drop("cutoffs")
+
+
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, lang) as ``row``, with their measures and verdicts in ``rules``."""
+    cutoffs = safe_cutoffs(measurements(docs), labels)
+    rows = measured(docs).withColumn("language", F.coalesce(F.col("row.lang").cast("string"), F.lit("")))
+    return with_verdicts(rows, cutoffs).select("row", "rules")
+
+
+def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that the rules reject."""
+    return judged(docs, labels).where("rules.kept").select("row.*")
 
 
 def judge_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures and verdicts for all documents."""
+    """Measures and verdicts for all documents, each measured once."""
     read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    numbers = measurements(read("documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged(read("documents"), read("labels")).select("doc_id", *(f"rules.{c}" for c in counts))
+    return with_verdicts(numbers, safe_cutoffs(numbers, read("labels"))).select("doc_id", *(f"rules.{c}" for c in counts))

@@ -38,8 +38,8 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|x{6}|0123456789|abcdefghij",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^([a-z]{2,})?([A-Z][a-z]{2,})+$",
-    r"^[+/_=-]*(([A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[0-9]{1,19})([+/_=-]+|$)){2,}$",
+    r"^([a-z]{2,})?([A-Z][a-z]{2,})++$",
+    r"^[+/_=-]*+(([A-Z]?[a-z]{1,19}|[A-Z]{1,19}|[0-9]{1,19})([+/_=-]+|$)){2,}+$",
 )
 
 _SPAN = "array<struct<start: int, kind_order: int, end: int, kind: string>>"
@@ -65,24 +65,30 @@ def _spans(text: Column, pattern: str, order: int, kind: str, accepted=None) ->
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest entropy, in bits per character, of any ``window`` neighbouring characters of ``value``."""
-    chars = F.split(value, "")
-    weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+    """The highest entropy, in bits per character, of any ``window`` neighbouring characters of ``value``.
 
-    def slide(acc: Column, i: Column) -> Column:
-        # the sum of n * log2(n) over characters changes only for the one that leaves and the one that enters
-        inside = F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        count = lambda of, c: F.size(F.filter(of, lambda x: x == c))
-        gone = F.get(chars, i - window - 1)
-        n_gone = F.when(i > window, count(inside, gone)).otherwise(0)
-        entering = F.get(chars, i - 1)
-        n_new = count(inside, entering) - F.when((i > window) & (gone == entering), 1).otherwise(0)
-        total = acc["sum"] - F.when(n_gone > 0, weight(n_gone) - weight(n_gone - 1)).otherwise(0.0) + weight(n_new + 1) - weight(n_new)
+    The window moves one character at a time.  What it carries along are its
+    own characters and the sum of n * log2(n) over their counts, which changes
+    only for the character that leaves and the one that enters.  So the work
+    grows with the length of ``value`` alone.
+    """
+    weight = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+    count = lambda inside, c: F.length(inside) - F.length(F.replace(inside, c, F.lit("")))
+
+    def slide(acc: Column, entering: Column) -> Column:
+        full = F.length(acc["inside"]) == window
+        gone = F.substring(acc["inside"], 1, 1)
+        n_gone = F.when(full, count(acc["inside"], gone)).otherwise(0)
+        inside = F.when(full, F.substring(acc["inside"], 2, window)).otherwise(acc["inside"])
+        n_new = count(inside, entering)
+        total = acc["sum"] - F.when(full, weight(n_gone) - weight(n_gone - 1)).otherwise(0.0) + weight(n_new + 1) - weight(n_new)
+        moved = F.concat(inside, entering)
         bits = F.log2(F.lit(window)) - total / window
-        return F.struct(total.alias("sum"), F.when(i >= window, F.greatest(acc["best"], bits)).otherwise(acc["best"]).alias("best"))
+        best = F.when(F.length(moved) == window, F.greatest(acc["best"], bits)).otherwise(acc["best"])
+        return F.struct(moved.alias("inside"), total.alias("sum"), best.alias("best"))
 
-    first = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), first, slide, lambda acc: acc["best"])
+    first = F.struct(F.lit("").alias("inside"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.split(value, ""), first, slide, lambda acc: acc["best"])
 
 
 def _random(match: Column, allowed: tuple[str, ...]) -> Column:
@@ -100,19 +106,20 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
 
     Kinds are ``assign``, ``access`` and ``hex``, and ``entropy`` for random
     strings that none of those covers and no pattern in ``allowed`` excuses.  A
-    null text is empty.
+    null text is empty.  A column ``secrets`` of the input gives way to the new one.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     known = F.concat(
         _spans(text, ASSIGN, 0, "assign", lambda x: F.length(x["value"]) >= SECRET_LENGTH),
         _spans(text, ACCESS, 1, "access"),
         _spans(text, HEX, 2, "hex"),
     )
     random = _spans(text, CANDIDATE, 3, "entropy", lambda x: _random(x["match"], allowed))
-    found = docs.withColumns({"secrets": known, "random_strings": random})
-    covered = lambda s: F.exists("secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    new = F.filter("random_strings", lambda s: ~covered(s))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", new))).drop("random_strings")
+    found = docs.select(row, known.alias("known"), random.alias("random"))
+    covered = lambda s: F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+    spans = F.array_sort(F.concat("known", F.filter("random", lambda s: ~covered(s))))
+    return found.select(*(F.col(f"row.`{c}`") for c in docs.columns if c != "secrets"), spans.alias("secrets"))
 
 
 def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
