@@ -7,26 +7,23 @@ shared folder and read again, so a lost executor never costs more than a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crease.llm.contamination import without_contaminated
-from crease.llm.line_dedup import without_boilerplate
+from crease.llm.line_dedup import without_shared_lines
 from crease.llm.ngram_join import without_similar
 from crease.llm.packing import pack_documents, read_tokenizer
-from crease.llm.quality_rules import judged
+from crease.llm.quality_rules import without_rejected
 from crease.sources.sinks import new_table_folder
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = judged(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return verdicts.where("rules.kept").select(docs.columns)
+    return without_rejected(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many sites share, and documents that had nothing else."""
-    cleaned = without_boilerplate(docs)
-    return cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    return without_shared_lines(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
