@@ -3,8 +3,10 @@
 Bytes are predicted bit by bit.  Every bit of a byte has its own binary context
 tree over the bytes before it, with Krichevsky-Trofimov estimates at each node,
 and the prediction mixes all depths by how well each explained the training
-texts.  Once the counts are fixed, that mixture is a table of byte
-probabilities per context, so scoring is a walk over tables.
+texts.  No context is left out.  The tree is a table of bytes with what stood
+before them.  Contexts that end in the same two bytes are weighed in one task,
+and the few shorter ones in the driver.  Once the counts are fixed, every entry
+has one probability, so scoring a text adds up table entries.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from crease.llm.text_arrays import NOT_SPACE, slices, utf8, word_hashes, words
 from crease.sources.sinks import storage_root
 
-DEPTH = 4  # bytes of context
-CONTEXTS = 16_384  # a context counts from this share of all bytes: at most so many at each depth
+DEPTH = 5  # bytes of context
+SHORT = 2  # contexts of so many bytes split the tree among tasks
+FREQUENT_GRAMS = 2_000_000  # the most frequent bytes in context travel with the tasks; others are joined
 FREQUENT_WORDS = 500_000  # words from this share of all tokens travel with the tasks; others are joined
 SMOOTHING = 0.1
 END_WORD = np.uint64(1)  # stands for the end of a text among the word hashes
@@ -36,8 +40,10 @@ class _Tally:
     def __init__(self) -> None:
         self.keys, self.counts, self.waiting = np.empty(0, np.int64), np.empty(0, np.int64), []
 
-    def add(self, keys: np.ndarray) -> None:
-        self.waiting.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, times: int) -> None:
+        """Count every key ``times`` (0: it only has to be known)."""
+        found, counts = np.unique(keys, return_counts=True)
+        self.waiting.append((found, counts * times))
         if len(self.waiting) == 8:
             self.merge()
 
@@ -49,12 +55,21 @@ class _Tally:
         return self.keys, self.counts
 
 
-def _stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A slice's texts one after the other, each between start and end bytes, and where each text begins."""
+def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of a slice's texts, and one that ends each, with the DEPTH bytes before it; and where each text begins.
+
+    The byte is the lowest of a number's bytes and the one right before it the
+    highest, so that shorter contexts are prefixes of longer ones.
+    """
     data, offsets = utf8(batch.column("text"))
     raw, pad = data.tobytes(), _START * DEPTH
-    joined = b"".join([pad + raw[a:b] + _END for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
-    return np.frombuffer(joined, np.uint8), offsets[:-1] + DEPTH + np.arange(batch.num_rows) * (DEPTH + 1)
+    stream = np.frombuffer(b"".join([pad + raw[a:b] + _END for a, b in zip(offsets[:-1], offsets[1:], strict=True)]), np.uint8)
+    codes = stream[DEPTH:].astype(np.int64)
+    for k in range(1, DEPTH + 1):
+        codes |= stream[DEPTH - k : -k].astype(np.int64) << 8 * (DEPTH + 1 - k)
+    first = offsets + np.arange(len(offsets))
+    pads = first[1:-1, None] + np.arange(DEPTH) + DEPTH * np.arange(len(first) - 2)[:, None]
+    return np.delete(codes, pads.ravel()), first
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -65,133 +80,180 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tokens.view(np.int64), found.first + np.arange(len(found.first))
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often each word and each byte with its context stands in ``docs``: rows (word, key, n)."""
+def corpus_counts(docs: DataFrame, learned: Column) -> DataFrame:
+    """Rows (word, key, n) for each word and each byte in context of ``docs``; only ``learned`` texts add to ``n``."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, tokens = _Tally(), _Tally()
         for batch in slices(batches):
-            stream, _ = _stream(batch)
-            # the latest byte of context is the highest, so that shorter contexts are prefixes
-            codes = stream[DEPTH:].astype(np.int64)
-            for k in range(1, DEPTH + 1):
-                codes |= stream[DEPTH - k : -k].astype(np.int64) << 8 * (DEPTH + 1 - k)
-            between = np.flatnonzero(stream == 0xFF)[:-1, None] + np.arange(1, DEPTH + 1)
-            grams.add(np.delete(codes, (between - DEPTH).ravel()))
-            tokens.add(_tokens(batch)[0])
+            for times in (0, 1):
+                own = batch.filter(pc.equal(batch.column("learned"), bool(times)))
+                if own.num_rows:
+                    grams.add(_grams(own)[0], times)
+                    tokens.add(_tokens(own)[0], times)
         for word, tally in ((False, grams), (True, tokens)):
             keys, counts = tally.merge()
             for at in range(0, len(keys), 100_000):
                 part = slice(at, at + 100_000)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[part]), word)), pa.array(keys[part]), pa.array(counts[part])], ["word", "key", "n"])
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(task, "word boolean, key bigint, n bigint")
+    partial = docs.select(F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned")).mapInArrow(task, "word boolean, key bigint, n bigint")
     return partial.groupBy("word", "key").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(grams: DataFrame) -> DataFrame:
-    """Byte counts after each context, of every depth, that holds a fair share of all bytes.
-
-    Rows (depth, context, byte, n): at most CONTEXTS contexts of 256 bytes at each depth.
-    """
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    shorter = lambda depth: F.expr(f"shiftright(key, 8 * ({DEPTH} + 1 - {depth}))")
-    levels = grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-    counts = levels.groupBy("depth", shorter("depth").alias("context"), (F.col("key") % 256).alias("byte")).agg(F.sum("n").alias("n"))
-    kept = counts.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") * CONTEXTS >= total)
-    return counts.join(kept.drop("all"), ["depth", "context"])
-
-
-class ByteModel(NamedTuple):
-    """``step[state, byte]`` moves one byte further back; ``log10[state, byte]`` predicts."""
-
-    step: np.ndarray
-    log10: np.ndarray
-
-    def score(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text in a stream, its end included."""
-        state = np.zeros(len(stream) - DEPTH, np.int32)
-        for k in range(1, DEPTH + 1):
-            state = self.step[state, stream[DEPTH - k : -k]]
-        own = np.append(0, np.cumsum(self.log10[state, stream[DEPTH:]], dtype=float))
-        return own[np.append(starts[1:] - DEPTH, len(stream)) - DEPTH] - own[starts - DEPTH]
-
-
-def _bit_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at the 255 inner nodes of the binary tree over bytes, for each row of byte counts."""
-    sums = np.zeros((len(counts), 512))
-    sums[:, 256:] = counts
-    for node in range(255, 0, -1):
-        sums[:, node] = sums[:, 2 * node] + sums[:, 2 * node + 1]
-    return sums[:, 2:512:2], sums[:, 3:512:2]
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series at x + 8, brought back to x."""
+    high = x + 8
+    series = (high - 0.5) * np.log(high) - high + 0.5 * math.log(2 * math.pi) + 1 / (12 * high) - 1 / (360 * high**3) + 1 / (1260 * high**5)
+    return series - np.log(x * (x + 1) * (x + 2) * (x + 3)) - np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-
-    def log_gamma(x: np.ndarray) -> np.ndarray:
-        values, which = np.unique(x, return_inverse=True)
-        return np.array([math.lgamma(v) for v in values.tolist()])[which].reshape(x.shape)
-
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
-
-
-def build_model(rows: list[tuple[int, int, int, int]]) -> ByteModel:
-    """Mix all depths of the context trees whose counts are ``rows`` (depth, context, byte, n).
-
-    Contexts that were not frequent share one leaf below their parent, which
-    has what the parent's frequent children leave of its counts.
-    """
-    nodes: dict[tuple[int, int], int] = {(0, 0): 0}
-    for depth, context in sorted({(d, c) for d, c, _, _ in rows}):
-        nodes.setdefault((depth, context), len(nodes))
-    counts = np.zeros((len(nodes), 256), np.float64)
-    for depth, context, byte, n in rows:
-        counts[nodes[depth, context], byte] = n
-    depths = np.array([d for d, _ in nodes])
-    parents = np.array([nodes[d - 1, c >> 8] if d else -1 for d, c in nodes])
-    inner = np.flatnonzero(depths < DEPTH)
-    leaf = {int(node): len(nodes) + i for i, node in enumerate(inner)}
-    rest = counts[inner].copy()
-    child = np.flatnonzero(depths > 0)
-    np.subtract.at(rest, parents[child], counts[child])  # inner nodes come first, in order
-
-    step = np.repeat(np.arange(len(nodes) + len(inner), dtype=np.int32)[:, None], 256, axis=1)
-    for node, other in leaf.items():
-        step[node] = other
-    for (depth, context), node in nodes.items():
-        if depth:
-            step[parents[node], context & 255] = node
-
-    zeros, ones = _bit_counts(np.vstack([counts, rest]))
-    own = _log_kt(zeros, ones)
-    below = own[len(nodes) :].copy()
-    weighted = own.copy()
-    half = math.log(0.5)
-    for depth in range(DEPTH, -1, -1):
-        level = np.flatnonzero(depths == depth)
-        if depth < DEPTH:
-            weighted[level] = np.logaddexp(half + own[level], half + below[level])
-        if depth:
-            np.add.at(below, parents[level], weighted[level])
-    stop = np.exp(half + own[inner] - weighted[inner])  # how far each inner node is trusted
-    one = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = np.zeros_like(one), np.ones_like(one)
-    for depth in range(DEPTH):
-        for node in np.flatnonzero(depths == depth):
-            below_node = np.append(np.flatnonzero(parents == node), leaf[int(node)])
-            mixed[below_node] = mixed[node] + left[node] * stop[node] * one[node]
-            left[below_node] = left[node] * (1 - stop[node])
-    one = np.clip(mixed + left * one, 1e-12, 1 - 1e-12)
-    log10 = np.zeros((len(one), 512), np.float32)
-    for node in range(1, 256):
-        log10[:, 2 * node] = log10[:, node] + np.log10(1 - one[:, node - 1])
-        log10[:, 2 * node + 1] = log10[:, node] + np.log10(one[:, node - 1])
-    return ByteModel(step, np.ascontiguousarray(log10[:, 256:]))
-
-
-def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """The log10 probability of every text of ``docs`` under models of the ``training`` texts.
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+
+
+class Bits(NamedTuple):
+    """The nodes of one depth that predict one bit: each stands for a context and the byte's bits before that one."""
+
+    names: np.ndarray
+    first: np.ndarray  # entry of the tree's table where each node begins
+    of_entry: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+
+
+class State(NamedTuple):
+    """What reaches a node from shorter contexts: the prediction so far, the weight left, and the last estimate."""
+
+    mixed: np.ndarray
+    left: np.ndarray
+    estimate: np.ndarray
+
+
+class ContextTree:
+    """Contexts of ``low`` to ``high`` bytes, from a sorted table of bytes in context and their counts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, low: int, high: int) -> None:
+        self.low, self.high, self.keys, self.counts, self.up = low, high, {high: keys}, {high: counts}, {}
+        for depth in range(high, low, -1):
+            shorter = (keys >> 16 << 8) | (keys & 255)
+            keys, self.up[depth] = np.unique(shorter, return_inverse=True)
+            counts = np.bincount(self.up[depth], counts, len(keys))
+            self.keys[depth - 1], self.counts[depth - 1] = keys, counts
+
+    def bits(self, depth: int, bit: int) -> Bits:
+        keys, counts = self.keys[depth], self.counts[depth]
+        names = keys >> (8 - bit)
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        ones = np.add.reduceat(counts * (keys >> (7 - bit) & 1), first).astype(float)
+        of_entry = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+        return Bits(names[first], first, of_entry, np.add.reduceat(counts, first) - ones, ones)
+
+    def weigh(self, bit: int, leaves: np.ndarray | None = None) -> tuple[list[Bits], list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Nodes by depth, the shorter context of each, and the logs of their own and weighted probabilities.
+
+        ``leaves`` are the weighted ones of the deepest contexts, if they go on elsewhere.
+        """
+        nodes = [self.bits(depth, bit) for depth in range(self.low, self.high + 1)]
+        shorter = [np.empty(0, int)] + [above.of_entry[self.up[self.low + i + 1][below.first]] for i, (above, below) in enumerate(zip(nodes[:-1], nodes[1:], strict=True))]
+        own = [_log_kt(x.zeros, x.ones) for x in nodes]
+        weighted = [own[-1] if leaves is None else leaves]
+        for i in range(len(nodes) - 2, -1, -1):
+            below = np.bincount(shorter[i + 1], weighted[0], len(own[i]))
+            weighted.insert(0, np.logaddexp(own[i], below) + math.log(0.5))
+        return nodes, shorter, own, weighted
+
+    def predict(self, bit: int, state: State | None = None, leaves: np.ndarray | None = None) -> tuple[Bits, State]:
+        """What reaches the deepest nodes, whose own estimate then takes the weight that is left.
+
+        A context that never occurred predicts like the one a byte shorter.
+        """
+        nodes, shorter, own, weighted = self.weigh(bit, leaves)
+        size = len(own[0])
+        mixed, left, estimate = state or (np.zeros(size), np.ones(size), np.full(size, 0.5))
+        for i, node in enumerate(nodes[:-1]):
+            estimate = np.where(node.zeros + node.ones > 0, (node.ones + 0.5) / (node.zeros + node.ones + 1), estimate)
+            stop = np.exp(own[i] - weighted[i] + math.log(0.5))
+            mixed, left = mixed + left * stop * estimate, left * (1 - stop)
+            mixed, left, estimate = (x[shorter[i + 1]] for x in (mixed, left, estimate))
+        return nodes[-1], State(mixed, left, estimate)
+
+    def log10(self, states: list[State]) -> np.ndarray:
+        """The log10 probability of every byte in context."""
+        total, keys = np.zeros(len(self.keys[self.high])), self.keys[self.high]
+        for bit, state in enumerate(states):
+            node, (mixed, left, estimate) = self.predict(bit, state)
+            own = np.where(node.zeros + node.ones > 0, (node.ones + 0.5) / (node.zeros + node.ones + 1), estimate)
+            one = np.clip(mixed + left * own, 1e-12, 1 - 1e-12)[node.of_entry]
+            total += np.log10(np.where(keys >> (7 - bit) & 1, one, 1 - one))
+        return total
+
+
+def byte_probabilities(grams: DataFrame) -> DataFrame:
+    """Rows (key, n, log10) for ``grams`` (key, n): the probability of each byte after its context, all depths mixed."""
+    branches = grams.groupBy(F.expr(f"shiftright(key, {8 * (DEPTH - SHORT + 1)})"))
+
+    def read(table: pa.Table) -> ContextTree:
+        keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
+        order = np.argsort(keys)
+        return ContextTree(keys[order], counts[order], SHORT, DEPTH)
+
+    def weigh(table: pa.Table) -> pa.Table:
+        tree = read(table)
+        parts = [(np.full(len(tree.keys[SHORT]), 8), tree.keys[SHORT], tree.counts[SHORT])]
+        for bit in range(8):
+            nodes, _, _, weighted = tree.weigh(bit)
+            parts.append((np.full(len(weighted[0]), bit), nodes[0].names, weighted[0]))
+        bits, names, values = (np.concatenate(x) for x in zip(*parts, strict=True))
+        return pa.table({"bit": pa.array(bits, pa.int32()), "name": pa.array(names, pa.int64()), "value": pa.array(values, pa.float64())})
+
+    # at most 2^16 contexts of two bytes, with 2^8 nodes each
+    tops = branches.applyInArrow(weigh, "bit int, name bigint, value double").toPandas().sort_values(["bit", "name"])
+    short = {bit: (own["name"].to_numpy(), own["value"].to_numpy()) for bit, own in tops.groupby("bit")}
+    reached = []
+    if short:
+        top = ContextTree(*short[8], 0, SHORT)
+        reached = [(short[bit][0], top.predict(bit, leaves=short[bit][1])[1]) for bit in range(8)]
+
+    def mix(table: pa.Table) -> pa.Table:
+        tree = read(table)
+        at = [np.searchsorted(names, tree.bits(SHORT, bit).names) for bit, (names, _) in enumerate(reached)]
+        states = [State(*(x[i] for x in state)) for i, (_, state) in zip(at, reached, strict=True)]
+        return pa.table({"key": tree.keys[DEPTH], "n": tree.counts[DEPTH], "log10": tree.log10(states)})
+
+    return branches.applyInArrow(mix, "key bigint, n bigint, log10 double")
+
+
+def most_frequent(grams: DataFrame, most: int = FREQUENT_GRAMS) -> DataFrame:
+    """At most ``most`` of ``grams``, those with the highest counts ``n``."""
+    level = F.floor(8 * F.log2(F.col("n") + 1)).cast("int")
+    kept, lowest = 0, 1 << 30
+    for row in grams.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        kept += row["count"]
+        if kept > most:
+            break
+        lowest = row.level
+    return grams.where(level >= lowest)
+
+
+def _looked_up(sought: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each sought key, 0 if there is none, and whether there is one."""
+    if not len(keys):
+        return np.zeros(len(sought)), np.zeros(len(sought), bool)
+    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    seen = keys[at] == sought
+    return np.where(seen, values[at], 0), seen
+
+
+def _kept_lists(values: np.ndarray, kept: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The kept values of each row, of which ``first`` tells where they begin."""
+    ends = np.append(0, np.cumsum(kept))[first]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[kept]))
+
+
+def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
+    """The log10 probability of every text of ``docs`` under models of those for which ``learned`` holds.
 
     ``score`` is that of the byte model, ``bits_per_byte`` its code length;
     ``base_score`` adds up smoothed word frequencies, the end of a text being a
@@ -199,43 +261,46 @@ def text_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     own rows.  Without training texts every byte and word is equally unlikely.
     """
     storage_root(docs.sparkSession)
-    counts = corpus_counts(training).checkpoint()
-    model = build_model([tuple(r) for r in frequent_contexts(counts.where("NOT word")).select("depth", "context", "byte", "n").collect()])
-    known = counts.where("word").select("key", "n")
+    counts = corpus_counts(docs, learned).checkpoint()
+    grams = byte_probabilities(counts.where("NOT word").select("key", "n")).checkpoint()
+    known = counts.where("word AND n > 0").select("key", "n")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = known.where(F.col("n") * FREQUENT_WORDS >= total).toPandas().sort_values("key")
     keys, logs = frequent["key"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + SMOOTHING)
+    common = most_frequent(grams).select("key", F.col("log10").cast("float")).toPandas().sort_values("key")
+    gram_keys, gram_logs = common["key"].to_numpy(np.int64), common["log10"].to_numpy(np.float32)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
-            stream, starts = _stream(batch)
             tokens, first = _tokens(batch)
-            at = np.minimum(np.searchsorted(keys, tokens), max(0, len(keys) - 1))
-            seen = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-            sums = np.append(0, np.cumsum(np.where(seen, logs[at], 0))) if len(keys) else np.zeros(len(tokens) + 1)
-            found, missing = np.append(0, np.cumsum(seen)), np.append(0, np.cumsum(~seen))
-            rare = pa.ListArray.from_arrays(pa.array(missing[first], pa.int32()), pa.array(tokens[~seen]))
+            word_logs, seen = _looked_up(tokens, keys, logs)
+            codes, begin = _grams(batch)
+            different, which = np.unique(codes, return_inverse=True)
+            byte_logs, common = (x[which] for x in _looked_up(different, gram_keys, gram_logs))
+            add = lambda values, at: pa.array(np.diff(np.append(0, np.cumsum(values, dtype=float))[at]))
             columns = [
-                pa.array(row + np.arange(batch.num_rows)), batch.column("doc_id"), pa.array(np.diff(first)), pa.array(np.diff(found[first])),
-                pa.array(np.diff(sums[first])), rare, pa.array(model.score(stream, starts)), pa.array(np.diff(np.append(starts, len(stream) + DEPTH)) - DEPTH),
+                pa.array(row + np.arange(batch.num_rows)), batch.column("doc_id"), pa.array(np.diff(first)), pa.array(np.diff(np.append(0, np.cumsum(seen))[first])),
+                add(word_logs, first), _kept_lists(tokens, ~seen, first), add(byte_logs, begin), _kept_lists(codes, ~common, begin), pa.array(np.diff(begin)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_seen", "sum_log", "rare", "score", "bytes"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "n_seen", "sum_log", "rare", "byte_log", "rare_bytes", "bytes"])
             row += batch.num_rows
 
-    schema = "row bigint, doc_id bigint, n_tokens bigint, n_seen bigint, sum_log double, rare array<bigint>, score double, bytes bigint"
+    schema = "row bigint, doc_id bigint, n_tokens bigint, n_seen bigint, sum_log double, rare array<bigint>, byte_log double, rare_bytes array<bigint>, bytes bigint"
     scored = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(task, schema).checkpoint()
     rare = scored.select("row", F.explode("rare").alias("key")).join(known, "key", "left")
     log10_count = F.log10(F.coalesce("n", F.lit(0)) + F.lit(SMOOTHING))
-    joined = rare.groupBy("row").agg(F.sum(log10_count).alias("rare_log"), F.count("n").alias("rare_seen"))
+    words_left = rare.groupBy("row").agg(F.sum(log10_count).alias("rare_log"), F.count("n").alias("rare_seen"))
+    bytes_left = scored.select("row", F.explode("rare_bytes").alias("key")).join(grams, "key").groupBy("row").agg(F.sum("log10").alias("rare_byte_log"))
     everything = F.log10(F.lit(total + SMOOTHING * (distinct + 1)))
-    return scored.join(joined, "row", "left").select(
+    score = F.col("byte_log") + F.coalesce("rare_byte_log", F.lit(0.0))
+    return scored.join(words_left, "row", "left").join(bytes_left, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_seen") + F.coalesce("rare_seen", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("sum_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * everything).alias("base_score"),
-        "score",
-        (-F.col("score") * F.lit(math.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score * F.lit(math.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
     )
 
 
@@ -247,5 +312,5 @@ def held_out_fold(doc_id: Column | str = "doc_id") -> Column:
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents under models trained on nine tenths of them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    scores = text_scores(docs, docs.where(~held_out_fold()))
+    scores = text_scores(docs, ~held_out_fold())
     return scores.select("doc_id", held_out_fold().alias("held_out"), *scores.columns[1:])
