@@ -209,8 +209,9 @@ def byte_probabilities(grams: DataFrame) -> DataFrame:
         return pa.table({"bit": pa.array(bits, pa.int32()), "name": pa.array(names, pa.int64()), "value": pa.array(values, pa.float64())})
 
     # at most 2^16 contexts of two bytes, with 2^8 nodes each
-    tops = branches.applyInArrow(weigh, "bit int, name bigint, value double").toPandas().sort_values(["bit", "name"])
-    short = {bit: (own["name"].to_numpy(), own["value"].to_numpy()) for bit, own in tops.groupby("bit")}
+    tops = branches.applyInArrow(weigh, "bit int, name bigint, value double").toArrow().sort_by([("bit", "ascending"), ("name", "ascending")])
+    bits, names, values = (tops.column(c).to_numpy() for c in ("bit", "name", "value"))
+    short = {int(bit): (names[bits == bit], values[bits == bit]) for bit in np.unique(bits)}
     reached = []
     if short:
         top = ContextTree(*short[8], 0, SHORT)
@@ -246,6 +247,13 @@ def _looked_up(sought: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tupl
     return np.where(seen, values[at], 0), seen
 
 
+def _collected(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and values of a table of two columns."""
+    keys, values = (c.to_numpy() for c in entries.toArrow().columns)
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
 def _kept_lists(values: np.ndarray, kept: np.ndarray, first: np.ndarray) -> pa.Array:
     """The kept values of each row, of which ``first`` tells where they begin."""
     ends = np.append(0, np.cumsum(kept))[first]
@@ -265,10 +273,8 @@ def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
     grams = byte_probabilities(counts.where("NOT word").select("key", "n")).checkpoint()
     known = counts.where("word AND n > 0").select("key", "n")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = known.where(F.col("n") * FREQUENT_WORDS >= total).toPandas().sort_values("key")
-    keys, logs = frequent["key"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + SMOOTHING)
-    common = most_frequent(grams).select("key", F.col("log10").cast("float")).toPandas().sort_values("key")
-    gram_keys, gram_logs = common["key"].to_numpy(np.int64), common["log10"].to_numpy(np.float32)
+    keys, logs = _collected(known.where(F.col("n") * FREQUENT_WORDS >= total).select("key", F.log10(F.col("n") + SMOOTHING)))
+    gram_keys, gram_logs = _collected(most_frequent(grams).select("key", F.col("log10").cast("float")))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
