@@ -238,13 +238,25 @@ def most_frequent(grams: DataFrame, most: int = FREQUENT_GRAMS) -> DataFrame:
     return grams.where(level >= lowest)
 
 
-def _looked_up(sought: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each sought key, 0 if there is none, and whether there is one."""
-    if not len(keys):
-        return np.zeros(len(sought)), np.zeros(len(sought), bool)
-    at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
-    seen = keys[at] == sought
-    return np.where(seen, values[at], 0), seen
+class Lookup:
+    """Values by key: most keys are found where their hash points, the others by binary search."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.keys, self.values = (keys, values) if len(keys) else (np.array([-1]), np.array([0.0]))
+        self.empty, self.shift = not len(keys), np.uint64(62 - len(keys).bit_length())
+        self.places = np.zeros(1 << (64 - int(self.shift)), np.int32)
+        self.places[self.hashed(self.keys)] = np.arange(len(self.keys), dtype=np.int32)
+
+    def hashed(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def find(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each sought key, 0 if there is none, and whether there is one."""
+        at = self.places[self.hashed(sought)]
+        other = np.flatnonzero(self.keys[at] != sought)
+        at[other] = np.minimum(np.searchsorted(self.keys, sought[other]), len(self.keys) - 1)
+        seen = (self.keys[at] == sought) & (not self.empty)
+        return np.where(seen, self.values[at], 0), seen
 
 
 def _collected(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -278,12 +290,12 @@ def text_scores(docs: DataFrame, learned: Column) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
+        word_table, gram_table = Lookup(keys, logs), Lookup(gram_keys, gram_logs)
         for batch in slices(batches):
             tokens, first = _tokens(batch)
-            word_logs, seen = _looked_up(tokens, keys, logs)
+            word_logs, seen = word_table.find(tokens)
             codes, begin = _grams(batch)
-            different, which = np.unique(codes, return_inverse=True)
-            byte_logs, common = (x[which] for x in _looked_up(different, gram_keys, gram_logs))
+            byte_logs, common = gram_table.find(codes)
             add = lambda values, at: pa.array(np.diff(np.append(0, np.cumsum(values, dtype=float))[at]))
             columns = [
                 pa.array(row + np.arange(batch.num_rows)), batch.column("doc_id"), pa.array(np.diff(first)), pa.array(np.diff(np.append(0, np.cumsum(seen))[first])),
