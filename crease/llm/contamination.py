@@ -9,6 +9,7 @@ looking up each other term at its own offset, all phrases at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,10 @@ def _names(schema: str) -> list[str]:
     return [x.split()[0] for x in schema.split(", ")]
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+def build_index(docs: DataFrame) -> DataFrame:
     """Index the words of ``docs`` (doc_id, text): runs of ASCII digits, letters and non-ASCII characters.
 
-    ``vocabulary`` (sorted word hashes) limits the postings to terms that will
-    be searched for.  ``text_ids`` are hashes of the texts, ``lengths`` are the documents' words; ``terms``, in order, have
+    ``text_ids`` are hashes of the texts, ``lengths`` are the documents' words; ``terms``, in order, have
     ``counts`` postings each, which are word numbers in the segment.  Store the
     table to search it more than once.
     """
@@ -48,9 +48,6 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
             terms = word_hashes(data, found)
             # one free number between documents keeps phrases inside them
             numbers = np.arange(len(terms)) + np.repeat(np.arange(batch.num_rows), np.diff(found.first))
-            if vocabulary is not None:
-                kept = np.isin(terms, vocabulary)
-                terms, numbers = terms[kept], numbers[kept]
             order = np.argsort(terms, kind="stable")
             terms, counts = np.unique(terms, return_counts=True)
             columns = (terms, "<u8"), (counts, "<i4"), (numbers[order], "<i4")
@@ -76,7 +73,6 @@ class Phrases:
         data, offsets = utf8(pa.array([text for _, text in items], pa.string()))
         found = words(data, offsets, ALPHANUMERIC)
         terms = word_hashes(data, found)
-        self.vocabulary = np.unique(terms)
         holders: dict[tuple[int, ...], set[str]] = {}
         for (item, _), start, end in zip(items, found.first[:-1], found.first[1:], strict=True):
             for at in range(start, max(start + 1, end - window + 1)) if end > start else ():
@@ -173,21 +169,20 @@ def benchmark_blocks(benchmark: DataFrame, window: int = WINDOW_WORDS, block_byt
         yield Phrases([(r.item_id, r.text) for r in block.distinct().collect()], window)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """How much of each document lies inside benchmark passages of 13 words, or whole shorter items.
 
     One row per row of ``docs``: a hash of its text, word and hit counts, the items found (ids in
     string order), the items whose words stand close together in any order,
     and whether at least a twentieth of the words are hit.  A null text has no
     words.  Documents without an id or with a repeated one keep their own rows.
+    The benchmark is searched for in blocks of about ``block_bytes``; Spark's
+    driver never holds more than one of them.
     """
     storage_root(docs.sparkSession)
-    blocks = list(benchmark_blocks(benchmark))
-    vocabulary = np.unique(np.concatenate([b.vocabulary for b in blocks]))
-    index = build_index(docs, vocabulary).checkpoint()
-    matches = search(index, blocks[0])
-    for block in blocks[1:]:
-        matches = matches.unionByName(search(index, block))
+    index = build_index(docs).checkpoint()
+    found = [search(index, block).checkpoint() for block in benchmark_blocks(benchmark, block_bytes=block_bytes)]
+    matches = reduce(DataFrame.unionByName, found)
     items = F.array_sort(F.collect_set(F.when(F.size("hits") > 0, F.col("item"))))
     hit = matches.groupBy("segment", "ordinal").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("bigint").alias("n_hit"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.sources.sinks import storage_root
+
 SITES = 10  # a line on so many sites is boilerplate
 PASSAGE_WORDS = 50  # a longer line is a passage, which nobody writes twice: a second document repeats it
 SKETCH_BITS = 10  # standard error about 3 %
@@ -19,7 +21,11 @@ MARGIN = 0.12  # estimates this close to the limit are settled by exact counts
 
 
 def boilerplate(lines: DataFrame) -> DataFrame:
-    """Of ``lines`` (doc_id, site, line, passage) the repeated passages and the lines on SITES sites or more, with their first document."""
+    """Of ``lines`` (doc_id, site, line, passage) the repeated passages and the lines on SITES sites or more, with their first document.
+
+    Both results are stored: a join with a stored table can split a line that a
+    third of all documents show, one with an aggregate in the same stage cannot.
+    """
     several = (F.min("doc_id") < F.max("doc_id")) | (F.count("doc_id") < F.count(F.lit(1)))  # rows without an id count as one more
     found = lines.groupBy("line").agg(
         F.hll_sketch_agg(F.when(~F.col("passage"), F.col("site")), F.lit(SKETCH_BITS)).alias("sites"),
@@ -27,12 +33,12 @@ def boilerplate(lines: DataFrame) -> DataFrame:
     )
     spread = found.select("line", "first", "repeated", F.hll_sketch_estimate("sites").alias("sites")).where(
         F.col("repeated") | (F.col("sites") >= SITES * (1 - MARGIN) - 1)
-    )
+    ).checkpoint()
     clear = F.col("repeated") | (F.col("sites") > SITES * (1 + MARGIN) + 1)
     exact = lines.join(spread.where(~clear).select("line"), "line", "left_semi").groupBy("line").agg(
         F.countDistinct("site").alias("sites"), F.min("doc_id").alias("first")
     )
-    return spread.where(clear).select("line", "first").unionByName(exact.where(F.col("sites") >= SITES).select("line", "first"))
+    return spread.where(clear).select("line", "first").unionByName(exact.where(F.col("sites") >= SITES).select("line", "first")).checkpoint()
 
 
 def cleaned_rows(docs: DataFrame) -> DataFrame:
@@ -44,6 +50,7 @@ def cleaned_rows(docs: DataFrame) -> DataFrame:
     documents without a source share one site.  Rows that repeat an id are
     treated alike.
     """
+    storage_root(docs.sparkSession)
     own = F.explode(F.array_distinct(F.split(F.col("text").cast("string"), "\n")))
     spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
     lines = (
