@@ -26,11 +26,11 @@ def main_deliveries(docs: DataFrame) -> DataFrame:
     main = F.filter("doc.innings", lambda inn: ~F.coalesce(inn["super_over"], F.lit(False)))
     innings = docs.where("parsed").select("source_file", F.posexplode(main).alias("innings_pos", "inn"))
     overs = innings.select("source_file", "innings_pos", F.col("inn.team").alias("team"), F.posexplode_outer("inn.overs").alias("over_pos", "ov"))
-    rows = overs.select("source_file", "innings_pos", "team", "over_pos", F.posexplode_outer("ov.deliveries").alias("delivery_pos", "d"))
+    rows = overs.select("source_file", "innings_pos", "team", "over_pos", "ov.over", F.posexplode_outer("ov.deliveries").alias("delivery_pos", "d"))
     fair = (F.coalesce("d.extras.wides", F.lit(0)) == 0) & (F.coalesce("d.extras.noballs", F.lit(0)) == 0)
     fallen = F.filter("d.wickets", lambda w: ~w["kind"].eqNullSafe("retired hurt"))
     return rows.select(
-        "source_file", "innings_pos", "team", "over_pos", "delivery_pos", "d.batter", "d.bowler",
+        "source_file", "innings_pos", "team", "over_pos", "over", "delivery_pos", "d.batter", "d.bowler",
         F.coalesce("d.runs.total", F.lit(0)).alias("runs"),
         (F.col("delivery_pos").isNotNull() & fair).cast("int").alias("legal"),
         F.when(F.col("d.wickets").isNotNull(), F.size(fallen)).otherwise(0).alias("wickets"),
@@ -71,8 +71,8 @@ def reconcile_results(docs: DataFrame) -> DataFrame:
     )
 
 
-def net_run_rate(docs: DataFrame, final_matches: DataFrame, corrections: Corrections) -> DataFrame:
-    """Runs per over scored less runs per over conceded, per season and team, over decided matches."""
+def completed_matches(docs: DataFrame, final_matches: DataFrame, corrections: Corrections) -> DataFrame:
+    """Decided matches of two main innings by different teams: source_file, season and the innings' totals ``a`` and ``b``."""
     decided = final_matches.where(F.col("winning_team") != NO_RESULT).select("source_file", "season")
     scores = with_alias_rules(match_scores(docs).where(F.size("innings") == 2).join(decided, "source_file"), corrections, "team")
 
@@ -81,12 +81,18 @@ def net_run_rate(docs: DataFrame, final_matches: DataFrame, corrections: Correct
         balls = F.when(inn["wickets"] >= ALL_OUT, FULL_INNINGS).otherwise(inn["balls"])
         return F.struct(apply_rewrites(inn["team"], F.col("_team_rules")).alias("team"), inn["runs"].alias("runs"), balls.alias("balls"))
 
+    return scores.select("source_file", "season", side(0).alias("a"), side(1).alias("b")).where("a.team != b.team")
+
+
+def net_run_rate(docs: DataFrame, final_matches: DataFrame, corrections: Corrections) -> DataFrame:
+    """Runs per over scored less runs per over conceded, per season and team, over decided matches."""
+
     def view(own: str, other: str) -> Column:
         return F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
 
-    sides = scores.select("season", side(0).alias("a"), side(1).alias("b")).where("a.team != b.team")
     totals = (
-        sides.select("season", F.inline(F.array(view("a", "b"), view("b", "a"))))
+        completed_matches(docs, final_matches, corrections)
+        .select("season", F.inline(F.array(view("a", "b"), view("b", "a"))))
         .groupBy("season", F.col("own.team").alias("team"))
         .agg(
             F.count(F.lit(1)).alias("matches"),

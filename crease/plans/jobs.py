@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import careers, clean, correction_usage as usage, estimates, ingest, innings, match_reports, ratings, scores
+from crease.operators import careers, clean, correction_usage as usage, document_values, estimates, ingest, innings, match_reports, ratings, scores
 from crease.plans.warehouse import Warehouse, kept_root, session_warehouse
 from crease.sources import sinks
 from crease.sources.tables import CORRECTION_TABLES, read_table
@@ -56,6 +56,14 @@ def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return session_warehouse(spark, folder).quarantine()
 
 
+def document_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return document_values.document_fields(session_warehouse(spark, folder).contents())
+
+
+def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return document_values.reupload_changes(session_warehouse(spark, folder).contents())
+
+
 def abandoned_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.abandoned_rows(session_warehouse(spark, folder).corrections.abandoned_fixtures)
 
@@ -196,6 +204,19 @@ def match_winner_model(spark, folder):
     return model.match_winner_predictions(_final(spark, folder))
 
 
+def opponent_adjusted_ratings(spark, folder):
+    from crease.operators import ball_models
+
+    return ball_models.opponent_adjusted_ratings(session_warehouse(spark, folder).silver_deliveries())
+
+
+def chase_win_probability(spark, folder):
+    from crease.operators import ball_models
+
+    wh = session_warehouse(spark, folder)
+    return ball_models.chase_win_probability(wh.documents(), wh.final_matches(), wh.corrections)
+
+
 # -- delivery reports ---------------------------------------------------------
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return session_warehouse(spark, folder).silver_deliveries()

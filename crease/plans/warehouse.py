@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import clean, ingest
 from crease.sources import sinks
-from crease.sources.landed import current_documents
+from crease.sources.landed import current_documents, is_json_name, latest_versions
 from crease.sources.tables import Corrections, LeagueTables
 
 _LOCK = threading.RLock()
@@ -192,6 +192,11 @@ class Warehouse:
             "documents", lambda: current_documents(self.match_files()), partitioned=False, by_source_file=True
         )
 
+    def contents(self) -> DataFrame:
+        """The landed text of every usable document (not stored again)."""
+        usable = self.documents().where("parsed").select(F.col("source_file").alias("file_name"))
+        return latest_versions(self.match_files().where(is_json_name(F.col("file_name")))).join(usable, "file_name", "left_semi")
+
     def latest_files(self) -> DataFrame:
         """Name and latest change of every landed file, whatever its name (not stored, reads no content)."""
         return self.match_files().groupBy("file_name").agg(F.max("modified").alias("modified"))

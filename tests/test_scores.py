@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import scores
 from crease.plans import jobs
+from crease.plans.warehouse import session_warehouse
 from crease.sources.landed import parse_documents
 
 
@@ -60,7 +61,7 @@ def test_net_run_rate_counts_a_side_all_out_as_a_full_innings(spark, docs, odd_f
         [("runs.json", 1, "Ash"), ("wickets.json", 1, "Elm"), ("wrong.json", 1, None), ("tie.json", 1, "no_result"), ("short.json", 1, "Ash"), (None, 1, "match_abandoned")],
         "source_file string, season int, winning_team string",
     )
-    no_rules = jobs._wh(spark, odd_folder).corrections
+    no_rules = session_warehouse(spark, odd_folder).corrections
     no_rules = type(no_rules)(**(vars(no_rules) | {"name_aliases": no_rules.name_aliases.where("false")}))
     got = {r.team: tuple(r)[2:] for r in scores.net_run_rate(docs, final, no_rules).collect()}
     # Ash: 5 runs off 1 legal ball and 1 off 1; Elm: all out for 2, then 2 off 2 balls
