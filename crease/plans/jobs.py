@@ -12,13 +12,15 @@ and the progress of the streams there, for later sessions to go on from.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import careers, clean, correction_usage as usage, document_values, estimates, ingest, innings, match_reports, ratings, scores
+from crease.operators import careers, clean, correction_usage as usage, document_values, estimates, ingest, innings, match_reports, ratings, scores, season_outlook
 from crease.plans.warehouse import Warehouse, kept_root, session_warehouse
 from crease.sources import sinks
+from crease.sources.landed import current_documents
 from crease.sources.tables import CORRECTION_TABLES, read_table
 
 # Match shown by the single-match listings when no other is chosen.
@@ -204,6 +206,25 @@ def match_winner_model(spark, folder):
     return model.match_winner_predictions(_final(spark, folder))
 
 
+def match_table_at(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
+    """The final match table as the files that had landed by ``moment`` make it."""
+    wh = session_warehouse(spark, folder)
+    docs = current_documents(wh.match_files().where(F.col("modified") <= F.lit(moment)))
+    return clean.publish_matches(clean.clean_matches(ingest.ingest_matches(docs), wh.corrections), wh.corrections)
+
+
+def match_changes(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+    """What files landed after ``since`` changed in the final match table; by default, those of the last 30 days with files."""
+    if since is None:
+        latest = session_warehouse(spark, folder).match_files().agg(F.max("modified")).first()[0]
+        since = (latest or datetime.now()) - timedelta(days=30)
+    return season_outlook.match_changes(match_table_at(spark, folder, since), _final(spark, folder))
+
+
+def playoff_chances(spark, folder):
+    return season_outlook.playoff_chances(_final(spark, folder), session_warehouse(spark, folder).corrections.playoff_numbers)
+
+
 def opponent_adjusted_ratings(spark, folder):
     from crease.operators import ball_models
 
