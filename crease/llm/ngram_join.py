@@ -3,9 +3,9 @@
 Documents with equal sets form a class, and only classes are compared.  Two
 linked sets share all but a few shingles, so each set must show one of its
 rarest few in common with its partner; a hashed fifth of the shingles is enough
-to look for it.  Classes that meet there form groups.  Within a group the
-global shingle order is cut into fragments, the overlaps are counted in each
-fragment on its own, and the counts are added up for every pair.
+to look for it.  Classes that meet there form groups.  For each group the
+global shingle order is cut into fragments.  Tasks of their own count the
+overlaps in each fragment, and a shuffle adds the counts up for every pair.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ PERCENT = 85  # of the union that two linked sets share, at least
 SAMPLED = 5  # large sets are searched for by every fifth shingle
 SHARED = 127  # shingles that two linked large sets have in common, at least
 BLOCK_SETS = 500  # sets compared in one task; larger groups are compared block by block
-FRAGMENT = 4096  # shingles of the global order whose overlaps are counted at once
+FRAGMENT = 1_000_000  # shingles, about, that one task counts: its sets' share of one fragment of the global order
+COLUMNS = 4096  # different shingles multiplied at once
 
 
 def shingle_sets(batch: pa.RecordBatch, length: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -116,40 +117,88 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each pair of sets shares."""
-    order, owner = np.unique(np.concatenate(sets), return_inverse=True)[1], np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    common = np.bincount(order) > 1
+    total = np.zeros((len(sets), len(sets)), np.int32)
+    found, order = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    common = np.bincount(order, minlength=len(found)) > 1
     column = np.cumsum(common) - 1
     owner, order = owner[common[order]], column[order[common[order]]]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    by_fragment = np.argsort(order // FRAGMENT, kind="stable")
-    cuts = np.searchsorted(order[by_fragment] // FRAGMENT, np.arange(common.sum() // FRAGMENT + 2))
+    by_column = np.argsort(order, kind="stable")
+    cuts = np.searchsorted(order[by_column], np.arange(0, common.sum() + COLUMNS, COLUMNS))
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-        part = by_fragment[start:end]
-        if len(part):
-            held = np.zeros((len(sets), min(FRAGMENT, int(common.sum()))), np.float32)
-            held[owner[part], order[part] % FRAGMENT] = 1
-            total += held @ held.T
+        part = by_column[start:end]
+        held = np.zeros((len(sets), min(COLUMNS, int(common.sum()))), np.float32)
+        held[owner[part], order[part] % COLUMNS] = 1
+        total += (held @ held.T).astype(np.int32)
     return total
 
 
-def _linked(key: tuple, table: pa.Table, percent: int) -> pa.Table:
-    """Links among the sets of one tile; each set gets the smallest one it reaches there and its linked documents."""
+def fragment_overlaps(table: pa.Table) -> pa.Table:
+    """Overlaps among the sets of one tile within one fragment of the shingle order, a row of counts for each set."""
+    table = table.sort_by("set_id")  # all fragments of a tile count its sets in the same order
     lists = table.column("shingles").combine_chunks()
-    sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    ids, blocks, copies = (table.column(c).to_numpy() for c in ("set_id", "block", "copies"))
-    shared = overlaps(sets)
-    sizes = np.array([len(x) for x in sets])
+    counts = overlaps(np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]))
+    return table.drop_columns(["shingles", "fragment"]).append_column("shared", pa.array([row.tobytes() for row in counts], pa.binary()))
+
+
+def tile_links(key: tuple, batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Add up the overlaps of a tile's fragments for every pair, and link its sets.
+
+    Each set gets the smallest one it reaches in the tile and its number of linked documents.
+    """
+    sets, totals = {}, {}
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("set_id", "n", "copies", "block", "shared"))
+        for set_id, *facts, shared in zip(*columns, strict=True):
+            counts = np.frombuffer(shared, np.int32)
+            sets[set_id] = facts
+            totals[set_id] = totals[set_id] + counts if set_id in totals else counts
+    ids = np.array(sorted(sets))
+    sizes, copies, blocks = np.array([sets[i] for i in ids.tolist()]).T
+    shared = np.stack([totals[i] for i in ids.tolist()]).astype(np.int64)
     links = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(links, False)
     if key[1].as_py() != key[2].as_py():
         links &= blocks[:, None] != blocks  # pairs within a block are compared in its own tile
-    roots = ids.copy()
+    roots = ids
     while True:
         lower = np.minimum(roots, np.where(links, roots, np.iinfo(np.int64).max).min(axis=1))
         if (lower == roots).all():
             break
         roots = lower
-    return pa.table({"set_id": ids, "root": roots, "links": links @ copies})
+    yield pa.RecordBatch.from_pydict({"set_id": ids, "root": roots, "links": links @ copies})
+
+
+def group_links(sampled: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (set_id, root, links) within groups, from one text of each set with its group's ``blocks`` and ``fragments``.
+
+    The shingle order is cut into fragments, each counted in a task of its own
+    for every pair of blocks; a second shuffle brings a pair's counts together.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets, fragments = shingle_sets(batch, length), batch.column("fragments").to_pylist()
+            rows = np.repeat(np.arange(len(sets)), fragments)
+            bounds = [np.array([k * 2**64 // n for k in range(1, n)], np.uint64) for n in fragments]
+            parts = [part for own, at in zip(sets, bounds, strict=True) for part in np.split(own, np.searchsorted(own, at))]
+            number = pa.array(np.concatenate([np.arange(n) for n in fragments]), pa.int64())
+            yield batch.drop_columns(["text", "fragments"]).take(pa.array(rows)).append_column("fragment", number).append_column("shingles", _lists(parts))
+
+    fields = "set_id bigint, n bigint, copies bigint, group bigint, blocks bigint, block bigint"
+    parts = sampled.select("text", "fragments", *(f.split()[0] for f in fields.split(", "))).mapInArrow(cut, f"{fields}, fragment bigint, shingles array<bigint>")
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
+    tiles = parts.select("*", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    counted = "set_id bigint, n bigint, copies bigint, group bigint, block bigint, low bigint, high bigint, shared binary"
+
+    def count(table: pa.Table) -> pa.Table:
+        return fragment_overlaps(table)
+
+    def link(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tile_links(key, batches, percent)
+
+    partial = tiles.groupBy("group", "low", "high", "fragment").applyInArrow(count, counted)
+    return partial.groupBy("group", "low", "high").applyInArrow(link, "set_id bigint, root bigint, links bigint")
 
 
 def linked_rows(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -163,31 +212,26 @@ def linked_rows(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PER
     signed = signatures(texts, length, percent)
     rows = signed.drop("shown").checkpoint()  # the shingles shown are too many to store
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample"), F.first("n").alias("n")
     ).checkpoint()
     groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]), percent)
     members = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")).unionByName(
         groups.select(F.col("root").alias("set_id"), F.col("root").alias("group")).distinct()
     )
-    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    chosen = classes.join(members, "set_id").join(blocks, "group").select(
-        "sample.*", "set_id", "copies", "group", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")
+    grouped = classes.join(members, "set_id")
+    # a tile holds the sets of two blocks; each of its fragments has about FRAGMENT shingles
+    blocks = grouped.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"), F.sum("n").alias("shingles")).select(
+        "group", "blocks", F.ceil(F.col("shingles") * F.least("blocks", F.lit(2)) / F.col("blocks") / FRAGMENT).alias("fragments")
+    )
+    chosen = grouped.join(blocks, "group").select(
+        "sample.*", "set_id", "n", "copies", "group", "blocks", "fragments", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")
     )
     same_text = (texts["text_id"] == chosen["text_id"]) & texts["doc_id"].eqNullSafe(chosen["doc_id"])
-    sampled = texts.join(chosen, same_text).select("text", "set_id", "copies", "group", "blocks", "block")
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.drop_columns(["text"]).append_column("shingles", _lists(shingle_sets(batch, length)))
-
-    fields = "set_id bigint, copies bigint, group bigint, blocks bigint, block bigint, shingles array<bigint>"
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    tiles = sampled.mapInArrow(full, fields).dropDuplicates(["set_id"]).select("*", other)
-    tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = tiles.groupBy("group", "low", "high").applyInArrow(lambda key, table: _linked(key, table, percent), "set_id bigint, root bigint, links bigint").checkpoint()
+    sampled = texts.join(chosen, same_text).drop(texts["doc_id"], texts["text_id"], chosen["doc_id"], chosen["text_id"])
+    links = group_links(sampled.dropDuplicates(["set_id"]), length, percent).checkpoint()
 
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    linked = classes.drop("sample").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    linked = classes.drop("sample", "n").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = linked.groupBy("root").agg(F.min("first").alias("first"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     known = linked.drop("first").join(named, "root").join(counts, "set_id", "left").select(
