@@ -238,6 +238,13 @@ def chase_win_probability(spark, folder):
     return ball_models.chase_win_probability(wh.documents(), wh.final_matches(), wh.corrections)
 
 
+def scoring_resources(spark, folder):
+    from crease.operators import scoring_resources as resources
+
+    wh = session_warehouse(spark, folder)
+    return resources.scoring_resources(wh.documents(), wh.final_matches(), wh.corrections)
+
+
 # -- delivery reports ---------------------------------------------------------
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return session_warehouse(spark, folder).silver_deliveries()
