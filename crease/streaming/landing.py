@@ -15,8 +15,9 @@ greatest content), and the columns a table needs are written over those buckets'
 partitions.  A re-landed file thus
 replaces its earlier rows, an older row arriving late changes nothing, and
 the work per batch is proportional to the buckets it touches, not to the
-whole archive.  Result tables that sum over all files (season points,
-innings totals) are re-added from the small per-bucket partials.
+whole archive.  Results that sum over all files (season points, innings
+totals) are re-added from the small per-bucket partials, and only the rows
+that a batch changed are stored (``RunningTotals``).
 
 Restarts: the stream's checkpoint records which source files each batch
 took; a replayed batch overwrites its own log partitions and rebuilds the
@@ -64,8 +65,8 @@ class LandingLog:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(f"{landing_path.rstrip('/')}/{glob}")
 
-    def run(self, stream: DataFrame, refresh: Callable[["LandingLog", list[int]], None]) -> None:
-        """Log every file available now; after each batch refresh the buckets it touched."""
+    def run(self, stream: DataFrame, refresh: Callable[["LandingLog", list[int], int], None]) -> None:
+        """Log every file available now; after each batch refresh the buckets it touched, given with the batch's number."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             files = parse_documents(latest_versions(batch), "content").withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -80,7 +81,7 @@ class LandingLog:
             # at most `buckets` small values
             touched = sorted(r[0] for r in logged.select(BUCKET_COLUMN).distinct().collect())
             if touched:
-                refresh(self, touched)
+                refresh(self, touched, batch_id)
 
         query = (
             stream.writeStream.foreachBatch(write_batch)
@@ -143,6 +144,49 @@ class LandingLog:
         self.replace_buckets("bronze_deliveries", self.with_bucket(ingest.ingest_deliveries(docs)), touched)
 
 
+class RunningTotals:
+    """One row of totals per key, kept as the rows that each batch changed.
+
+    A batch first stores its changed rows, then a marker file.  Readers take
+    each key's newest row from marked batches, so they see all of a batch or
+    none of it, and a stop at any point leaves the table as it was.
+    """
+
+    def __init__(self, log: LandingLog, name: str, keys: str, totals: str):
+        self.spark = log.spark
+        self.keys = [k.split()[0] for k in keys.split(", ")]
+        self.changes, self.finished = log.path(name), log.path(f"{name}_finished")
+        self.schemas = {self.changes: f"{keys}, total struct<{totals}>", self.finished: "done boolean"}
+        for path, schema in self.schemas.items():  # so that there is a table to read before the first batch
+            self.spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
+
+    def _stored(self, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{self.schemas[path]}, {BATCH_COLUMN} bigint").parquet(path)
+
+    def _newest(self) -> DataFrame:
+        """Each key's ``total``; NULL for keys that are gone."""
+        marked = self._stored(self.changes).join(self._stored(self.finished).select(BATCH_COLUMN), BATCH_COLUMN)
+        newest = F.max(F.struct(BATCH_COLUMN, "total"))["total"]
+        return marked.groupBy(*self.keys).agg(newest.alias("total"))
+
+    def read(self) -> DataFrame:
+        return self._newest().where("total IS NOT NULL").select(*self.keys, "total.*")
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the table's contents.  A batch that was finished before, and is replayed, changes nothing."""
+        if not self._stored(self.finished).where(F.col(BATCH_COLUMN) == batch_id).isEmpty():
+            return
+        kind = self._stored(self.changes).schema["total"].dataType
+        new = rows.select(*self.keys, F.struct(*kind.names).cast(kind).alias("total"), F.lit(True).alias("is_new"))
+        both = new.unionByName(self._newest().withColumn("is_new", F.lit(False))).groupBy(*self.keys).agg(
+            F.max(F.when(F.col("is_new"), F.col("total"))).alias("total"), F.max(F.when(~F.col("is_new"), F.col("total"))).alias("old")
+        )
+        changed = both.where(~F.col("total").eqNullSafe(F.col("old"))).drop("old")
+        changed.write.mode("overwrite").parquet(f"{self.changes}/{BATCH_COLUMN}={batch_id}")
+        marker = self.spark.createDataFrame([(True,)], self.schemas[self.finished])
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.finished}/{BATCH_COLUMN}={batch_id}")
+
+
 def points_partials(log: LandingLog, bronze: DataFrame, corrections: Corrections) -> DataFrame:
     """Wins per (bucket, season, canonical winner) of the bucket's current files.
 
@@ -176,7 +220,7 @@ def ingest_matches_stream(spark: SparkSession, landing_path: str, root: str, glo
                           max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bronze matches kept current from a landing folder; returns the stored table."""
     log = LandingLog(spark, root, buckets)
-    log.run(log.source(landing_path, glob, max_files_per_trigger), LandingLog.rebuild_bronze_matches)
+    log.run(log.source(landing_path, glob, max_files_per_trigger), lambda log, touched, _: log.rebuild_bronze_matches(touched))
     return log.read("bronze_matches", ingest.BRONZE_MATCH_COLUMNS)
 
 
@@ -184,7 +228,7 @@ def ingest_deliveries_stream(spark: SparkSession, landing_path: str, root: str,
                              max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Bronze deliveries kept current from a landing folder; returns the stored table."""
     log = LandingLog(spark, root, buckets)
-    log.run(log.source(landing_path, glob, max_files_per_trigger), LandingLog.rebuild_bronze_deliveries)
+    log.run(log.source(landing_path, glob, max_files_per_trigger), lambda log, touched, _: log.rebuild_bronze_deliveries(touched))
     return log.read("bronze_deliveries", ingest.BRONZE_DELIVERY_COLUMNS)
 
 
@@ -195,10 +239,10 @@ def season_points_stream(spark: SparkSession, landing_path: str, root: str, corr
 
     Per batch: the touched buckets' bronze rows and win partials are rebuilt,
     then the league table is re-added from the partials (one small row per
-    bucket, season and team) and replaced.
+    bucket, season and team) and its changed rows are stored.
     """
 
-    def refresh(log: LandingLog, touched: list[int]) -> None:
+    def refresh(log: LandingLog, touched: list[int], batch_id: int) -> None:
         log.rebuild_bronze_matches(touched)
         bronze = log.read("bronze_matches", ingest.BRONZE_MATCH_COLUMNS, touched)
         log.replace_buckets("points_partials", points_partials(log, bronze, corrections), touched)
@@ -208,13 +252,12 @@ def season_points_stream(spark: SparkSession, landing_path: str, root: str, corr
             .agg(F.sum("matches_won").alias("matches_won"))
             .withColumn("points", F.col("matches_won") * 2)
         )
-        totals.write.mode("overwrite").parquet(log.path("season_points"))
+        points.update(totals, batch_id)
 
     log = LandingLog(spark, root, buckets)
+    points = RunningTotals(log, "season_points", "season int, winning_team string", "matches_won: bigint, points: bigint")
     log.run(log.source(landing_path, glob, max_files_per_trigger), refresh)
-    return spark.read.parquet(log.path("season_points")).select(
-        F.col("season").cast("int"), "winning_team", F.col("matches_won").cast("long"), F.col("points").cast("long")
-    )
+    return points.read()
 
 
 def innings_totals_stream(spark: SparkSession, landing_path: str, root: str, corrections: Corrections,
@@ -227,7 +270,7 @@ def innings_totals_stream(spark: SparkSession, landing_path: str, root: str, cor
     the partials are added up.
     """
 
-    def refresh(log: LandingLog, touched: list[int]) -> None:
+    def refresh(log: LandingLog, touched: list[int], batch_id: int) -> None:
         log.rebuild_bronze_deliveries(touched)
         bronze = log.read("bronze_deliveries", ingest.BRONZE_DELIVERY_COLUMNS, touched)
         log.replace_buckets("innings_partials", innings_partials(log, bronze, corrections), touched)
@@ -237,15 +280,11 @@ def innings_totals_stream(spark: SparkSession, landing_path: str, root: str, cor
             (F.count_distinct("player_out") - 1).alias("wicket"),
             F.max("over").alias("over"),
         )
-        totals.write.mode("overwrite").parquet(log.path("innings_totals"))
+        innings.update(totals, batch_id)
 
     log = LandingLog(spark, root, buckets)
-    log.run(log.source(landing_path, glob, max_files_per_trigger), refresh)
-    return spark.read.parquet(log.path("innings_totals")).select(
-        F.col("season").cast("int"),
-        F.col("match_no").cast("int"),
-        "team",
-        F.col("runs_scored").cast("long"),
-        F.col("wicket").cast("long"),
-        F.col("over").cast("int"),
+    innings = RunningTotals(
+        log, "innings_totals", "season int, match_no int, team string", "runs_scored: bigint, wicket: bigint, over: int"
     )
+    log.run(log.source(landing_path, glob, max_files_per_trigger), refresh)
+    return innings.read()

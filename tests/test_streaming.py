@@ -130,3 +130,23 @@ def test_each_batch_parses_only_its_own_files(spark, landed_parts):
         counts = dict(files.collect())
         assert counts == written | {i: len(set(part["file_name"].to_pylist()))}
         written = counts
+
+
+def test_totals_store_changes_and_survive_a_stop(spark):
+    log = landing.LandingLog(spark, sinks.new_table_folder(spark, "stream_test_running"))
+    open_totals = lambda: landing.RunningTotals(log, "wins", "season int, team string", "won: bigint")
+    table = lambda rows: spark.createDataFrame(rows, "season int, team string, won bigint")
+    totals = open_totals()
+    assert totals.read().isEmpty()
+    totals.update(table([(1, "Ash", 2), (1, None, 1), (2, "Elm", 3)]), 0)
+    second = [(1, "Ash", 2), (1, None, 4), (3, "Oak", 1)]
+    totals.update(table(second), 1)
+    assert _rows(open_totals().read()) == _rows(table(second))
+    stored = spark.read.parquet(f"{totals.changes}/{landing.BATCH_COLUMN}=1")
+    assert {(r.season, r.team, r.total and r.total.won) for r in stored.collect()} == {(1, None, 4), (2, "Elm", None), (3, "Oak", 1)}
+    # a batch that stopped before its marker was written is not seen, and its next run replaces what it left
+    stored.write.parquet(f"{totals.changes}/{landing.BATCH_COLUMN}=2")
+    assert _rows(open_totals().read()) == _rows(table(second))
+    totals.update(table(second[:1]), 2)
+    totals.update(table([]), 2)  # replayed after it was finished
+    assert _rows(open_totals().read()) == _rows(table(second[:1]))
