@@ -64,7 +64,8 @@ def signatures(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERC
     """Per row: the size and id of its shingle set, and the shingles by which partners are searched.
 
     Small sets show all shingles, large ones a hashed part, and those in
-    between both; the lowest bit tells the two kinds apart.
+    between both; the lowest bit tells the two kinds apart.  ``sampled``
+    counts those of the hashed part, ``whole`` the others.
     """
     large = -(-100 * SHARED // percent)
 
@@ -79,14 +80,26 @@ def signatures(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERC
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(batch, length)
-            columns = [batch.column("doc_id"), batch.column("text_id"), pa.array([len(x) for x in sets], pa.int64()), _set_ids(sets), _lists([shown(x) for x in sets])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "n", "set_id", "shown"])
+            parts = [shown(x) for x in sets]
+            sampled = [int((x & np.uint64(1)).sum()) for x in parts]
+            counts = [[len(x) for x in sets], [len(x) - k for x, k in zip(parts, sampled, strict=True)], sampled]
+            columns = [batch.column("doc_id"), batch.column("text_id"), *(pa.array(c, pa.int64()) for c in counts), _set_ids(sets), _lists(parts)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "n", "whole", "sampled", "set_id", "shown"])
 
-    return docs.mapInArrow(task, "doc_id bigint, text_id bigint, n bigint, set_id bigint, shown array<bigint>")
+    return docs.mapInArrow(task, "doc_id bigint, text_id bigint, n bigint, whole bigint, sampled bigint, set_id bigint, shown array<bigint>")
 
 
-def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Groups (node, root) of sets that may be linked, from ``sets`` (set_id, n, shown), one row each.
+def shared_shingles(shown: DataFrame) -> DataFrame:
+    """Rows (set_id, shingle, holders) of the shingles that several sets show, from ``shown`` (set_id, shown), one row each.
+
+    Most shingles stand in one set alone, so they cross the network once, to be counted and kept or dropped there.
+    """
+    rows = shown.select("set_id", F.explode("shown").alias("shingle"))
+    return rows.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1")
+
+
+def candidate_groups(sets: DataFrame, shown: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Groups (node, root) of sets that may be linked, from ``sets`` (set_id, n, whole, sampled) and ``shown`` (set_id, shown), one row each.
 
     At 85 %, a set of n shingles misses at most m = 15 % of n in any partner.  So of its
     shown shingles, taken from the rarest on, the first m + 1 hold one in common
@@ -94,18 +107,14 @@ def candidate_groups(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     sample, hardly more than the same 15 % are missed: by Hoeffding's bound,
     the chance of more than the margin on top is below 10^-12.
     """
-    rows = sets.select("set_id", F.explode("shown").alias("shingle"))
-    held = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     kind = F.col("shingle").bitwiseAND(F.lit(1))
-    large = F.size(F.filter("shown", lambda x: x.bitwiseAND(F.lit(1)) == 1))
-    parts = F.explode(F.array(F.struct(F.lit(0).alias("kind"), (F.size("shown") - large).alias("shown")), F.struct(F.lit(1).alias("kind"), large.alias("shown"))))
-    shown = sets.select("set_id", "n", parts.alias("part")).select("set_id", "n", "part.*")
     own = Window.partitionBy("set_id", "kind")
     shared = (
-        rows.join(held, "shingle").withColumn("kind", kind)
+        shared_shingles(shown).withColumn("kind", kind)
         .withColumn("shared", F.count(F.lit(1)).over(own))
         .withColumn("rank", F.row_number().over(own.orderBy("holders", "shingle")))
-        .join(shown, ["set_id", "kind"])
+        .join(sets.select("set_id", "n", "whole", "sampled"), "set_id")
+        .withColumn("shown", F.when(kind == 1, F.col("sampled")).otherwise(F.col("whole")))
     )
     missable = F.floor(F.col("n") * (100 - percent) / 100)
     sampled = F.floor(F.col("shown") * (100 - percent) / 100 + F.sqrt(F.col("shown") * math.log(1e12) / 2))
@@ -212,9 +221,9 @@ def linked_rows(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PER
     signed = signatures(texts, length, percent)
     rows = signed.drop("shown").checkpoint()  # the shingles shown are too many to store
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample"), F.first("n").alias("n")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_id", "doc_id")).alias("sample"), *(F.first(c).alias(c) for c in ("n", "whole", "sampled"))
     ).checkpoint()
-    groups = candidate_groups(signed.where("set_id IS NOT NULL").select("set_id", "n", "shown").dropDuplicates(["set_id"]), percent)
+    groups = candidate_groups(classes, signed.where("set_id IS NOT NULL").select("set_id", "shown").dropDuplicates(["set_id"]), percent)
     members = groups.select(F.col("node").alias("set_id"), F.col("root").alias("group")).unionByName(
         groups.select(F.col("root").alias("set_id"), F.col("root").alias("group")).distinct()
     )
@@ -231,7 +240,7 @@ def linked_rows(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PER
     links = group_links(sampled.dropDuplicates(["set_id"]), length, percent).checkpoint()
 
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    linked = classes.drop("sample", "n").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    linked = classes.select("set_id", "first", "copies").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = linked.groupBy("root").agg(F.min("first").alias("first"))
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     known = linked.drop("first").join(named, "root").join(counts, "set_id", "left").select(
