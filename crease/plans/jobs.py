@@ -205,7 +205,7 @@ def match_winner_model(spark, folder):
 def match_table_at(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
     """The final match table as the files that had landed by ``moment`` make it."""
     wh = session_warehouse(spark, folder)
-    docs = current_documents(wh.match_files().where(F.col("modified") <= F.lit(moment)))
+    docs = current_documents(wh.match_files().where(F.col("modified") <= F.lit(moment)), wh.bucket_count)
     return clean.publish_matches(clean.clean_matches(ingest.ingest_matches(docs), wh.corrections), wh.corrections)
 
 

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +61,9 @@ def session_warehouse(spark: SparkSession, folder: str) -> "Warehouse":
 
 
 # Part of every fingerprint: a change in how layers are built invalidates them.
-LAYOUT_VERSION = "layers-2"
+LAYOUT_VERSION = "layers-3"
+# Stored bytes of landed files for one bucket.  Their deliveries take about 150 times as much while a task sorts them.
+BUCKET_BYTES = 6_000_000
 
 
 class Warehouse:
@@ -79,8 +82,8 @@ class Warehouse:
         """The session's warehouse for ``folder``.
 
         ``buckets`` sets how many buckets the tables clustered by source file
-        use (default: ``spark.sql.shuffle.partitions``); size it so that one
-        bucket of parsed documents is a few hundred megabytes.
+        use.  By default their number grows with the landed files, from
+        ``spark.sql.shuffle.partitions`` on, so that a bucket stays small.
         """
         key = (_session_key(spark), folder, root, buckets)
         with _LOCK:
@@ -99,6 +102,10 @@ class Warehouse:
         return f"{self.root}/{name}", f"crease_{name}_{tag}"
 
     # -- helpers ---------------------------------------------------------
+    @cached_property
+    def bucket_count(self) -> int:
+        return self.buckets or max(sinks.bucket_count(self.spark), -(-self.tables.match_file_bytes() // BUCKET_BYTES))
+
     @property
     def corrections(self) -> Corrections:
         return self.tables.corrections()
@@ -129,8 +136,7 @@ class Warehouse:
             self._record_fingerprint(name, "unfinished")  # a stopped write must not pass for a stored layer
             columns = columns or tuple(df.columns)
             if by_source_file:
-                buckets = self.buckets or sinks.bucket_count(self.spark)
-                sinks.write_bucketed(df, path, table, buckets, by_season=partitioned)
+                sinks.write_bucketed(df, path, table, self.bucket_count, by_season=partitioned)
                 stored = sinks.read_registered(self.spark, table, columns)
             elif partitioned:
                 sinks.write_bronze(df, path)
@@ -150,7 +156,7 @@ class Warehouse:
         return self._fingerprint
 
     def _current_fingerprint(self) -> str:
-        return f"{LAYOUT_VERSION};{self.tables.fingerprint()}"
+        return f"{LAYOUT_VERSION};{self.bucket_count} buckets;{self.tables.fingerprint()}"
 
     def _fingerprint_path(self, name: str) -> str:
         return f"{self.root}/_built_from/{name}"
@@ -174,8 +180,7 @@ class Warehouse:
         self._paths[name] = path
         if by_source_file:
             if not self.spark.catalog.tableExists(table):
-                buckets = self.buckets or sinks.bucket_count(self.spark)
-                sinks.register_bucketed(self.spark, table, path, buckets, by_season=partitioned)
+                sinks.register_bucketed(self.spark, table, path, self.bucket_count, by_season=partitioned)
             stored = self.spark.table(table)
             return sinks.read_registered(self.spark, table, columns or tuple(stored.columns))
         if partitioned:
@@ -189,13 +194,13 @@ class Warehouse:
     def documents(self) -> DataFrame:
         """Parsed current ``.json`` documents, stored with their nested layout."""
         return self._store(
-            "documents", lambda: current_documents(self.match_files()), partitioned=False, by_source_file=True
+            "documents", lambda: current_documents(self.match_files(), self.bucket_count), partitioned=False, by_source_file=True
         )
 
     def contents(self) -> DataFrame:
         """The landed text of every usable document (not stored again)."""
         usable = self.documents().where("parsed").select(F.col("source_file").alias("file_name"))
-        return latest_versions(self.match_files().where(is_json_name(F.col("file_name")))).join(usable, "file_name", "left_semi")
+        return latest_versions(self.match_files().where(is_json_name(F.col("file_name"))), self.bucket_count).join(usable, "file_name", "left_semi")
 
     def latest_files(self) -> DataFrame:
         """Name and latest change of every landed file, whatever its name (not stored, reads no content)."""

@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from crease.sources.schema import CORRUPT_COLUMN, DOCUMENT, DOCUMENT_WITH_CORRUPT
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
+def latest_versions(files: DataFrame, slices: int | None = None) -> DataFrame:
     """One row per ``file_name``: the latest ``modified``, then greatest ``content``.
 
     Written as ``row_number() = 1`` so that Spark limits each name to one row
     on the map side before the shuffle (a partial window group limit), which
-    drops repeated landings before they cross the network.
+    drops repeated landings before they cross the network.  That sorts whole
+    texts in the reading tasks too.  With ``slices``, names are dealt into that
+    many tasks first, so that the texts a task sorts stay few in a large archive.
     """
+    if slices:
+        files = files.repartition(slices, "file_name")
     order = Window.partitionBy("file_name").orderBy(F.col("modified").desc_nulls_last(), F.col("content").desc_nulls_last())
     return files.withColumn("_version", F.row_number().over(order)).where(F.col("_version") == 1).drop("_version")
 
@@ -65,9 +69,9 @@ def parse_documents(latest: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def current_documents(files: DataFrame) -> DataFrame:
-    """Parsed current versions of all ``.json`` files (usable or not)."""
-    return parse_documents(latest_versions(files.where(is_json_name(F.col("file_name")))))
+def current_documents(files: DataFrame, slices: int | None = None) -> DataFrame:
+    """Parsed current versions of all ``.json`` files (usable or not), in ``slices`` tasks if given."""
+    return parse_documents(latest_versions(files.where(is_json_name(F.col("file_name"))), slices))
 
 
 def landed_files_from_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -123,6 +123,11 @@ class LeagueTables:
             F.col("content").cast("string").alias("content"),
         )
 
+    def match_file_bytes(self) -> int:
+        """Stored size of the landed files."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder.rstrip('/')}/match_files.parquet")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
     def fingerprint(self) -> str:
         """A summary of the input files: per table, file count, total bytes and latest change.
 

@@ -59,3 +59,14 @@ def test_versions_limited_before_the_shuffle(spark, small_folder):
 
     text = plan_text(current_documents(Warehouse.open(spark, small_folder).match_files()))
     assert "WindowGroupLimit [file_name" in text and "Partial" in text
+
+
+def test_stored_layers_get_more_buckets_as_the_archive_grows(spark, odd_folder, monkeypatch):
+    from crease.plans import warehouse
+
+    monkeypatch.setattr(warehouse, "BUCKET_BYTES", 40_000)
+    wh = Warehouse(spark, odd_folder)
+    assert wh.bucket_count == -(-wh.tables.match_file_bytes() // 40_000) > 8
+    stored = wh.bronze_deliveries().inputFiles()
+    bucket = [(f.split("season=")[1].split("/")[0], f.rsplit("_", 1)[1][:5]) for f in stored]
+    assert len(bucket) == len(set(bucket))  # each task wrote one bucket
