@@ -70,3 +70,10 @@ def test_stored_layers_get_more_buckets_as_the_archive_grows(spark, odd_folder,
     stored = wh.bronze_deliveries().inputFiles()
     bucket = [(f.split("season=")[1].split("/")[0], f.rsplit("_", 1)[1][:5]) for f in stored]
     assert len(bucket) == len(set(bucket))  # each task wrote one bucket
+
+
+@pytest.mark.parametrize("name", ["wide_adjusted_balls", "innings_last_ball", "innings_summary"])
+def test_innings_are_sorted_in_as_many_tasks_as_there_are_buckets(spark, small_folder, name):
+    wh = Warehouse.open(spark, small_folder)
+    text = plan_text(getattr(jobs, name)(spark, small_folder))
+    assert f", {wh.bucket_count}), REPARTITION_BY_NUM" in text
