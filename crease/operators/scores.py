@@ -108,7 +108,8 @@ def player_impact(docs: DataFrame, final_matches: DataFrame) -> DataFrame:
     """Runs each player added with the bat or saved with the ball, against the average from the same position.
 
     A position is the innings with the legal balls and wickets before the
-    delivery; there are a few thousand, however many matches were played.
+    delivery; there are a few thousand, however many matches were played, so
+    their averages are sent to the deliveries.
     """
     innings = Window.partitionBy("source_file", "innings_pos")
     order = innings.orderBy("over_pos", "delivery_pos")
@@ -123,7 +124,7 @@ def player_impact(docs: DataFrame, final_matches: DataFrame) -> DataFrame:
     expected = rows.groupBy("position").agg(F.avg("to_come").alias("expected"))
     after = expected.select(F.col("position").alias("next"), F.col("expected").alias("expected_next"))
     valued = (
-        rows.withColumn("next", F.lead("position").over(order)).join(expected, "position").join(after, "next", "left")
+        rows.withColumn("next", F.lead("position").over(order)).join(F.broadcast(expected), "position").join(F.broadcast(after), "next", "left")
         .withColumn("value", F.col("runs") + F.coalesce("expected_next", F.lit(0.0)) - F.col("expected"))
     )
 

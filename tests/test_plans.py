@@ -77,3 +77,8 @@ def test_innings_are_sorted_in_as_many_tasks_as_there_are_buckets(spark, small_f
     wh = Warehouse.open(spark, small_folder)
     text = plan_text(getattr(jobs, name)(spark, small_folder))
     assert f", {wh.bucket_count}), REPARTITION_BY_NUM" in text
+
+
+def test_player_impact_does_not_shuffle_deliveries(spark, small_folder):
+    text = plan_text(jobs.player_impact(spark, small_folder))
+    assert "SortMergeJoin [position" not in text and "SortMergeJoin [next" not in text
