@@ -37,12 +37,14 @@ from crease.operators import clean, ingest
 from crease.operators.match_reports import decided
 from crease.sources.landed import is_json_name, latest_versions, parse_documents
 from crease.sources.schema import LANDED_FILE
+from crease.sources.sinks import bucket_count
 from crease.sources.tables import Corrections
 
 BATCH_COLUMN = "landing_batch"
 BUCKET_COLUMN = "file_bucket"
 PLACEHOLDER_COLUMN = "bucket_placeholder"
 DEFAULT_BUCKETS = 64
+SLICE_BYTES = 128_000_000
 
 
 def file_bucket(name: Column, buckets: int) -> Column:
@@ -69,7 +71,7 @@ class LandingLog:
         """Log every file available now; after each batch refresh the buckets it touched, given with the batch's number."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            files = parse_documents(latest_versions(batch), "content").withColumn(BATCH_COLUMN, F.lit(batch_id))
+            files = parse_documents(latest_versions(batch, self.slices(batch)), "content").withColumn(BATCH_COLUMN, F.lit(batch_id))
             files = self.with_bucket(files)
             (
                 files.write.mode("overwrite")
@@ -91,6 +93,11 @@ class LandingLog:
         )
         query.awaitTermination()
 
+    def slices(self, batch: DataFrame) -> int:
+        """In how many tasks to sort and parse a batch, so that each holds about ``SLICE_BYTES`` of text."""
+        text = batch.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+        return max(bucket_count(self.spark), -(-text // SLICE_BYTES))
+
     # -- stored state ---------------------------------------------------
     def current_files(self, touched: list[int]) -> DataFrame:
         """Current version of each logged file of the touched buckets, parsed (the bucket filter prunes the rest).

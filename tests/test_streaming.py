@@ -150,3 +150,11 @@ def test_totals_store_changes_and_survive_a_stop(spark):
     totals.update(table(second[:1]), 2)
     totals.update(table([]), 2)  # replayed after it was finished
     assert _rows(open_totals().read()) == _rows(table(second[:1]))
+
+
+def test_large_batches_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(landing, "SLICE_BYTES", 100)
+    log = landing.LandingLog(spark, sinks.new_table_folder(spark, "stream_test_slices"))
+    batch = spark.createDataFrame([(f"{i}.json", "x" * 50) for i in range(41)], "file_name string, content string")
+    assert log.slices(batch) == 21
+    assert log.slices(batch.limit(0)) == 8
