@@ -102,9 +102,12 @@ class LandingLog:
     def current_files(self, touched: list[int]) -> DataFrame:
         """Current version of each logged file of the touched buckets, parsed (the bucket filter prunes the rest).
 
-        The batch that holds it is found first, from the names, times and texts alone.
+        The batch that holds it is found first, from the names, times and texts alone.  A batch logs one
+        version of a file, so after a first load there is nothing to choose from, and no document is moved.
         """
         log = self.spark.read.parquet(self.log_path).where(F.col(BUCKET_COLUMN).isin(touched))
+        if len(log.select(BATCH_COLUMN).distinct().take(2)) < 2:
+            return log.select("source_file", "modified", "parsed", "doc")
         newest = log.groupBy("source_file").agg(F.max_by(BATCH_COLUMN, F.struct("modified", "content")).alias(BATCH_COLUMN))
         return log.join(newest, ["source_file", BATCH_COLUMN]).select("source_file", "modified", "parsed", "doc")
 

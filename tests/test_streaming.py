@@ -158,3 +158,12 @@ def test_large_batches_are_parsed_in_more_tasks(spark, monkeypatch):
     batch = spark.createDataFrame([(f"{i}.json", "x" * 50) for i in range(41)], "file_name string, content string")
     assert log.slices(batch) == 21
     assert log.slices(batch.limit(0)) == 8
+
+
+def test_a_first_load_moves_no_document(spark, landed_parts):
+    root, landing_dir = sinks.new_table_folder(spark, "stream_test_first"), tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    _land(landing_dir, landed_parts[0], "part-0.parquet")
+    landing.ingest_deliveries_stream(spark, landing_dir, root)
+    log = landing.LandingLog(spark, root)
+    plan = log.current_files(list(range(log.buckets)))._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
