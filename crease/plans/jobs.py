@@ -317,14 +317,14 @@ def phase_summary(spark, folder):
 
 
 def publish_scorecards(spark, folder, season: int | None = None, match_no: int | None = None, output: str | None = None):
-    """Write one JSON document per match, of every match or of those chosen, and return them as stored."""
+    """Write one JSON document per match, of every match or of those chosen, and return them as stored (gzip-compressed)."""
     d = _silver(spark, folder)
     for column, value in (("season", season), ("match_no", match_no)):
         if value is not None:
             d = d.where(F.col(column) == value)
     cards = scores.scorecards(innings.innings_summary(d, session_warehouse(spark, folder).bucket_count), innings.batting_scorecard(d), innings.bowler_overs(d))
     path = output or sinks.new_table_folder(spark, "scorecards")
-    cards.write.json(path)
+    cards.write.json(path, compression="gzip")
     return spark.read.schema(cards.schema).json(path)
 
 

@@ -82,3 +82,7 @@ def test_innings_are_sorted_in_as_many_tasks_as_there_are_buckets(spark, small_f
 def test_player_impact_does_not_shuffle_deliveries(spark, small_folder):
     text = plan_text(jobs.player_impact(spark, small_folder))
     assert "SortMergeJoin [position" not in text and "SortMergeJoin [next" not in text
+
+
+def test_scorecards_are_stored_compressed(spark, odd_folder):
+    assert all(f.endswith(".json.gz") for f in jobs.publish_scorecards(spark, odd_folder).inputFiles())
