@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from crease.operators import careers, clean, correction_usage as usage, document_values, estimates, ingest, innings, match_reports, ratings, scores, season_outlook
 from crease.plans.warehouse import Warehouse, kept_root, session_warehouse
 from crease.sources import sinks
-from crease.sources.landed import current_documents
 from crease.sources.tables import CORRECTION_TABLES, read_table
 
 # Match shown by the single-match listings when no other is chosen.
@@ -205,8 +204,7 @@ def match_winner_model(spark, folder):
 def match_table_at(spark: SparkSession, folder: str, moment: datetime) -> DataFrame:
     """The final match table as the files that had landed by ``moment`` make it."""
     wh = session_warehouse(spark, folder)
-    docs = current_documents(wh.match_files().where(F.col("modified") <= F.lit(moment)), wh.bucket_count)
-    return clean.publish_matches(clean.clean_matches(ingest.ingest_matches(docs), wh.corrections), wh.corrections)
+    return clean.publish_matches(clean.clean_matches(wh.bronze_matches_at(moment), wh.corrections), wh.corrections)
 
 
 def match_changes(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:

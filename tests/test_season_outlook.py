@@ -8,8 +8,12 @@ from itertools import permutations, product
 import pytest
 from pyspark.sql import functions as F
 
+from crease.operators import ingest
 from crease.operators.season_outlook import playoff_chances
 from crease.plans import jobs
+from crease.sources.landed import current_documents
+from crease.sources.schema import LANDED_FILE
+from crease.sources.tables import CORRECTION_TABLES
 
 FINAL = "season int, match_date date, team_1 string, team_2 string, winning_team string"
 
@@ -32,6 +36,29 @@ def test_changes_lead_from_the_old_table_to_the_new(spark, odd_folder):
     assert {r.source_file for r in jobs.match_table_at(spark, odd_folder, datetime.datetime(1990, 1, 1)).collect()} == {None}
 
 
+def test_only_changed_documents_are_parsed_for_an_earlier_table(spark, tmp_path):
+    for name in CORRECTION_TABLES:  # not read here, but a warehouse looks for their files
+        spark.range(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    days = [datetime.datetime(2020, 1, d) for d in range(1, 5)]
+    text = '{"info": {"dates": ["2020-01-01"], "city": "%s"}}'
+    # made up for the test, one text deliberately cut off
+    landed = [
+        ("a.json", days[1], text % "old"), ("a.json", days[3], text % "new"), ("a.json", days[1], text % "old"),
+        ("b.json", days[0], text % "same"), ("b.json", days[0], text % "same"), ("c.json", days[2], text % "late"),
+        ("d.json", days[0], text % "whole"), ("d.json", days[2], text[:20]), ("e.txt", days[0], text % "other"),
+    ]
+    spark.createDataFrame(landed, LANDED_FILE).write.parquet(f"{tmp_path}/match_files.parquet")
+    wh = jobs.session_warehouse(spark, str(tmp_path))
+    for moment in (days[0] - datetime.timedelta(1), *days):
+        expected = ingest.ingest_matches(current_documents(wh.match_files().where(F.col("modified") <= F.lit(moment))))
+        assert sorted(map(str, wh.bronze_matches_at(moment).collect())) == sorted(map(str, expected.collect()))
+    before = wh.bronze_matches_at(days[1])
+    assert {(r.source_file, r.city) for r in before.collect()} == {("a.json", "old"), ("b.json", "same"), ("d.json", "whole")}
+    plan = before._jdf.queryExecution().optimizedPlan().toString()
+    assert "lengthOfJsonArray" in plan[:plan.index("Join Inner")]  # texts are looked into after the join
+    assert "lengthOfJsonArray" not in plan[plan.index("Join Inner"):]
+
+
 def exact_chances(points, matches):
     """Average over all results of ``matches`` and all orders of the lots."""
     found, orders = dict.fromkeys(points, 0), list(permutations(points))
